@@ -1,0 +1,28 @@
+"""Join helpers that keep the broadcast decision tied to a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has at most ``rows`` rows; stops counting past the bound."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven to be within
+    ``max_rows``; otherwise leave it to a shuffle join (and to adaptive
+    execution, which may still broadcast it once its real size is known)."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large table to a lookup table, broadcasting the lookup when its
+    size is within the checked bound."""
+    return big.join(broadcast_if_small(small, max_rows), on, how)
