@@ -91,6 +91,44 @@ def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(spark, data_dir)
 
 
+# --- JSON export files ----------------------------------------------------------
+
+def read_export_files(spark: SparkSession, folder: str, exports: DataFrame) -> DataFrame:
+    """Rows of every export file under ``folder`` with the export id of the
+    file, matched through the export list's ``file_name`` (the path relative
+    to the folder)."""
+    from starforge.sources.envelope import read_envelope_rows, relative_to
+
+    rows = read_envelope_rows(spark, folder).withColumn("file_name", relative_to(F.col("source_file"), folder))
+    lookup = broadcast_if_small(exports.select("export_id", "file_name"))
+    return rows.join(lookup, "file_name").select("export_id", "file_name", "row_index", "cells")
+
+
+def ingest_export_files(spark: SparkSession, folder: str, exports: DataFrame) -> DataFrame:
+    """Bind the positional rows of every export file to the 28 named
+    columns, store them as bronze.ev_registration and store elements of any
+    other width, with their file and position, as
+    bronze.ev_registration_rejects. Returns the stored bronze table."""
+    rows = read_export_files(spark, folder, exports)
+    rejects = rows.where(F.size("cells") != REGISTRATION_WIDTH).select(
+        "export_id", "file_name", "row_index", F.size("cells").alias("cell_count"), "cells"
+    )
+    write_table(rejects, "bronze", "ev_registration_rejects")
+    bound = registrations.bound_rows(rows, keep=["export_id"])
+    return write_table(bound, "bronze", "ev_registration")
+
+
+def read_export_descriptors(spark: SparkSession, folder: str, exports: DataFrame) -> DataFrame:
+    """Column descriptors of every export file with the file's export id."""
+    from starforge.sources.envelope import read_envelope_columns, relative_to
+
+    cols = read_envelope_columns(spark, folder).withColumn("file_name", relative_to(F.col("source_file"), folder))
+    lookup = broadcast_if_small(exports.select("export_id", "file_name"))
+    return cols.join(lookup, "file_name").drop("file_name", "source_file").select(
+        "export_id", *[c for c in cols.columns if c not in ("file_name", "source_file")]
+    )
+
+
 # --- staging areas ---------------------------------------------------------------
 
 STAGING_COLUMNS = ["batch_id", "row_index", "sid", "dol_vehicle_id", "updated_at"]

@@ -44,3 +44,10 @@ def read_envelope_columns(spark: SparkSession, path: str) -> DataFrame:
     """One row per column descriptor of every file, with the file path."""
     df = _reader(spark, COLUMNS_SCHEMA).json(path)
     return df.select(source_path().alias("source_file"), F.inline("meta.view.columns"))
+
+
+def relative_to(path: F.Column, root: str) -> F.Column:
+    """``path`` with the folder ``root`` (and a ``file:`` scheme) removed."""
+    prefix = root.rstrip("/") + "/"
+    escaped = "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in prefix)
+    return F.regexp_replace(F.regexp_replace(path, r"^file:(//)?", ""), f"^{escaped}", "")
