@@ -412,3 +412,35 @@ SELECT e.export_id, e.exported_at,
 FROM registration_exports e LEFT JOIN registration_rows r USING (export_id)
 GROUP BY e.export_id, e.exported_at
 """
+
+INGEST_REGISTRATION_EXPORTS_SQL = f"""WITH {BOUND_CTE}
+SELECT export_id, {", ".join(_q(c) for c in REGISTRATION_COLUMNS)} FROM bound"""
+
+READ_EXPORT_COLUMNS_SQL = "SELECT * FROM export_columns"
+
+STREAM_CURRENT_REGISTRATIONS_SQL = f"""WITH {CURRENT_CTE}
+SELECT dol_vehicle_id, export_id, exported_at, updated_at, county, city, make, model, electric_range, electric_utility_0
+FROM cur"""
+
+STREAM_COUNTY_DAILY_UPDATES_SQL = f"""WITH {BOUND_CTE}
+SELECT {standard_name_sql('county')} AS county,
+       CAST(date_trunc('day', to_timestamp({whole_number_sql('updated_at')}) AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+       count(*) AS updates
+FROM bound WHERE {whole_number_sql('updated_at')} IS NOT NULL GROUP BY 1, 2"""
+
+REGISTRATION_STATE_AS_OF_SQL = (
+    REGISTRATION_HISTORY_SCD2_SQL.replace(
+        "FROM clean c JOIN registration_exports e USING (export_id) WHERE c.dol_vehicle_id IS NOT NULL",
+        "FROM clean c JOIN registration_exports e USING (export_id) "
+        "WHERE c.dol_vehicle_id IS NOT NULL AND e.exported_at <= TIMESTAMP '2025-01-01 00:00:00'",
+    )
+    .replace(
+        "SELECT dol_vehicle_id, version_no, exported_at AS valid_from, valid_to, valid_to IS NULL AS is_current, export_id,\n"
+        "       vin, county, city, state, postal_code, model_year, make, model, electric_vehicle_type,\n"
+        "       clean_alternative_fuel_vehicle_eligibility, electric_range, base_msrp, legislative_district, vehicle_location,\n"
+        "       electric_utility_0, electric_utility_1, \"2020_census_tract\", counties, congressional_districts,\n"
+        "       legislative_district_boundary\nFROM v",
+        "SELECT dol_vehicle_id, version_no, exported_at AS valid_from, export_id, county, city, make, model,\n"
+        "       electric_range, electric_utility_0\nFROM v WHERE valid_to IS NULL",
+    )
+)
