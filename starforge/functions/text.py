@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Utility lists separate entries with one or two pipe characters.
 MULTIVALUE_SEPARATOR = r"[|]{1,2}"
@@ -39,7 +40,7 @@ def standard_name_py(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).split()).upper()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _standard_name(s: pd.Series) -> pd.Series:
     return s.map(standard_name_py, na_action="ignore")
 
