@@ -46,6 +46,7 @@ def clean_timed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_export_time(clean(spark, data_dir, keep=["updated_at"]), registration_exports(spark, data_dir))
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per vehicle, latest export winning."""
-    return current_registrations(clean_timed(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One current row per vehicle, latest export winning, carrying only
+    ``columns`` (all when None) besides the vehicle id."""
+    return current_registrations(clean_timed(spark, data_dir), columns)

@@ -14,7 +14,7 @@ def run_approx_distinct_vehicles_by_county(spark: SparkSession, data_dir: str) -
 
 
 def run_approx_range_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_range_quantiles_by_make(C.current(spark, data_dir))
+    return estimates.approx_range_quantiles_by_make(C.current(spark, data_dir, ["make", "electric_range"]))
 
 
 def run_frequent_vin_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +26,15 @@ def run_sample_registrations_by_county(spark: SparkSession, data_dir: str) -> Da
 
 
 def run_impute_electric_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.impute_electric_range(C.current(spark, data_dir))
+    return learning.impute_electric_range(C.current(spark, data_dir, learning.FEATURE_COLUMNS))
 
 
 def run_classify_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.classify_vehicle_type(C.current(spark, data_dir))
+    return learning.classify_vehicle_type(C.current(spark, data_dir, learning.FEATURE_COLUMNS))
 
 
 def run_charging_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.charging_demand_clusters(C.current(spark, data_dir))
+    return learning.charging_demand_clusters(C.current(spark, data_dir, ["vehicle_location"]))
 
 
 def run_forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

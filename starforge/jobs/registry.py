@@ -225,28 +225,35 @@ def run_vehicles_per_export_trend(spark: SparkSession, data_dir: str) -> DataFra
     return fleet.vehicles_per_export_trend(timed, exports)
 
 
-def _current_report(report):
+def _current_report(report, columns: list[str]):
+    """Job running ``report`` over current vehicles carrying ``columns``."""
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(C.current(spark, data_dir))
+        return report(C.current(spark, data_dir, columns))
     run.__doc__ = report.__doc__
     return run
 
 
-run_vehicles_by_county_and_type = _current_report(fleet.vehicles_by_county_and_type)
-run_vehicles_by_make_model_year = _current_report(fleet.vehicles_by_make_model_year)
-run_top_models_per_county = _current_report(fleet.top_models_per_county)
-run_electric_range_by_make_year = _current_report(fleet.electric_range_by_make_year)
-run_msrp_percentiles_by_make = _current_report(fleet.msrp_percentiles_by_make)
-run_vehicles_by_primary_utility = _current_report(fleet.vehicles_by_primary_utility)
-run_district_type_pivot = _current_report(fleet.district_type_pivot)
-run_vehicle_location_grid = _current_report(fleet.vehicle_location_grid)
-run_eligibility_share_by_model_year = _current_report(fleet.eligibility_share_by_model_year)
-run_county_make_rollup = _current_report(fleet.county_make_rollup)
+run_vehicles_by_county_and_type = _current_report(
+    fleet.vehicles_by_county_and_type, ["county", "electric_vehicle_type"])
+run_vehicles_by_make_model_year = _current_report(
+    fleet.vehicles_by_make_model_year, ["make", "model", "model_year"])
+run_top_models_per_county = _current_report(fleet.top_models_per_county, ["county", "make", "model"])
+run_electric_range_by_make_year = _current_report(
+    fleet.electric_range_by_make_year, ["make", "model_year", "electric_range"])
+run_msrp_percentiles_by_make = _current_report(fleet.msrp_percentiles_by_make, ["make", "base_msrp"])
+run_vehicles_by_primary_utility = _current_report(
+    fleet.vehicles_by_primary_utility, ["electric_utility_0", "electric_utility_1"])
+run_district_type_pivot = _current_report(
+    fleet.district_type_pivot, ["legislative_district", "electric_vehicle_type"])
+run_vehicle_location_grid = _current_report(fleet.vehicle_location_grid, ["vehicle_location"])
+run_eligibility_share_by_model_year = _current_report(
+    fleet.eligibility_share_by_model_year, ["model_year", "clean_alternative_fuel_vehicle_eligibility"])
+run_county_make_rollup = _current_report(fleet.county_make_rollup, ["county", "make"])
 
 
 def run_fleet_growth_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     first = fleet.first_registrations(C.bound(spark, data_dir))
-    return fleet.fleet_growth_by_make(first, C.current(spark, data_dir), CALENDAR_START, CALENDAR_END)
+    return fleet.fleet_growth_by_make(first, C.current(spark, data_dir, ["make"]), CALENDAR_START, CALENDAR_END)
 
 
 def run_make_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

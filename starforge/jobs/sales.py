@@ -79,4 +79,4 @@ def run_top_models_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sales_vs_registrations_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     long = sales.unpivot_monthly_sales(C.sales_wide(spark, data_dir))
-    return sales.sales_vs_registrations_by_make(long, C.current(spark, data_dir))
+    return sales.sales_vs_registrations_by_make(long, C.current(spark, data_dir, ["make"]))

@@ -43,16 +43,21 @@ CURRENT_COLUMNS = ["dol_vehicle_id", "export_id", "exported_at", "updated_at"] +
 ]
 
 
-def current_registrations(clean_timed: DataFrame) -> DataFrame:
+def current_registrations(clean_timed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per vehicle: its row in the latest export holding it (greatest
     (exported_at, export_id)), and within that export its greatest
     row_index. Rows without a vehicle id are ignored; vehicles missing from
     later exports stay. ``clean_timed`` is silver rows with exported_at and
-    the raw ``updated_at`` text."""
+    the raw ``updated_at`` text.
+
+    ``columns`` limits the carried attributes: the winning row travels
+    through the shuffle as one struct, which the optimizer cannot prune, so
+    a report that needs two attributes should not ship twenty.
+    """
     rows = clean_timed.where(F.col("dol_vehicle_id").isNotNull()).withColumn(
         "updated_at", whole_number("updated_at")
     )
-    payload = [c for c in CURRENT_COLUMNS if c != "dol_vehicle_id"]
+    payload = [c for c in CURRENT_COLUMNS if c != "dol_vehicle_id" and (columns is None or c in columns)]
     return latest_by(rows, "dol_vehicle_id", ["exported_at", "export_id", "row_index"], payload)
 
 

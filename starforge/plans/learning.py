@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from starforge.functions import lenient_int, point_lat_text, point_lon_text, trimmed_upper
 
+# Current-state columns the range and type models read.
+FEATURE_COLUMNS = ["make", "model", "model_year", "electric_vehicle_type", "electric_range"]
+
 RANGE_LEVELS = [
     ["make", "model", "model_year", "electric_vehicle_type"],
     ["make", "model", "electric_vehicle_type"],
