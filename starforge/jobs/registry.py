@@ -127,6 +127,31 @@ def run_registrations_per_update_day(spark: SparkSession, data_dir: str) -> Data
     return registrations_per_update_day(C.clean(spark, data_dir, keep=["updated_at"]), days)
 
 
+def updates_per_calendar_week(clean_with_updated: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Rows updated in each week of the week table (calendar year and ISO
+    week number, as the warehouse's week dimension groups days), zero-filled,
+    with the week's first date."""
+    from starforge.functions import dates as D
+
+    day = epoch_seconds_to_date("updated_at")
+    counts = (
+        clean_with_updated.select(D.year_number(day).alias("year"), D.week_of_year(day).alias("week_of_year"))
+        .where(F.col("year").isNotNull())
+        .groupBy("year", "week_of_year")
+        .agg(F.count("*").alias("updated_rows"))
+    )
+    return weeks.select("year", "week_of_year", F.col("date").alias("week_start")).join(
+        counts, ["year", "week_of_year"], "left"
+    ).select(
+        "year", "week_of_year", "week_start", F.coalesce("updated_rows", F.lit(0)).cast("bigint").alias("updated_rows")
+    )
+
+
+def run_updates_per_calendar_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    weeks = calendar.dim_week(calendar.dim_day(spark, CALENDAR_START, CALENDAR_END), "calendar")
+    return updates_per_calendar_week(C.clean(spark, data_dir, keep=["updated_at"]), weeks)
+
+
 def run_monthly_new_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     months = calendar.dim_month(calendar.dim_day(spark, CALENDAR_START, CALENDAR_END))
     return fleet.monthly_new_vehicles(fleet.first_registrations(C.bound(spark, data_dir)), months)

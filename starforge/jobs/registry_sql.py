@@ -444,3 +444,13 @@ REGISTRATION_STATE_AS_OF_SQL = (
         "       electric_range, electric_utility_0\nFROM v WHERE valid_to IS NULL",
     )
 )
+
+UPDATES_PER_CALENDAR_WEEK_SQL = f"""WITH {CLEAN_UPDATED_CTE},
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2020-01-01', DATE '2030-01-02', INTERVAL 1 DAY) t(d)),
+weeks AS (SELECT CAST(year(date) AS INTEGER) AS year, CAST(weekofyear(date) AS INTEGER) AS week_of_year,
+                 min(date) AS week_start FROM days GROUP BY 1, 2),
+counts AS (SELECT CAST(year({utc_date_sql('updated_at')}) AS INTEGER) AS year,
+                  CAST(weekofyear({utc_date_sql('updated_at')}) AS INTEGER) AS week_of_year, count(*) AS n
+           FROM clean WHERE {utc_date_sql('updated_at')} IS NOT NULL GROUP BY 1, 2)
+SELECT w.year, w.week_of_year, w.week_start, coalesce(n, 0)::BIGINT AS updated_rows
+FROM weeks w LEFT JOIN counts c USING (year, week_of_year)"""
