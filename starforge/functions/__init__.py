@@ -30,6 +30,7 @@ from starforge.functions.numbers import (
     whole_number,
 )
 from starforge.functions.text import (
+    case_when,
     element_or_null,
     piece_count,
     snake_case,
@@ -45,5 +46,5 @@ __all__ = [
     "week_of_month", "week_of_year", "year_number", "floor_to_tenth", "point_lat_text",
     "point_lon_text", "surrogate_key", "epoch_seconds_to_date", "epoch_seconds_to_timestamp",
     "lenient_int", "whole_number", "element_or_null", "piece_count", "snake_case",
-    "split_multivalue", "standard_name", "trimmed_upper",
+    "split_multivalue", "standard_name", "trimmed_upper", "case_when",
 ]

@@ -67,3 +67,15 @@ _CAMEL_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 def snake_case(name: str) -> str:
     """dataTypeName -> data_type_name; lower-case names stay as they are."""
     return _CAMEL_BOUNDARY.sub("_", name).lower()
+
+
+def case_when(branches: list[tuple[Column, object]], default: object = None) -> Column:
+    """First branch whose condition holds wins; a NULL condition falls
+    through to the next branch."""
+    out = None
+    for cond, value in branches:
+        v = value if isinstance(value, Column) else F.lit(value)
+        out = F.when(cond, v) if out is None else out.when(cond, v)
+    if out is None:
+        return F.lit(default)
+    return out.otherwise(default if isinstance(default, Column) else F.lit(default))

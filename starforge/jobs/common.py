@@ -41,9 +41,10 @@ def clean(spark: SparkSession, data_dir: str, keep: list[str] | None = None) ->
     return clean_registrations(bound(spark, data_dir), keep=keep)
 
 
-def clean_timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver registrations with exported_at and the raw updated_at text."""
-    return with_export_time(clean(spark, data_dir, keep=["updated_at"]), registration_exports(spark, data_dir))
+def clean_timed(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("updated_at",)) -> DataFrame:
+    """Silver registrations with exported_at and raw text columns ``keep``
+    (the updated_at text by default)."""
+    return with_export_time(clean(spark, data_dir, keep=list(keep)), registration_exports(spark, data_dir))
 
 
 def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -277,8 +277,8 @@ run_county_make_rollup = _current_report(fleet.county_make_rollup, ["county", "m
 
 
 def run_fleet_growth_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
-    first = fleet.first_registrations(C.bound(spark, data_dir))
-    return fleet.fleet_growth_by_make(first, C.current(spark, data_dir, ["make"]), CALENDAR_START, CALENDAR_END)
+    vehicles = fleet.vehicle_make_and_first_month(C.clean_timed(spark, data_dir, keep=("created_at",)))
+    return fleet.fleet_growth_by_make(vehicles, CALENDAR_START, CALENDAR_END)
 
 
 def run_make_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

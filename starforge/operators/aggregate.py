@@ -1,0 +1,38 @@
+"""Grouping operators: minima, first rows by an order, distinct rows, counts.
+
+All are single aggregations, so Spark combines partial results on the map
+side before shuffling.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def group_min(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
+    """Smallest ``col`` per group of ``keys``."""
+    return df.groupBy(*keys).agg(F.min(col).alias(alias or col))
+
+
+def group_first(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
+    """Per group, the ``cols`` of the row with the smallest ``order`` value
+    (deterministic, unlike ``first``, when ``order`` is unique per group)."""
+    return df.groupBy(*keys).agg(*[F.min_by(c, order).alias(c) for c in cols])
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Distinct projection; NULLs compare equal."""
+    return (df if cols is None else df.select(*[F.col(f"`{c}`") for c in cols])).distinct()
+
+
+def drop_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Remove repeated rows, comparing ``cols`` (every column by default)."""
+    return df.dropDuplicates(list(cols)) if cols else df.dropDuplicates()
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row holding the number of rows."""
+    return df.agg(F.count("*").alias("row_count"))

@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ensure_checkpoint_dir(spark, fallback: str | None = None) -> None:
-    """Use the session's checkpoint directory; set ``fallback`` only when
-    none is configured (as in tests)."""
+def ensure_checkpoint_dir(spark) -> str:
+    """Make sure the context checkpoints to shared storage: the session's
+    ``spark.checkpoint.dir`` when set, else a folder under the warehouse
+    directory (which a cluster keeps on shared storage too)."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        target = configured or fallback
-        if target is None:
-            raise ValueError("set spark.checkpoint.dir to a shared folder")
-        sc.setCheckpointDir(target)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    target = spark.conf.get("spark.checkpoint.dir", None)
+    if not target:
+        target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(target)
+    return target
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:

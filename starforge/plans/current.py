@@ -121,21 +121,28 @@ def latest_exports(exports: DataFrame, n: int) -> DataFrame:
 
 
 def snapshot_diff(clean_timed: DataFrame, exports: DataFrame) -> DataFrame:
-    """Vehicles added, removed and changed between the two most recent exports."""
+    """Vehicles added, removed and changed between the two most recent
+    exports. One aggregation per vehicle picks its state (greatest row_index)
+    in each of the two exports, so the rows are scanned and shuffled once."""
     last_two = latest_exports(exports, 2).select(
         "export_id", F.row_number().over(Window.orderBy(F.desc("exported_at"), F.desc("export_id"))).alias("rank")
     )
     # At most two rows, so broadcasting it is always safe.
-    states = vehicle_states(clean_timed.join(F.broadcast(last_two), "export_id", "left_semi"))
-    states = states.join(F.broadcast(last_two), "export_id").withColumn(
-        "attrs", F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES])
+    rows = clean_timed.where(F.col("dol_vehicle_id").isNotNull()).join(F.broadcast(last_two), "export_id")
+    attrs = F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES])
+
+    def state_in(rank: int) -> F.Column:
+        here = F.col("rank") == rank
+        return F.max_by(F.when(here, attrs), F.when(here, F.col("row_index")))
+
+    per_vehicle = rows.groupBy("dol_vehicle_id").agg(
+        state_in(2).alias("a"), state_in(1).alias("b"),
+        F.max((F.col("rank") == 2).cast("int")).alias("in_a"),
+        F.max((F.col("rank") == 1).cast("int")).alias("in_b"),
     )
-    b = states.where(F.col("rank") == 1).select("dol_vehicle_id", F.col("attrs").alias("b"))
-    a = states.where(F.col("rank") == 2).select("dol_vehicle_id", F.col("attrs").alias("a"))
-    both = a.join(b, "dol_vehicle_id", "full_outer")
     change = (
-        F.when(F.col("a").isNull(), F.lit("added"))
-        .when(F.col("b").isNull(), F.lit("removed"))
+        F.when(F.col("in_a") == 0, F.lit("added"))
+        .when(F.col("in_b") == 0, F.lit("removed"))
         .when(~F.col("a").eqNullSafe(F.col("b")), F.lit("changed"))
     )
-    return both.select("dol_vehicle_id", change.alias("change")).where(F.col("change").isNotNull())
+    return per_vehicle.select("dol_vehicle_id", change.alias("change")).where(F.col("change").isNotNull())

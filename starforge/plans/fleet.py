@@ -182,22 +182,36 @@ def monthly_new_vehicles(first: DataFrame, months: DataFrame) -> DataFrame:
     return running_sum(filled, [], ["month_date"], "new_vehicles", "cumulative_vehicles")
 
 
-def fleet_growth_by_make(first: DataFrame, current: DataFrame, start: str, end: str) -> DataFrame:
+def vehicle_make_and_first_month(clean_timed: DataFrame) -> DataFrame:
+    """Per vehicle, in one aggregation: the make of its current row (latest
+    export, then greatest row_index; trimmed and upper-cased) and the month
+    of its earliest whole-second created_at (NULL when it has none)."""
+    rows = clean_timed.where(F.col("dol_vehicle_id").isNotNull())
+    per_vehicle = rows.groupBy("dol_vehicle_id").agg(
+        F.max_by(trimmed_upper("make"), F.struct("exported_at", "export_id", "row_index")).alias("make"),
+        F.min(whole_number("created_at")).alias("created"),
+    )
+    month = F.trunc(F.to_date(epoch_seconds_to_timestamp(F.col("created").cast("string"))), "MM")
+    return per_vehicle.select("dol_vehicle_id", "make", month.alias("month_date"))
+
+
+def fleet_growth_by_make(vehicles: DataFrame, start: str, end: str) -> DataFrame:
     """Monthly new vehicles and running fleet per make over the months of
-    [start, end]. A make is listed when one of its vehicles falls in range;
-    its month grid is generated per make (no cross join)."""
-    makes = current.select("dol_vehicle_id", trimmed_upper("make").alias("make"))
+    [start, end]. ``vehicles`` holds (dol_vehicle_id, make, month_date). A
+    make is listed when one of its vehicles falls in range; its month grid is
+    generated per make (no cross join)."""
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     counts = (
-        first.where(F.col("month_date").between(lo, hi))
-        .join(makes, "dol_vehicle_id")
+        vehicles.where(F.col("month_date").between(lo, hi))
         .groupBy("make", "month_date")
         .agg(F.count("*").alias("new_vehicles"))
     )
     grid = counts.select("make").distinct().select(
         "make", F.explode(F.sequence(F.trunc(lo, "MM"), hi, F.expr("INTERVAL 1 MONTH"))).alias("month_date")
     )
-    filled = grid.join(counts, ["make", "month_date"], "left").select(
+    found = counts.select(F.col("make").alias("c_make"), F.col("month_date").alias("c_month"), "new_vehicles")
+    on = F.col("make").eqNullSafe(F.col("c_make")) & (F.col("month_date") == F.col("c_month"))
+    filled = grid.join(found, on, "left").select(
         "make", "month_date", F.coalesce("new_vehicles", F.lit(0)).cast("bigint").alias("new_vehicles")
     )
     by_make = Window.partitionBy("make").orderBy("month_date").rowsBetween(Window.unboundedPreceding, 0)
