@@ -139,7 +139,9 @@ def charging_demand_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_
         point_lon_text("vehicle_location").cast("double").alias("lon"),
         point_lat_text("vehicle_location").cast("double").alias("lat"),
     ).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
+    # k-means passes over its input once per iteration: keep the (small,
+    # two-column) points cached so each pass does not recompute the fleet.
+    features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points).cache()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(features)
     assigned = model.transform(features)
     return assigned.groupBy("cluster_id").agg(
