@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of raw tables.
 
-    spark-submit -m starforge refresh_warehouse /data/raw
+    spark-submit --py-files starforge.zip starforge/__main__.py refresh_warehouse /data/raw
     python -m starforge vehicles_by_county_and_type /data/raw --show 20
     python -m starforge --list
 

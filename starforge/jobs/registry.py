@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import epoch_seconds_to_date
 from starforge.jobs import common as C
-from starforge.operators.quality import check_no_duplicates, check_orphans, check_unique_key
+from starforge.operators.quality import assert_passed, check_no_duplicates, check_orphans, check_unique_key
 from starforge.plans import calendar, current, descriptors, fleet, registrations, star
 from starforge.plans.schema import ADDRESS_ATTRIBUTES, LOCATION_ATTRIBUTES, REGISTRATION_WIDTH
 from starforge.sources.tables import write_table
@@ -192,8 +192,6 @@ def run_check_unique_location_key(spark: SparkSession, data_dir: str) -> DataFra
 def build_star_schema(clean_with_updated: DataFrame) -> dict[str, DataFrame]:
     """Store the keyed dimensions and the fact table, then verify that no
     fact key is missing from its dimension."""
-    from starforge.operators.quality import assert_passed
-
     stored = _store_dimensions(clean_with_updated)
     fact = write_table(star.fact_registration(clean_with_updated), "gold", "fact_registration")
     stored["fact_registration"] = fact

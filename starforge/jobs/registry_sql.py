@@ -454,3 +454,25 @@ counts AS (SELECT CAST(year({utc_date_sql('updated_at')}) AS INTEGER) AS year,
            FROM clean WHERE {utc_date_sql('updated_at')} IS NOT NULL GROUP BY 1, 2)
 SELECT w.year, w.week_of_year, w.week_start, coalesce(n, 0)::BIGINT AS updated_rows
 FROM weeks w LEFT JOIN counts c USING (year, week_of_year)"""
+
+VEHICLE_IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE {BOUND_CTE},
+links AS (SELECT DISTINCT sid, dol_vehicle_id FROM bound WHERE sid IS NOT NULL AND dol_vehicle_id IS NOT NULL),
+edges AS (SELECT 's:' || sid AS a, 'v:' || dol_vehicle_id AS b FROM links
+          UNION SELECT 'v:' || dol_vehicle_id, 's:' || sid FROM links),
+vehicles AS (SELECT DISTINCT dol_vehicle_id FROM bound WHERE dol_vehicle_id IS NOT NULL),
+reach(start, node) AS (
+  SELECT 'v:' || dol_vehicle_id, 'v:' || dol_vehicle_id FROM vehicles
+  UNION SELECT r.start, e.b FROM reach r JOIN edges e ON r.node = e.a
+),
+ranked AS (
+  SELECT start, node, substr(node, 3) AS id,
+         NOT regexp_full_match(substr(node, 3), '[0-9]+') AS non_digit,
+         CASE WHEN ltrim(substr(node, 3), '0') = '' THEN '0' ELSE ltrim(substr(node, 3), '0') END AS digits
+  FROM reach
+)
+SELECT substr(start, 3) AS dol_vehicle_id,
+       arg_min(id, (non_digit, CASE WHEN non_digit THEN 0 ELSE length(digits) END,
+                    CASE WHEN non_digit THEN '' ELSE digits END, id)) FILTER (WHERE starts_with(node, 'v:')) AS cluster_id,
+       count(DISTINCT node) FILTER (WHERE starts_with(node, 'v:')) AS vehicle_ids,
+       count(DISTINCT node) FILTER (WHERE starts_with(node, 's:')) AS sids
+FROM ranked GROUP BY start"""

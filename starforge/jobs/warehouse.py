@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs import common as C
+from starforge.jobs.registry import star_orphans
 from starforge.operators.joins import broadcast_if_small
 from starforge.operators.quality import assert_passed, check_row_count
 from starforge.plans import calendar, current, descriptors, registrations, sales, star
 from starforge.plans.schema import REGISTRATION_COLUMNS, REGISTRATION_WIDTH
 from starforge.sources.jdbc import read_jdbc, write_jdbc
-from starforge.sources.tables import LAYERS, create_layers, read_table, table_path, write_table
+from starforge.sources.tables import LAYERS, create_layers, read_table, write_table
 
 CALENDAR_DAYS = 3654
 
@@ -71,8 +72,6 @@ def refresh_warehouse(spark: SparkSession, data_dir: str,
     fact = store(star.fact_registration(registrations.clean_registrations(b_reg, keep=["updated_at"])),
                  "gold", "fact_registration")
 
-    from starforge.jobs.registry import star_orphans
-
     assert_passed(star_orphans({"fact_registration": fact, "dim_location": g_loc, "dim_make_model": g_mm}))
 
     counts = [
@@ -247,6 +246,3 @@ def run_load_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     back = load_warehouse_jdbc(fact, derby_url(), "FACT_REGISTRATION", props)
     return back.select(*[F.col(c.upper()).alias(c) for c in fact.columns])
 
-
-def warehouse_table_path(spark: SparkSession, layer: str, name: str) -> str:
-    return table_path(spark, layer, name)

@@ -64,12 +64,9 @@ def read_sales_csv(lines: DataFrame) -> DataFrame:
 def read_sales_files(spark, path: str) -> DataFrame:
     """Read delivered sales CSV files from storage with the declared schema,
     keeping the source file of every row."""
-    return (
-        spark.read.schema(SALES_CSV_SCHEMA)
-        .options(header=True, sep=",", quote='"', escape='"', encoding="UTF-8")
-        .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_path"))
-    )
+    from starforge.sources.files import read_csv
+
+    return read_csv(spark, path, SALES_CSV_SCHEMA).withColumnRenamed("source_file", "file_name")
 
 
 def parse_month_labels(sales_rows: DataFrame) -> DataFrame:

@@ -165,3 +165,16 @@ def test_resume_after_stop_neither_loses_nor_doubles(spark):
         assert {r.export_id: r["count"] for r in bronze.groupBy("export_id").count().collect()} == {1: 3, 2: 2, 3: 1}
     finally:
         W.LOG_LAYER = "bronze"
+
+
+def test_read_csv_files_with_declared_schema(spark, scratch):
+    from starforge.plans.sales import read_sales_files
+
+    folder = new_folder(scratch, "csv")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        # Made-up delivery for the test.
+        fh.write('MAKE,model,logo,date,sales\n"HOLLEN, LTD.",Sorrel,l,janv-18,"1,204"\nA,B,l\nA,B,l,mars-18,5,extra\n')
+    rows = sorted((tuple(r)[:5] for r in read_sales_files(spark, folder).collect()),
+                  key=lambda t: tuple("" if x is None else x for x in t))
+    assert rows == [("A", "B", "l", None, None), ("A", "B", "l", "mars-18", "5"),
+                    ("HOLLEN, LTD.", "Sorrel", "l", "janv-18", "1,204")]
