@@ -107,9 +107,10 @@ def registration_history(clean_timed: DataFrame) -> DataFrame:
 def state_as_of(clean_timed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each vehicle's version valid at ``as_of``, computed over the exports
     cut at or before that instant only."""
-    known = clean_timed.where(F.col("exported_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    # A wall-clock literal, independent of the session and machine time zones.
+    stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    known = clean_timed.where(F.col("exported_at") <= stamp)
     history = registration_history(known)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
     return history.where(
         (F.col("valid_from") <= stamp) & (F.col("valid_to").isNull() | (F.col("valid_to") > stamp))
     )
