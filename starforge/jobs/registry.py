@@ -189,6 +189,28 @@ def run_check_unique_location_key(spark: SparkSession, data_dir: str) -> DataFra
     return check_unique_key(dim, ADDRESS_ATTRIBUTES, "unique_location_key")
 
 
+def run_check_unique_car_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality check that the car dimension could be keyed by vehicle id
+    alone: the number of vehicle ids held by more than one car row (vehicles
+    whose attributes changed between exports, or that were re-titled)."""
+    dim = star.dim_car(C.clean(spark, data_dir))
+    return check_unique_key(dim, ["dol_vehicle_id"], "unique_car_key")
+
+
+def run_check_fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality check that the stored fact table holds one row per bound
+    registry row (the star load neither drops nor repeats registrations)."""
+    stored = build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))["fact_registration"]
+    expected = C.bound(spark, data_dir).select(F.count("*")).scalar()
+    counted = stored.agg(F.count("*").alias("observed"))
+    return counted.select(
+        F.lit("fact_row_count").alias("check"),
+        F.col("observed").cast("bigint").alias("observed"),
+        expected.cast("bigint").alias("expected"),
+        (F.col("observed") == expected).alias("passed"),
+    )
+
+
 def build_star_schema(clean_with_updated: DataFrame) -> dict[str, DataFrame]:
     """Store the keyed dimensions and the fact table, then verify that no
     fact key is missing from its dimension."""

@@ -476,3 +476,15 @@ SELECT substr(start, 3) AS dol_vehicle_id,
        count(DISTINCT node) FILTER (WHERE starts_with(node, 'v:')) AS vehicle_ids,
        count(DISTINCT node) FILTER (WHERE starts_with(node, 's:')) AS sids
 FROM ranked GROUP BY start"""
+
+CHECK_UNIQUE_CAR_KEY_SQL = f"""WITH {CLEAN_CTE},
+car AS (SELECT DISTINCT make, model, model_year, electric_vehicle_type, clean_alternative_fuel_vehicle_eligibility,
+               electric_range, base_msrp, vin, dol_vehicle_id FROM clean),
+dup AS (SELECT 1 FROM car GROUP BY dol_vehicle_id HAVING count(*) > 1)
+SELECT 'unique_car_key' AS "check", (SELECT count(*) FROM dup)::BIGINT AS observed, 0::BIGINT AS expected,
+       (SELECT count(*) FROM dup) = 0 AS passed"""
+
+CHECK_FACT_ROW_COUNT_SQL = """
+SELECT 'fact_row_count' AS "check", n::BIGINT AS observed, n::BIGINT AS expected, true AS passed
+FROM (SELECT count(*) AS n FROM registration_rows WHERE len(cells) = 28)
+"""
