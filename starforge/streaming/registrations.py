@@ -72,13 +72,9 @@ def changelog_writer(path: str, keys: Sequence[str]):
     """foreachBatch function appending a batch's changed keys under its batch
     id; a replayed batch id replaces its earlier attempt."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        # One folder per batch id, named as a partition so the log reads back
+        # with a batch_id column; overwriting it makes a replay idempotent.
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
