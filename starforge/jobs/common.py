@@ -4,6 +4,8 @@ plans from the scans and Catalyst prunes columns down to what it uses."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans.current import current_registrations, with_export_time
@@ -51,3 +53,9 @@ def current(spark: SparkSession, data_dir: str, columns: list[str] | None = None
     """One current row per vehicle, latest export winning, carrying only
     ``columns`` (all when None) besides the vehicle id."""
     return current_registrations(clean_timed(spark, data_dir), columns)
+
+
+def source_key(data_dir: str) -> str:
+    """Short stable name of a source folder, used to keep the state of
+    incremental and staging loads of different sources apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]

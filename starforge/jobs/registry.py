@@ -14,7 +14,9 @@ from starforge.jobs import common as C
 from starforge.operators.quality import assert_passed, check_no_duplicates, check_orphans, check_unique_key
 from starforge.plans import calendar, current, descriptors, fleet, registrations, star
 from starforge.plans.schema import ADDRESS_ATTRIBUTES, LOCATION_ATTRIBUTES, REGISTRATION_WIDTH
-from starforge.sources.tables import write_table
+from starforge.operators.joins import broadcast_if_small
+from starforge.plans.current import extend_history
+from starforge.sources.tables import read_table, write_table
 
 CALENDAR_START, CALENDAR_END = star.CALENDAR_START, star.CALENDAR_END
 
@@ -32,9 +34,9 @@ def run_preview_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose value count is not 28, stored as bronze.ev_registration_rejects."""
+    """Rows whose value count is not 28, stored as bronze.ev_registration_width_rejects."""
     rejects = registrations.width_violations(C.registration_rows(spark, data_dir))
-    return write_table(rejects, "bronze", "ev_registration_rejects")
+    return write_table(rejects, "bronze", "ev_registration_width_rejects")
 
 
 def run_duplicate_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,9 +246,47 @@ def run_upsert_current_registrations(spark: SparkSession, data_dir: str) -> Data
     return write_table(C.current(spark, data_dir), "silver", "current_registration")
 
 
+def maintain_history(spark: SparkSession, clean_timed: DataFrame, exports: DataFrame,
+                     name: str = "registration_history") -> DataFrame:
+    """Keep silver.<name> up to date export by export.
+
+    A log table records the exports already folded in. Exports delivered
+    since are appended with ``extend_history``: each vehicle they touch gets
+    its previous version closed and its new versions added, and untouched
+    vehicles are left as they are. When a pending export is older than one
+    already folded in (a late delivery), the history is rebuilt instead. The
+    new history is checkpointed before it replaces the stored table, so the
+    write never reads the files it overwrites.
+    """
+    log_name = f"{name}_exports"
+    stamps = exports.select("export_id", "exported_at")
+    stored = spark.catalog.tableExists(f"silver.{name}") and spark.catalog.tableExists(f"silver.{log_name}")
+    if stored:
+        done = read_table(spark, "silver", log_name)
+        pending = stamps.join(done.select("export_id"), "export_id", "left_anti")
+        last_done = done.select(F.max(F.struct("exported_at", "export_id")).alias("m")).first().m
+        first_new = pending.select(F.min(F.struct("exported_at", "export_id")).alias("m")).first().m
+        if first_new is None:
+            return read_table(spark, "silver", name)
+        if last_done is None or tuple(first_new) > tuple(last_done):
+            batch = clean_timed.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
+            history = extend_history(read_table(spark, "silver", name), batch).checkpoint()
+            result = write_table(history, "silver", name)
+            write_table(pending, "silver", log_name, mode="append")
+            return result
+    result = write_table(current.registration_history(clean_timed), "silver", name)
+    write_table(stamps, "silver", log_name)
+    return result
+
+
 def run_registration_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = current.registration_history(C.clean_timed(spark, data_dir))
-    return write_table(history, "silver", "registration_history")
+    """Type-2 history of every vehicle, maintained in
+    silver.registration_history_<source>."""
+    from starforge.operators.graph import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    name = f"registration_history_{C.source_key(data_dir)}"
+    return maintain_history(spark, C.clean_timed(spark, data_dir), C.registration_exports(spark, data_dir), name)
 
 
 AS_OF = dt.datetime(2025, 1, 1)

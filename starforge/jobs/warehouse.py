@@ -107,14 +107,16 @@ def ingest_export_files(spark: SparkSession, folder: str, exports: DataFrame) ->
     """Bind the positional rows of every export file to the 28 named
     columns, store them as bronze.ev_registration and store elements of any
     other width, with their file and position, as
-    bronze.ev_registration_rejects. Returns the stored bronze table."""
+    bronze.ev_registration_rejects. Returns the bound rows (export_id and
+    the 28 columns) from the stored table, which also keeps each row's
+    position as row_index, like the full refresh."""
     rows = read_export_files(spark, folder, exports)
     rejects = rows.where(F.size("cells") != REGISTRATION_WIDTH).select(
         "export_id", "file_name", "row_index", F.size("cells").alias("cell_count"), "cells"
     )
     write_table(rejects, "bronze", "ev_registration_rejects")
-    bound = registrations.bound_rows(rows, keep=["export_id"])
-    return write_table(bound, "bronze", "ev_registration")
+    bound = registrations.bound_rows(rows, keep=["export_id", "row_index"])
+    return write_table(bound, "bronze", "ev_registration").drop("row_index")
 
 
 def read_export_descriptors(spark: SparkSession, folder: str, exports: DataFrame) -> DataFrame:
@@ -155,7 +157,8 @@ def read_batch(spark: SparkSession, batch_id: int, layer: str = "staging",
 
 
 def run_stage_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_batches(C.registration_rows(spark, data_dir))
+    name = f"ev_registration_batches_{C.source_key(data_dir)}"
+    staged = stage_batches(C.registration_rows(spark, data_dir), name=name)
     return staged.select(*STAGING_COLUMNS)
 
 
@@ -171,59 +174,84 @@ def transient_refresh(rows: DataFrame, exports: DataFrame, layer: str = "staging
 
 
 def run_transient_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = transient_refresh(C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir))
+    staged = transient_refresh(C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir),
+                               name=f"ev_registration_transient_{C.source_key(data_dir)}")
     return staged.select(*STAGING_COLUMNS)
 
 
 # --- incremental ingest with a load log ---------------------------------------------
 
-LOG_LAYER, LOG_NAME = "bronze", "ev_registration_load_log"
+LOG_LAYER = "bronze"
 
 
-def _log_exists(spark: SparkSession) -> bool:
-    return spark.catalog.tableExists(f"{LOG_LAYER}.{LOG_NAME}")
+def log_name(name: str) -> str:
+    return f"{name}_load_log"
 
 
-def pending_exports(spark: SparkSession, exports: DataFrame) -> DataFrame:
-    """Exports not yet recorded in the load log."""
-    if not _log_exists(spark):
+def pending_exports(spark: SparkSession, exports: DataFrame, name: str = "ev_registration_incremental") -> DataFrame:
+    """Exports not yet recorded in the load log of table ``name``."""
+    if not spark.catalog.tableExists(f"{LOG_LAYER}.{log_name(name)}"):
         return exports
-    log = read_table(spark, LOG_LAYER, LOG_NAME).select("export_id")
+    log = read_table(spark, LOG_LAYER, log_name(name)).select("export_id")
     return exports.join(log, "export_id", "left_anti")
 
 
+def load_token(pending: DataFrame) -> str | None:
+    """A name for one load, derived from the set of exports it loads: the
+    same pending set always gets the same name. Computed with an
+    order-independent aggregate, so no list of ids is gathered."""
+    h = F.pmod(F.xxhash64("export_id"), F.lit(1 << 61))
+    row = pending.agg(F.count("*").alias("n"), F.sum(h).alias("h"), F.min("export_id").alias("lo")).first()
+    if not row.n:
+        return None
+    return f"{row.n}-{row.lo}-{row.h % (1 << 61):x}"
+
+
 def resume_ingest(spark: SparkSession, rows: DataFrame, exports: DataFrame,
                   layer: str = "bronze", name: str = "ev_registration_incremental") -> DataFrame:
     """Load every export missing from the load log, then record it.
 
-    Bound rows go to a table partitioned by export, written with dynamic
-    partition overwrite: if a run stops after writing rows but before
-    recording them, the restart rewrites those exports' partitions instead
-    of appending them again, and recorded exports are never reloaded.
-    Returns the load log.
+    A run writes the bound rows of all pending exports as one partition named
+    by the pending set (dynamic partition overwrite), then appends one log
+    row per export with that load name. The log is the commit record:
+    ``read_loaded`` returns only rows of loads the log names. A run stopped
+    before its log append is rewritten in place when restarted with the same
+    pending set, or left unreferenced when new exports arrived meanwhile, so
+    no export is lost or counted twice. Partitions grow with the number of
+    runs, not of exports. Returns the load log.
     """
     create_layers(spark, [layer, LOG_LAYER])
-    pending = pending_exports(spark, exports.select("export_id", "exported_at"))
-    todo = rows.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
-    loaded = registrations.bound_rows(todo, keep=["row_index", "export_id"])
-    loaded = loaded.select(*[c for c in loaded.columns if c != "export_id"], "export_id")
-    write_table(loaded, layer, name, partition_by=["export_id"], dynamic_partitions=True)
-
-    widths = todo.groupBy("export_id").agg(
-        F.count(F.when(F.size("cells") == REGISTRATION_WIDTH, 1)).alias("rows_loaded"),
-        F.count(F.when(F.size("cells") != REGISTRATION_WIDTH, 1)).alias("rows_rejected"),
-    )
-    entries = pending.join(widths, "export_id", "left").select(
-        "export_id", "exported_at",
-        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-    )
-    write_table(entries, LOG_LAYER, LOG_NAME, mode="append")
-    return read_table(spark, LOG_LAYER, LOG_NAME)
+    pending = pending_exports(spark, exports.select("export_id", "exported_at"), name).cache()
+    token = load_token(pending)
+    if token is not None:
+        todo = rows.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
+        loaded = registrations.bound_rows(todo, keep=["export_id", "row_index"]).withColumn("load_id", F.lit(token))
+        write_table(loaded, layer, name, partition_by=["load_id"], dynamic_partitions=True)
+        widths = todo.groupBy("export_id").agg(
+            F.count(F.when(F.size("cells") == REGISTRATION_WIDTH, 1)).alias("rows_loaded"),
+            F.count(F.when(F.size("cells") != REGISTRATION_WIDTH, 1)).alias("rows_rejected"),
+        )
+        entries = pending.join(widths, "export_id", "left").select(
+            "export_id", "exported_at",
+            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+            F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
+            F.lit(token).alias("load_id"),
+        )
+        write_table(entries, LOG_LAYER, log_name(name), mode="append")
+    pending.unpersist()
+    return read_table(spark, LOG_LAYER, log_name(name))
+
+
+def read_loaded(spark: SparkSession, layer: str = "bronze", name: str = "ev_registration_incremental") -> DataFrame:
+    """The incrementally loaded rows of committed loads only."""
+    committed = read_table(spark, LOG_LAYER, log_name(name)).select("load_id").distinct()
+    return read_table(spark, layer, name).join(committed, "load_id", "left_semi")
 
 
 def run_resume_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resume_ingest(spark, C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir))
+    log = resume_ingest(spark, C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir),
+                        name=f"ev_registration_incremental_{C.source_key(data_dir)}")
+    return log.select("export_id", "exported_at", "rows_loaded", "rows_rejected")
 
 
 # --- relational warehouse -----------------------------------------------------------

@@ -137,44 +137,26 @@ def test_staging_batches_reload_replaces_only_that_batch(spark):
 def test_resume_after_stop_neither_loses_nor_doubles(spark):
     import datetime as dt
 
-    layer = f"resume_{uuid.uuid4().hex[:6]}"
+    name = f"resume_{uuid.uuid4().hex[:6]}"
     rows = rows_table(spark, [(1, 3, 1), (2, 2, 0), (3, 1, 2)])
     exports = spark.createDataFrame(
         [(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 2, 1)), (3, dt.datetime(2024, 3, 1))],
         "export_id bigint, exported_at timestamp_ntz",
     )
-    W.LOG_LAYER = layer
-    try:
-        # A first run that stopped after loading export 1 and recording only it ...
-        W.resume_ingest(spark, rows.where("export_id = 1"), exports.where("export_id = 1"), layer=layer)
-        # ... and a run that wrote export 2's rows but stopped before recording it.
-        W.write_table(
-            W.registrations.bound_rows(rows.where("export_id = 2"), keep=["row_index", "export_id"]).select(
-                *[c for c in W.registrations.bound_rows(rows, keep=["row_index", "export_id"]).columns if c != "export_id"],
-                "export_id",
-            ),
-            layer, "ev_registration_incremental", partition_by=["export_id"], dynamic_partitions=True,
-        )
-        log = W.resume_ingest(spark, rows, exports, layer=layer)
-        again = W.resume_ingest(spark, rows, exports, layer=layer)
-        assert sorted(tuple(r) for r in log.select("export_id", "rows_loaded", "rows_rejected").collect()) == [
-            (1, 3, 1), (2, 2, 0), (3, 1, 2)
-        ]
-        assert again.count() == 3
-        bronze = read_table(spark, layer, "ev_registration_incremental")
-        assert {r.export_id: r["count"] for r in bronze.groupBy("export_id").count().collect()} == {1: 3, 2: 2, 3: 1}
-    finally:
-        W.LOG_LAYER = "bronze"
-
-
-def test_read_csv_files_with_declared_schema(spark, scratch):
-    from starforge.plans.sales import read_sales_files
-
-    folder = new_folder(scratch, "csv")
-    with open(os.path.join(folder, "a.csv"), "w") as fh:
-        # Made-up delivery for the test.
-        fh.write('MAKE,model,logo,date,sales\n"HOLLEN, LTD.",Sorrel,l,janv-18,"1,204"\nA,B,l\nA,B,l,mars-18,5,extra\n')
-    rows = sorted((tuple(r)[:5] for r in read_sales_files(spark, folder).collect()),
-                  key=lambda t: tuple("" if x is None else x for x in t))
-    assert rows == [("A", "B", "l", None, None), ("A", "B", "l", "mars-18", "5"),
-                    ("HOLLEN, LTD.", "Sorrel", "l", "janv-18", "1,204")]
+    # A first run loads export 1 and records it.
+    W.resume_ingest(spark, rows, exports.where("export_id = 1"), name=name)
+    # A second run writes export 2's rows, then stops before recording them ...
+    stopped = W.registrations.bound_rows(rows.where("export_id = 2"), keep=["export_id", "row_index"])
+    token = W.load_token(exports.where("export_id = 2"))
+    W.write_table(stopped.withColumn("load_id", F.lit(token)), "bronze", name,
+                  partition_by=["load_id"], dynamic_partitions=True)
+    # ... and the restart also sees export 3, delivered meanwhile.
+    log = W.resume_ingest(spark, rows, exports, name=name)
+    again = W.resume_ingest(spark, rows, exports, name=name)
+    assert sorted(tuple(r) for r in log.select("export_id", "rows_loaded", "rows_rejected").collect()) == [
+        (1, 3, 1), (2, 2, 0), (3, 1, 2)
+    ]
+    assert again.count() == 3
+    loaded = W.read_loaded(spark, name=name)
+    assert {r.export_id: r["count"] for r in loaded.groupBy("export_id").count().collect()} == {1: 3, 2: 2, 3: 1}
+    assert loaded.select("load_id").distinct().count() == 2

@@ -27,3 +27,24 @@ def test_refresh_twice_gives_the_same_tables(spark, sf_small):
 def test_refresh_fails_on_a_wrong_calendar(spark, sf_small):
     with pytest.raises(AssertionError):
         refresh_warehouse(spark, sf_small, start="2020-01-01", end="2020-12-31")
+
+
+def test_history_maintained_export_by_export(spark, sf_mid):
+    import uuid
+
+    import compare
+    from starforge.jobs.registry import maintain_history
+    from starforge.plans.current import registration_history
+
+    timed = C.clean_timed(spark, sf_mid)
+    exports = C.registration_exports(spark, sf_mid)
+    order = [r.export_id for r in exports.orderBy("exported_at", "export_id").collect()]
+    name = f"history_{uuid.uuid4().hex[:6]}"
+    first = maintain_history(spark, timed, exports.where(F.col("export_id").isin(order[:1])), name)
+    assert first.count() > 0
+    for i in range(2, len(order) + 1):
+        stored = maintain_history(spark, timed, exports.where(F.col("export_id").isin(order[:i])), name)
+    again = maintain_history(spark, timed, exports, name)
+    full = registration_history(timed)
+    assert compare.spark_rows(stored.select(*full.columns)) == compare.spark_rows(full)
+    assert compare.spark_rows(again.select(*full.columns)) == compare.spark_rows(full)
