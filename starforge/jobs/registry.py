@@ -260,6 +260,7 @@ def maintain_history(spark: SparkSession, clean_timed: DataFrame, exports: DataF
     """
     log_name = f"{name}_exports"
     stamps = exports.select("export_id", "exported_at")
+    clean_timed = clean_timed.join(broadcast_if_small(stamps.select("export_id")), "export_id", "left_semi")
     stored = spark.catalog.tableExists(f"silver.{name}") and spark.catalog.tableExists(f"silver.{log_name}")
     if stored:
         done = read_table(spark, "silver", log_name)
