@@ -241,9 +241,39 @@ def run_orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- current state, history and fleet reports --------------------------------
 
+def maintain_current(spark: SparkSession, clean_timed: DataFrame, exports: DataFrame,
+                     name: str = "current_registration") -> DataFrame:
+    """Keep silver.<name> (one row per vehicle) up to date by merging the
+    exports delivered since the last run, recorded in a log table. The merge
+    keeps, per vehicle, the row with the greatest (exported_at, export_id,
+    row_index), so the order in which exports are merged does not matter and
+    merging one again changes nothing. The merged table is checkpointed
+    before it replaces the stored one."""
+    log_name = f"{name}_exports"
+    stamps = exports.select("export_id", "exported_at")
+    clean_timed = clean_timed.join(broadcast_if_small(stamps.select("export_id")), "export_id", "left_semi")
+    if spark.catalog.tableExists(f"silver.{name}") and spark.catalog.tableExists(f"silver.{log_name}"):
+        pending = stamps.join(read_table(spark, "silver", log_name).select("export_id"), "export_id", "left_anti")
+        if not pending.take(1):
+            return read_table(spark, "silver", name)
+        batch = clean_timed.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
+        merged = current.merge_into_current(read_table(spark, "silver", name), batch).checkpoint()
+        result = write_table(merged, "silver", name)
+        write_table(pending, "silver", log_name, mode="append")
+        return result
+    result = write_table(current.current_registrations(clean_timed), "silver", name)
+    write_table(stamps, "silver", log_name)
+    return result
+
+
 def run_upsert_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per vehicle, stored as silver.current_registration."""
-    return write_table(C.current(spark, data_dir), "silver", "current_registration")
+    """Current row per vehicle, merged export by export into
+    silver.current_registration_<source>."""
+    from starforge.operators.graph import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    name = f"current_registration_{C.source_key(data_dir)}"
+    return maintain_current(spark, C.clean_timed(spark, data_dir), C.registration_exports(spark, data_dir), name)
 
 
 def maintain_history(spark: SparkSession, clean_timed: DataFrame, exports: DataFrame,

@@ -48,3 +48,22 @@ def test_history_maintained_export_by_export(spark, sf_mid):
     full = registration_history(timed)
     assert compare.spark_rows(stored.select(*full.columns)) == compare.spark_rows(full)
     assert compare.spark_rows(again.select(*full.columns)) == compare.spark_rows(full)
+
+
+def test_current_state_merged_export_by_export(spark, sf_mid):
+    import uuid
+
+    import compare
+    from starforge.jobs.registry import maintain_current
+
+    timed = C.clean_timed(spark, sf_mid)
+    exports = C.registration_exports(spark, sf_mid)
+    # Merge in reverse delivery order: the result must not depend on it.
+    order = [r.export_id for r in exports.orderBy(F.desc("exported_at"), F.desc("export_id")).collect()]
+    name = f"current_{uuid.uuid4().hex[:6]}"
+    for i in range(1, len(order) + 1):
+        stored = maintain_current(spark, timed, exports.where(F.col("export_id").isin(order[:i])), name)
+    full = C.current(spark, sf_mid)
+    assert compare.spark_rows(stored.select(*full.columns)) == compare.spark_rows(full)
+    again = maintain_current(spark, timed, exports, name)
+    assert compare.spark_rows(again.select(*full.columns)) == compare.spark_rows(full)
