@@ -27,6 +27,7 @@ from starforge.functions.numbers import (
     epoch_seconds_to_date,
     epoch_seconds_to_timestamp,
     lenient_int,
+    seconds_to_timestamp,
     whole_number,
 )
 from starforge.functions.text import (
@@ -45,6 +46,6 @@ __all__ = [
     "month_number", "parse_date", "parse_month_label", "quarter_number", "shift_date",
     "week_of_month", "week_of_year", "year_number", "floor_to_tenth", "point_lat_text",
     "point_lon_text", "surrogate_key", "epoch_seconds_to_date", "epoch_seconds_to_timestamp",
-    "lenient_int", "whole_number", "element_or_null", "piece_count", "snake_case",
+    "lenient_int", "seconds_to_timestamp", "whole_number", "element_or_null", "piece_count", "snake_case",
     "split_multivalue", "standard_name", "trimmed_upper", "case_when",
 ]

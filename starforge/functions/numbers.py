@@ -42,14 +42,16 @@ def whole_number(c: Column | str) -> Column:
     return F.when(t.rlike(WHOLE_TEXT), t.try_cast("bigint"))
 
 
+def seconds_to_timestamp(secs: Column) -> Column:
+    """Epoch seconds (a number) as a UTC timestamp without time zone, NULL
+    outside the years 1-9999."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(secs.between(-62135596800, 253402300799), F.timestamp_add("SECOND", secs, epoch))
+
+
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:
     """Whole epoch seconds (text) as a UTC timestamp without time zone."""
-    secs = whole_number(c)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(
-        secs.between(-62135596800, 253402300799),
-        F.timestamp_add("SECOND", secs, epoch),
-    )
+    return seconds_to_timestamp(whole_number(c))
 
 
 def epoch_seconds_to_date(c: Column | str) -> Column:

@@ -200,11 +200,12 @@ def load_token(pending: DataFrame) -> str | None:
     """A name for one load, derived from the set of exports it loads: the
     same pending set always gets the same name. Computed with an
     order-independent aggregate, so no list of ids is gathered."""
-    h = F.pmod(F.xxhash64("export_id"), F.lit(1 << 61))
+    # Summed as decimals: a long sum of hashes would overflow.
+    h = F.xxhash64("export_id").cast("decimal(38,0)")
     row = pending.agg(F.count("*").alias("n"), F.sum(h).alias("h"), F.min("export_id").alias("lo")).first()
     if not row.n:
         return None
-    return f"{row.n}-{row.lo}-{row.h % (1 << 61):x}"
+    return f"{row.n}-{row.lo}-{int(row.h) % (1 << 64):x}"
 
 
 def resume_ingest(spark: SparkSession, rows: DataFrame, exports: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import (
-    epoch_seconds_to_timestamp,
+    seconds_to_timestamp,
     floor_to_tenth,
     lenient_int,
     point_lat_text,
@@ -168,7 +168,7 @@ def first_registrations(bound: DataFrame) -> DataFrame:
     first = rows.groupBy("dol_vehicle_id").agg(F.min("created").alias("created"))
     return first.where(F.col("created").isNotNull()).select(
         "dol_vehicle_id",
-        F.trunc(F.to_date(epoch_seconds_to_timestamp(F.col("created").cast("string"))), "MM").alias("month_date"),
+        F.trunc(F.to_date(seconds_to_timestamp(F.col("created"))), "MM").alias("month_date"),
     )
 
 
@@ -191,7 +191,7 @@ def vehicle_make_and_first_month(clean_timed: DataFrame) -> DataFrame:
         F.max_by(trimmed_upper("make"), F.struct("exported_at", "export_id", "row_index")).alias("make"),
         F.min(whole_number("created_at")).alias("created"),
     )
-    month = F.trunc(F.to_date(epoch_seconds_to_timestamp(F.col("created").cast("string"))), "MM")
+    month = F.trunc(F.to_date(seconds_to_timestamp(F.col("created"))), "MM")
     return per_vehicle.select("dol_vehicle_id", "make", month.alias("month_date"))
 
 
