@@ -111,10 +111,13 @@ def start_current_registrations(rows: DataFrame, exports: DataFrame, changelog:
 
 
 def start_county_daily_updates(rows: DataFrame, changelog: str, checkpoint: str,
-                               allowed_lateness: str = "400 days", available_now: bool = True) -> StreamingQuery:
+                               allowed_lateness: str = "3650 days", available_now: bool = True) -> StreamingQuery:
     """Event-time counts of registration updates per standard county and UTC
-    day. The watermark trails the latest update time by ``allowed_lateness``,
-    bounding the state while keeping rows up to that late."""
+    day. The watermark trails the latest update time by ``allowed_lateness``:
+    exports repeat unchanged vehicles with their old update times, so rows
+    arrive years behind the newest update already seen, and every row must
+    be kept. The state is one count per (county, day) inside that span, so
+    even ten years of days stay small while old windows are still dropped."""
     bound = bound_rows(rows)
     # Watermarks need an instant (TIMESTAMP); day windows align to UTC midnight.
     events = bound.select(
