@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be shipped to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a lookup side may have to be shipped to every
+# executor; the lookups here carry one or two narrow columns, so this bounds a
+# broadcast to roughly 10-20 MB.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
