@@ -157,3 +157,23 @@ def test_grouping_operators(spark):
     assert row_count(df).first().row_count == 5
     label = case_when([(F.col("n") > 2, "big"), (F.col("v").isNull(), "none")], "other")
     assert [r[0] for r in df.orderBy("n", "k").select(label).collect()] == ["other", "none", "none", "big", "big"]
+
+
+def test_schema_drift_flags_missing_and_unexpected_fields(spark):
+    from starforge.plans.descriptors import export_schema_drift
+
+    exports = spark.createDataFrame([(1,), (2,), (3,), (4,), (5,)], "export_id bigint")
+    rows = []
+    # "b" is in three of five exports (more than half), "zip" in one.
+    for e, fields in [(1, ["a", "b", "c"]), (2, ["a", "b", "c"]), (5, ["b", "a", "c"]), (3, ["a", "c", "zip"]), (4, [])]:
+        rows += [(e, f) for f in fields]
+    cols = spark.createDataFrame(rows, "export_id bigint, fieldName string")
+    got = {r.export_id: (r.descriptors, r.missing, r.unexpected, r.matches)
+           for r in export_schema_drift(exports, cols).collect()}
+    assert got == {
+        1: (3, [], [], True),
+        2: (3, [], [], True),
+        5: (3, [], [], True),
+        3: (3, ["b"], ["zip"], False),
+        4: (0, ["a", "b", "c"], [], False),
+    }
