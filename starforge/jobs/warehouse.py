@@ -224,6 +224,9 @@ def resume_ingest(spark: SparkSession, rows: DataFrame, exports: DataFrame,
     create_layers(spark, [layer, LOG_LAYER])
     pending = pending_exports(spark, exports.select("export_id", "exported_at"), name).cache()
     token = load_token(pending)
+    if token is None and not spark.catalog.tableExists(f"{LOG_LAYER}.{log_name(name)}"):
+        empty = "export_id bigint, exported_at timestamp_ntz, rows_loaded bigint, rows_rejected bigint, load_id string"
+        write_table(spark.createDataFrame([], empty), LOG_LAYER, log_name(name))
     if token is not None:
         todo = rows.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
         loaded = registrations.bound_rows(todo, keep=["export_id", "row_index"]).withColumn("load_id", F.lit(token))

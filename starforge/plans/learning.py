@@ -142,6 +142,10 @@ def charging_demand_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_
     # k-means passes over its input once per iteration: keep the (small,
     # two-column) points cached so each pass does not recompute the fleet.
     features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points).cache()
+    schema = ("cluster_id int, vehicles bigint, center_lon double, center_lat double, "
+              "min_lon double, max_lon double, min_lat double, max_lat double")
+    if not features.take(1):
+        return points.sparkSession.createDataFrame([], schema)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(features)
     assigned = model.transform(features)
     return assigned.groupBy("cluster_id").agg(

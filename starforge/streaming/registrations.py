@@ -78,6 +78,18 @@ def changelog_writer(path: str, keys: Sequence[str]):
     return write
 
 
+def init_changelog(spark: SparkSession, path: str, schema) -> None:
+    """Give a change log its schema before the first micro-batch: an empty
+    batch -1, so the log can be read even when no input has arrived yet."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id=-1")
+
+
+def read_file_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows committed by a Parquet file sink, read with the stream's schema
+    (so an empty sink reads as an empty table)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_changelog_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The table a change log stands for: the latest change of every key."""
     log = spark.read.parquet(path)
@@ -102,6 +114,7 @@ def start_current_registrations(rows: DataFrame, exports: DataFrame, changelog:
     current = timed.groupBy("dol_vehicle_id").agg(latest).select(
         "dol_vehicle_id", *[F.col("r").getField(c).alias(c) for c in payload]
     )
+    init_changelog(rows.sparkSession, changelog, current.schema)
     writer = (
         current.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -133,6 +146,7 @@ def start_county_daily_updates(rows: DataFrame, changelog: str, checkpoint: str,
             "county", "updates",
         )
     )
+    init_changelog(rows.sparkSession, changelog, counts.schema)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

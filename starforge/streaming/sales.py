@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans import sales
-from starforge.streaming.registrations import changelog_writer, read_changelog_latest
+from starforge.streaming.registrations import changelog_writer, init_changelog, read_changelog_latest
 
 SALES_KEYS = ["make", "model", "month_date"]
 
@@ -49,6 +49,7 @@ def start_sales_deliveries(lines: DataFrame, changelog: str, quarantine: str, ch
         F.struct("sales", "file_name", "line_no"), F.struct("delivered_at", "file_name", "line_no")
     ).alias("r")
     restated = rows.groupBy(*SALES_KEYS).agg(latest).select(*SALES_KEYS, "r.sales", "r.file_name", "r.line_no")
+    init_changelog(lines.sparkSession, changelog, restated.schema)
     w1 = (
         restated.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/restated")
