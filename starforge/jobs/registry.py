@@ -40,30 +40,37 @@ def run_export_width_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_duplicate_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry row ids stored more than once within one export."""
     return registrations.duplicate_row_ids(C.bound(spark, data_dir))
 
 
 def run_check_no_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that bound registry rows hold no exactly repeated row."""
     return check_no_duplicates(C.bound(spark, data_dir), "no_duplicate_rows")
 
 
 def run_drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows with exact repeats removed, any width."""
     return registrations.drop_duplicate_rows(C.registration_rows(spark, data_dir))
 
 
 def run_numeric_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw text of the four integer columns with its parsed value and frequency."""
     return registrations.numeric_cell_audit(C.bound(spark, data_dir))
 
 
 def run_utility_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw utility list with its first two entries, piece count and frequency."""
     return registrations.utility_split_audit(C.bound(spark, data_dir))
 
 
 def run_vin_model_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VIN prefixes recorded for more than one make and model."""
     return registrations.vin_model_conflicts(C.clean(spark, data_dir))
 
 
 def run_place_name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard (county, city) names with the raw variants and rows mapping to each."""
     return fleet.place_name_standardization(C.clean(spark, data_dir))
 
 
@@ -105,6 +112,7 @@ def export_row_audit(rows: DataFrame, exports: DataFrame, columns: DataFrame) ->
 
 
 def run_export_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export: stored, bindable, distinct and repeated rows and row ids, and descriptors."""
     return export_row_audit(
         C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir), C.export_columns(spark, data_dir)
     )
@@ -125,6 +133,7 @@ def registrations_per_update_day(clean_with_updated: DataFrame, days: DataFrame)
 
 
 def run_registrations_per_update_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows updated on each calendar day of 2020-2030, zero-filled, with weekday attributes."""
     days = calendar.dim_day(spark, CALENDAR_START, CALENDAR_END)
     return registrations_per_update_day(C.clean(spark, data_dir, keep=["updated_at"]), days)
 
@@ -150,11 +159,13 @@ def updates_per_calendar_week(clean_with_updated: DataFrame, weeks: DataFrame) -
 
 
 def run_updates_per_calendar_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows updated in each calendar-scheme week of 2020-2030, zero-filled."""
     weeks = calendar.dim_week(calendar.dim_day(spark, CALENDAR_START, CALENDAR_END), "calendar")
     return updates_per_calendar_week(C.clean(spark, data_dir, keep=["updated_at"]), weeks)
 
 
 def run_monthly_new_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles first registered in each month of 2020-2030, zero-filled, with a running total."""
     months = calendar.dim_month(calendar.dim_day(spark, CALENDAR_START, CALENDAR_END))
     return fleet.monthly_new_vehicles(fleet.first_registrations(C.bound(spark, data_dir)), months)
 
@@ -175,18 +186,22 @@ def run_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dim_car(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Car dimension (distinct vehicle attributes including the vehicle id), stored as gold.dim_car."""
     return write_table(star.dim_car(C.clean(spark, data_dir)), "gold", "dim_car")
 
 
 def run_dim_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address dimension (distinct county, city, state, postal code), stored as gold.dim_address."""
     return write_table(star.dim_address(C.clean(spark, data_dir)), "gold", "dim_address")
 
 
 def run_dim_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make-and-model dimension with its surrogate key, stored as gold.dim_make_model."""
     return write_table(star.dim_make_model(C.clean(spark, data_dir)), "gold", "dim_make_model")
 
 
 def run_check_unique_location_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the location dimension is unique on its address key."""
     dim = star.dim_location(C.clean(spark, data_dir))
     return check_unique_key(dim, ADDRESS_ATTRIBUTES, "unique_location_key")
 
@@ -224,6 +239,7 @@ def build_star_schema(clean_with_updated: DataFrame) -> dict[str, DataFrame]:
 
 
 def star_orphans(stored: dict[str, DataFrame]) -> DataFrame:
+    """Referential check of the stored fact table against both keyed dimensions."""
     fact = stored["fact_registration"]
     return check_orphans(fact, stored["dim_location"], "location_key", "location").unionByName(
         check_orphans(fact, stored["dim_make_model"], "make_model_key", "make_model")
@@ -231,10 +247,12 @@ def star_orphans(stored: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the keyed dimensions and the fact table; returns the stored fact table."""
     return build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))["fact_registration"]
 
 
 def run_orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema and report fact rows whose keys miss a dimension."""
     stored = build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))
     return star_orphans(stored)
 
@@ -324,6 +342,7 @@ AS_OF = dt.datetime(2025, 1, 1)
 
 
 def run_registration_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's version as known at 2025-01-01, from the history of earlier exports."""
     state = current.state_as_of(C.clean_timed(spark, data_dir), AS_OF)
     return state.select(
         "dol_vehicle_id", "version_no", "valid_from", "export_id",
@@ -332,10 +351,12 @@ def run_registration_state_as_of(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles added, removed or changed between the two most recent exports."""
     return current.snapshot_diff(C.clean_timed(spark, data_dir), C.registration_exports(spark, data_dir))
 
 
 def run_vehicles_per_export_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export: vehicles carried, first-time vehicles and the running fleet."""
     exports = C.registration_exports(spark, data_dir)
     timed = current.with_export_time(C.bound(spark, data_dir), exports)
     return fleet.vehicles_per_export_trend(timed, exports)
@@ -368,33 +389,39 @@ run_county_make_rollup = _current_report(fleet.county_make_rollup, ["county", "m
 
 
 def run_fleet_growth_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly new vehicles and running fleet per make over 2020-2030."""
     vehicles = fleet.vehicle_make_and_first_month(C.clean_timed(spark, data_dir, keep=("created_at",)))
     return fleet.fleet_growth_by_make(vehicles, CALENDAR_START, CALENDAR_END)
 
 
 def run_make_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each make's share and rank among new vehicles per month."""
     return fleet.make_share_by_month(run_fleet_growth_by_make(spark, data_dir))
 
 
 # --- export descriptors -------------------------------------------------------
 
 def run_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat data dictionary of the export descriptors, stored as bronze.column_catalog."""
     catalog = descriptors.column_catalog(C.export_columns(spark, data_dir))
     return write_table(catalog, "bronze", "column_catalog")
 
 
 def run_snake_case_descriptor_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export descriptors with snake_case column names."""
     from starforge.operators.reshape import snake_case_columns
 
     return snake_case_columns(C.export_columns(spark, data_dir))
 
 
 def run_flatten_descriptor_structs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export descriptors with nested fields lifted to top-level columns."""
     from starforge.operators.reshape import flatten_structs
 
     return flatten_structs(C.export_columns(spark, data_dir))
 
 
 def run_export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's descriptor fields checked against the layout most exports share."""
     return descriptors.export_schema_drift(C.registration_exports(spark, data_dir), C.export_columns(spark, data_dir))
 

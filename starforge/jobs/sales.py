@@ -12,14 +12,17 @@ SALES_CALENDAR_START, SALES_CALENDAR_END = "2012-01-01", "2019-12-31"
 
 
 def sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows of the delivered CSV files."""
     return sales.read_sales_csv(C.sales_csv_lines(spark, data_dir))
 
 
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restated monthly sales: the latest delivery's figure per make, model and month."""
     return sales.latest_restated_sales(sales_rows(spark, data_dir))
 
 
 def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per make and month from the restated sales."""
     return sales.monthly_sales_by_make(latest(spark, data_dir))
 
 
@@ -29,6 +32,7 @@ def run_read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_parse_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct month label of the deliveries with the month it names."""
     return sales.parse_month_labels(sales_rows(spark, data_dir))
 
 
@@ -43,6 +47,7 @@ def run_sales_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_sales_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and models selling per make and month."""
     return monthly(spark, data_dir)
 
 
@@ -52,31 +57,38 @@ def run_unpivot_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sales_wide_long_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make, model and month keys where the wide sheet and the CSV deliveries disagree."""
     long = sales.unpivot_monthly_sales(C.sales_wide(spark, data_dir))
     return sales.sales_wide_long_reconcile(long, latest(spark, data_dir))
 
 
 def run_sales_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of monthly units per make."""
     return sales.sales_yoy_growth(monthly(spark, data_dir))
 
 
 def run_sales_rolling_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per model over each month and the two before it."""
     return sales.sales_rolling_3m(latest(spark, data_dir))
 
 
 def run_quarterly_sales_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per make and calendar quarter, through a month calendar of 2012-2019."""
     months = calendar.dim_month(calendar.dim_day(spark, SALES_CALENDAR_START, SALES_CALENDAR_END))
     return sales.quarterly_sales_by_make(monthly(spark, data_dir), months)
 
 
 def run_sales_by_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per make with its units in each year 2012-2019."""
     return sales.sales_by_year_pivot(monthly(spark, data_dir))
 
 
 def run_top_models_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-selling models of each year, ties kept."""
     return sales.top_models_per_year(latest(spark, data_dir)).select("year", "make", "model", "units", "rank")
 
 
 def run_sales_vs_registrations_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold next to vehicles registered per make."""
     long = sales.unpivot_monthly_sales(C.sales_wide(spark, data_dir))
     return sales.sales_vs_registrations_by_make(long, C.current(spark, data_dir, ["make"]))

@@ -87,6 +87,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str,
 
 
 def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of bronze, silver and gold; one row per stored table with its count."""
     return refresh_warehouse(spark, data_dir)
 
 
@@ -157,6 +158,7 @@ def read_batch(spark: SparkSession, batch_id: int, layer: str = "staging",
 
 
 def run_stage_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persistent staging of every export as its own batch; returns the staging area."""
     name = f"ev_registration_batches_{C.source_key(data_dir)}"
     staged = stage_batches(C.registration_rows(spark, data_dir), name=name)
     return staged.select(*STAGING_COLUMNS)
@@ -174,6 +176,7 @@ def transient_refresh(rows: DataFrame, exports: DataFrame, layer: str = "staging
 
 
 def run_transient_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transient staging holding only the most recent export."""
     staged = transient_refresh(C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir),
                                name=f"ev_registration_transient_{C.source_key(data_dir)}")
     return staged.select(*STAGING_COLUMNS)
@@ -185,6 +188,7 @@ LOG_LAYER = "bronze"
 
 
 def log_name(name: str) -> str:
+    """Name of the load log of an incrementally loaded table."""
     return f"{name}_load_log"
 
 
@@ -253,6 +257,7 @@ def read_loaded(spark: SparkSession, layer: str = "bronze", name: str = "ev_regi
 
 
 def run_resume_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load exports not yet recorded in the load log; returns the log."""
     log = resume_ingest(spark, C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir),
                         name=f"ev_registration_incremental_{C.source_key(data_dir)}")
     return log.select("export_id", "exported_at", "rows_loaded", "rows_rejected")
@@ -273,6 +278,7 @@ def load_warehouse_jdbc(fact: DataFrame, url: str, table: str = "FACT_REGISTRATI
 
 
 def run_load_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table into a relational database over JDBC and read it back."""
     fact = star.fact_registration(C.clean(spark, data_dir, keep=["updated_at"]))
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     back = load_warehouse_jdbc(fact, derby_url(), "FACT_REGISTRATION", props)

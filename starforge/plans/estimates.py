@@ -18,6 +18,7 @@ HLL_LG_K = 14
 
 
 def approx_distinct_vehicles_by_county(bound: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct vehicle ids per standard county."""
     per_raw = bound.groupBy("county").agg(F.hll_sketch_agg("dol_vehicle_id", lg_k).alias("sketch"))
     std = per_raw.select(standard_name("county").alias("county"), "sketch")
     merged = std.groupBy("county").agg(F.hll_union_agg("sketch", True).alias("sketch"))
@@ -49,6 +50,7 @@ def frequent_values(df: DataFrame, col: str, min_share: float) -> DataFrame:
 
 
 def frequent_vin_prefixes(bound: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """VINs holding at least ``min_share`` of the bound rows."""
     return frequent_values(bound.select("vin"), "vin", min_share)
 
 

@@ -36,6 +36,7 @@ def standardized_counts(df: DataFrame, name_cols: list[str], other: list[str],
 
 
 def vehicles_by_county_and_type(current: DataFrame) -> DataFrame:
+    """Current vehicles per standard county and electric vehicle type."""
     return standardized_counts(
         current, ["county"], ["electric_vehicle_type"], {"vehicles": F.count("*")}
     ).select("county", "electric_vehicle_type", "vehicles")
@@ -54,6 +55,7 @@ def place_name_standardization(clean: DataFrame) -> DataFrame:
 
 
 def vehicles_by_make_model_year(current: DataFrame) -> DataFrame:
+    """Current vehicles per make (trimmed, upper-cased), model and model year."""
     return current.groupBy(
         trimmed_upper("make").alias("make"), "model", lenient_int("model_year").alias("model_year")
     ).agg(F.count("*").alias("vehicles"))
@@ -76,6 +78,7 @@ def top_models_per_county(current: DataFrame, top: int = 3) -> DataFrame:
 
 
 def electric_range_by_make_year(current: DataFrame) -> DataFrame:
+    """Range statistics per make and model year over vehicles with a known range."""
     rows = current.where(F.col("electric_range") > 0)
     return rows.groupBy(
         trimmed_upper("make").alias("make"), lenient_int("model_year").alias("model_year")
@@ -100,6 +103,7 @@ def msrp_percentiles_by_make(current: DataFrame) -> DataFrame:
 
 
 def vehicles_by_primary_utility(current: DataFrame) -> DataFrame:
+    """Current vehicles per primary utility, and how many also name a second one."""
     secondary = F.col("electric_utility_1").isNotNull() & (F.col("electric_utility_1") != "")
     return current.groupBy("electric_utility_0").agg(
         F.count("*").alias("vehicles"), F.count(F.when(secondary, 1)).alias("with_secondary")
@@ -107,6 +111,7 @@ def vehicles_by_primary_utility(current: DataFrame) -> DataFrame:
 
 
 def district_type_pivot(current: DataFrame) -> DataFrame:
+    """Battery, plug-in hybrid and other vehicles per legislative district."""
     t = F.col("electric_vehicle_type")
     bev = F.coalesce(t.endswith("(BEV)"), F.lit(False))
     phev = F.coalesce(t.endswith("(PHEV)"), F.lit(False))
@@ -130,6 +135,7 @@ def vehicle_location_grid(current: DataFrame) -> DataFrame:
 
 
 def eligibility_share_by_model_year(current: DataFrame) -> DataFrame:
+    """Share of each clean-fuel eligibility category within each model year."""
     counts = current.groupBy(
         lenient_int("model_year").alias("model_year"),
         F.col("clean_alternative_fuel_vehicle_eligibility").alias("eligibility"),
@@ -219,6 +225,7 @@ def fleet_growth_by_make(vehicles: DataFrame, start: str, end: str) -> DataFrame
 
 
 def make_share_by_month(growth: DataFrame) -> DataFrame:
+    """Each make's share of, and rank among, new vehicles per month."""
     rows = growth.where(F.col("new_vehicles") > 0)
     per_month = Window.partitionBy("month_date")
     return rows.select(

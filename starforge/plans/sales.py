@@ -128,6 +128,7 @@ def sales_csv_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def monthly_sales_by_make(latest: DataFrame) -> DataFrame:
+    """Units (sum of known sales) and selling models per make and month."""
     return latest.groupBy("make", "month_date").agg(
         F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("units"),
         F.count_distinct(F.when(F.col("sales").isNotNull(), F.col("model"))).alias("models"),
@@ -166,6 +167,7 @@ def wide_sales_by_key(long: DataFrame) -> DataFrame:
 
 
 def sales_wide_long_reconcile(long: DataFrame, latest: DataFrame) -> DataFrame:
+    """Keys where the wide sheet and the restated CSV sales disagree, with both values."""
     wide = wide_sales_by_key(long).withColumn("__w", F.lit(True))
     csv = latest.select("make", "model", "month_date", F.col("sales").alias("csv_sales"), F.lit(True).alias("__c"))
     both = wide.join(csv, ["make", "model", "month_date"], "full_outer")
@@ -180,6 +182,7 @@ def sales_wide_long_reconcile(long: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def sales_yoy_growth(monthly: DataFrame) -> DataFrame:
+    """Units next to the same make's units twelve months earlier, and the growth."""
     prev = monthly.select(
         "make", F.add_months("month_date", 12).alias("month_date"), F.col("units").alias("units_prev_year")
     )
@@ -201,6 +204,7 @@ def sales_rolling_3m(latest: DataFrame) -> DataFrame:
 
 
 def quarterly_sales_by_make(monthly: DataFrame, months: DataFrame) -> DataFrame:
+    """Units and months per make and calendar quarter of the month calendar."""
     cal = months.select(F.col("date").alias("month_date"), "year", "quarter")
     # The month calendar has one row per month of the range: a bounded lookup.
     joined = monthly.join(F.broadcast(cal), "month_date")
@@ -210,6 +214,7 @@ def quarterly_sales_by_make(monthly: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def sales_by_year_pivot(monthly: DataFrame, first_year: int = 2012, last_year: int = 2019) -> DataFrame:
+    """Units per make in each year of the range, NULL for years without months."""
     year = F.year("month_date")
     return monthly.groupBy("make").agg(
         *[F.sum(F.when(year == y, F.col("units"))).cast("bigint").alias(f"units_{y}")
@@ -218,6 +223,7 @@ def sales_by_year_pivot(monthly: DataFrame, first_year: int = 2012, last_year: i
 
 
 def top_models_per_year(latest: DataFrame, top: int = 5) -> DataFrame:
+    """Models ranked by yearly units; those ranked within ``top`` (ties kept)."""
     units = latest.groupBy(F.year("month_date").alias("year"), "make", "model").agg(
         F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("units")
     )
@@ -226,6 +232,7 @@ def top_models_per_year(latest: DataFrame, top: int = 5) -> DataFrame:
 
 
 def sales_vs_registrations_by_make(long: DataFrame, current: DataFrame) -> DataFrame:
+    """Units sold per make (wide sheet) next to vehicles registered per make."""
     sold = (
         long.select(trimmed_upper("make").alias("make"), "sales")
         .where(F.col("make") != "TOTAL")

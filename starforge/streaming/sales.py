@@ -44,6 +44,7 @@ def _escape(text: str) -> str:
 
 def start_sales_deliveries(lines: DataFrame, changelog: str, quarantine: str, checkpoint: str,
                            available_now: bool = True) -> list[StreamingQuery]:
+    """Start the restatement of arriving deliveries (change log) and their quarantine (file sink)."""
     rows = sales.restated_rows(sales.read_sales_csv(lines))
     latest = F.max_by(
         F.struct("sales", "file_name", "line_no"), F.struct("delivered_at", "file_name", "line_no")
