@@ -41,7 +41,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; use --list")
-    spark = SparkSession.builder.appName(f"starforge-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"starforge-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = available[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
