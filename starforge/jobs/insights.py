@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs import common as C
+from starforge.jobs.registry import current_table
 from starforge.jobs.sales import monthly
 from starforge.plans import estimates, identity, learning
 
@@ -16,7 +17,7 @@ def run_approx_distinct_vehicles_by_county(spark: SparkSession, data_dir: str) -
 
 def run_approx_range_quantiles_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of known electric ranges per make."""
-    return estimates.approx_range_quantiles_by_make(C.current(spark, data_dir, ["make", "electric_range"]))
+    return estimates.approx_range_quantiles_by_make(current_table(spark, data_dir).select("dol_vehicle_id", "make", "electric_range"))
 
 
 def run_frequent_vin_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +32,17 @@ def run_sample_registrations_by_county(spark: SparkSession, data_dir: str) -> Da
 
 def run_impute_electric_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted electric range for vehicles whose range is not researched, and for held-out vehicles."""
-    return learning.impute_electric_range(C.current(spark, data_dir, learning.FEATURE_COLUMNS))
+    return learning.impute_electric_range(current_table(spark, data_dir).select("dol_vehicle_id", *learning.FEATURE_COLUMNS))
 
 
 def run_classify_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted battery-electric or plug-in hybrid type for held-out vehicles, next to the true type."""
-    return learning.classify_vehicle_type(C.current(spark, data_dir, learning.FEATURE_COLUMNS))
+    return learning.classify_vehicle_type(current_table(spark, data_dir).select("dol_vehicle_id", *learning.FEATURE_COLUMNS))
 
 
 def run_charging_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of current vehicle locations, to place charging capacity."""
-    return learning.charging_demand_clusters(C.current(spark, data_dir, ["vehicle_location"]))
+    return learning.charging_demand_clusters(current_table(spark, data_dir).select("dol_vehicle_id", "vehicle_location"))
 
 
 def run_forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -266,10 +266,10 @@ def maintain_current(spark: SparkSession, clean_timed: DataFrame, exports: DataF
     keeps, per vehicle, the row with the greatest (exported_at, export_id,
     row_index), so the order in which exports are merged does not matter and
     merging one again changes nothing. The merged table is checkpointed
-    before it replaces the stored one."""
+    before it replaces the stored one. When nothing is pending, the stored
+    table is returned after one small check of the export list."""
     log_name = f"{name}_exports"
     stamps = exports.select("export_id", "exported_at")
-    clean_timed = clean_timed.join(broadcast_if_small(stamps.select("export_id")), "export_id", "left_semi")
     if spark.catalog.tableExists(f"silver.{name}") and spark.catalog.tableExists(f"silver.{log_name}"):
         pending = stamps.join(read_table(spark, "silver", log_name).select("export_id"), "export_id", "left_anti")
         if not pending.take(1):
@@ -279,14 +279,17 @@ def maintain_current(spark: SparkSession, clean_timed: DataFrame, exports: DataF
         result = write_table(merged, "silver", name)
         write_table(pending, "silver", log_name, mode="append")
         return result
-    result = write_table(current.current_registrations(clean_timed), "silver", name)
+    rows = clean_timed.join(broadcast_if_small(stamps.select("export_id")), "export_id", "left_semi")
+    result = write_table(current.current_registrations(rows), "silver", name)
     write_table(stamps, "silver", log_name)
     return result
 
 
-def run_upsert_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per vehicle, merged export by export into
-    silver.current_registration_<source>."""
+def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored current-state table of a source, first brought up to date
+    with any exports it has not merged yet. Reports read it instead of
+    recomputing the per-vehicle aggregation over every registry row, and
+    Parquet prunes it to the columns each report uses."""
     from starforge.operators.graph import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
@@ -294,6 +297,12 @@ def run_upsert_current_registrations(spark: SparkSession, data_dir: str) -> Data
     return maintain_current(spark, C.clean_timed(spark, data_dir), C.registration_exports(spark, data_dir), name)
 
 
+def run_upsert_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current row per vehicle, merged export by export into
+    silver.current_registration_<source>."""
+    return current_table(spark, data_dir)
+
+
 def maintain_history(spark: SparkSession, clean_timed: DataFrame, exports: DataFrame,
                      name: str = "registration_history") -> DataFrame:
     """Keep silver.<name> up to date export by export.
@@ -365,7 +374,7 @@ def run_vehicles_per_export_trend(spark: SparkSession, data_dir: str) -> DataFra
 def _current_report(report, columns: list[str]):
     """Job running ``report`` over current vehicles carrying ``columns``."""
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(C.current(spark, data_dir, columns))
+        return report(current_table(spark, data_dir).select("dol_vehicle_id", *columns))
     run.__doc__ = report.__doc__
     return run
 

@@ -91,4 +91,6 @@ def run_top_models_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sales_vs_registrations_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold next to vehicles registered per make."""
     long = sales.unpivot_monthly_sales(C.sales_wide(spark, data_dir))
-    return sales.sales_vs_registrations_by_make(long, C.current(spark, data_dir, ["make"]))
+    from starforge.jobs.registry import current_table
+
+    return sales.sales_vs_registrations_by_make(long, current_table(spark, data_dir).select("make"))
