@@ -259,6 +259,12 @@ def run_orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- current state, history and fleet reports --------------------------------
 
+def _stored_with_columns(spark: SparkSession, name: str, columns: list[str]) -> bool:
+    """True when silver.<name> exists with exactly ``columns``; a table left
+    by an older layout is rebuilt rather than extended."""
+    return spark.catalog.tableExists(f"silver.{name}") and read_table(spark, "silver", name).columns == list(columns)
+
+
 def maintain_current(spark: SparkSession, clean_timed: DataFrame, exports: DataFrame,
                      name: str = "current_registration") -> DataFrame:
     """Keep silver.<name> (one row per vehicle) up to date by merging the
@@ -270,7 +276,7 @@ def maintain_current(spark: SparkSession, clean_timed: DataFrame, exports: DataF
     table is returned after one small check of the export list."""
     log_name = f"{name}_exports"
     stamps = exports.select("export_id", "exported_at")
-    if spark.catalog.tableExists(f"silver.{name}") and spark.catalog.tableExists(f"silver.{log_name}"):
+    if _stored_with_columns(spark, name, current.CURRENT_COLUMNS) and spark.catalog.tableExists(f"silver.{log_name}"):
         pending = stamps.join(read_table(spark, "silver", log_name).select("export_id"), "export_id", "left_anti")
         if not pending.take(1):
             return read_table(spark, "silver", name)
@@ -318,7 +324,8 @@ def maintain_history(spark: SparkSession, clean_timed: DataFrame, exports: DataF
     log_name = f"{name}_exports"
     stamps = exports.select("export_id", "exported_at")
     clean_timed = clean_timed.join(broadcast_if_small(stamps.select("export_id")), "export_id", "left_semi")
-    stored = spark.catalog.tableExists(f"silver.{name}") and spark.catalog.tableExists(f"silver.{log_name}")
+    stored = _stored_with_columns(spark, name, current.HISTORY_COLUMNS) and spark.catalog.tableExists(
+        f"silver.{log_name}")
     if stored:
         done = read_table(spark, "silver", log_name)
         pending = stamps.join(done.select("export_id"), "export_id", "left_anti")
