@@ -177,3 +177,11 @@ def test_schema_drift_flags_missing_and_unexpected_fields(spark):
         3: (3, ["b"], ["zip"], False),
         4: (0, ["a", "b", "c"], [], False),
     }
+
+
+def test_command_line_lists_every_job(capsys):
+    from starforge.__main__ import jobs, main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(jobs()) and "refresh_warehouse" in listed and len(listed) >= 70
