@@ -358,9 +358,14 @@ AS_OF = dt.datetime(2025, 1, 1)
 
 
 def run_registration_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's version as known at 2025-01-01, from the history of earlier exports."""
-    state = current.state_as_of(C.clean_timed(spark, data_dir), AS_OF)
-    return state.select(
+    """Each vehicle's version as known at 2025-01-01, read from the stored
+    history: a version's start and number depend only on earlier exports, so
+    the version valid at that instant is the one a history built from the
+    exports up to it would hold as current."""
+    history = run_registration_history_scd2(spark, data_dir)
+    stamp = F.lit(AS_OF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    valid = history.where((F.col("valid_from") <= stamp) & (F.col("valid_to").isNull() | (F.col("valid_to") > stamp)))
+    return valid.select(
         "dol_vehicle_id", "version_no", "valid_from", "export_id",
         "county", "city", "make", "model", "electric_range", "electric_utility_0",
     )
