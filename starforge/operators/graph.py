@@ -1,12 +1,11 @@
-"""Connected components of a large graph by iterative min-label propagation.
-
-Each round joins the edge list with the current labels and keeps, per node,
-the smallest label among itself and its neighbours (a grouped ``min`` with
-map-side combine). Rounds repeat until no label changes; the number of rounds
-follows the graph's diameter, not its size. Every round's labels are
-checkpointed to the session's checkpoint directory (shared storage on a
-cluster), so the lineage stays one round long and a lost executor only
-recomputes the current round.
+"""Connected components of a large graph by alternating star contraction.
+
+Every round links each node's neighbours to the smallest of them, first the
+larger ones and then the smaller ones, until each component is a star around
+its smallest node. Chains shrink by a constant factor in a round, so the
+number of rounds grows with the logarithm of the longest path. Each round's
+edges are checkpointed to shared storage, so a lost executor costs the
+current round only.
 """
 
 from __future__ import annotations
@@ -27,24 +26,40 @@ def ensure_checkpoint_dir(spark) -> str:
     if not target:
         target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(target)
-    return target
+    return sc.getCheckpointDir()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Undirected ``edges(src, dst)`` to ``(node, root)``: the smallest node of
+    each node's component. Nodes may be of any orderable type; edges with a
+    null end and links of a node to itself are ignored. A component's smallest
+    node itself isn't listed."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    big, small = F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
+    edges = edges.where("src != dst").select(big, small).distinct().checkpoint()
+    state = _fingerprint(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        moved = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        before, state = state, _fingerprint(edges)
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node, label)`` and undirected ``edges(src, dst)`` to
     ``(node, label)`` where label is the smallest initial label in the node's
     component. Labels may be any orderable type (structs compare field by
     field)."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", "label").checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        # Labels only ever decrease, so any difference means progress.
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
-        labels = updated
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    roots = component_roots(edges)
+    placed = nodes.select("node", "label").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = placed.groupBy("root").agg(F.min("label").alias("label"))
+    return placed.select("node", "root").join(least, "root").select("node", "label")
