@@ -25,30 +25,97 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starforge.llm.storage import Workspace, file_system
+from starforge.llm.words import WHITE_SPACE, byte_table, find_words, text_blocks
 
 FILE_TOKENS = 1 << 25
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 2_000_000
 _SKIPPABLE, _SEEK_TABLE, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _NO_ID = -(1 << 63)
 _MANIFEST = "path string, part int, number int, documents long, tokens long"
+_KINDS = np.zeros(256, np.uint8)  # ASCII letters and digits 1, other ASCII signs 2, the rest 0
+_KINDS[list(range(0x21, 0x7F))] = 2
+_KINDS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+_KINDS[ord("'")] = 0
 _WORKER: dict[str, PieceIds] = {}
 
 
-class PieceIds(dict):
-    """Packed token ids of every piece of text between spaces met so far."""
+class PieceIds:
+    """Token ids of every piece of text met so far.
+
+    Texts are cut at white space, and between ASCII letters or digits and
+    signs other than the apostrophe, where the tokenizer cuts them too.
+    Pieces are looked up by hash, a run of texts at a time. A new piece is
+    cut into the tokenizer's own words, whose ids are remembered as well.
+    """
 
     def __init__(self, tokenizer: Tokenizer, limit: int = CACHE_PIECES):
         self.tokenizer, self.limit = tokenizer, limit
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.table = byte_table(WHITE_SPACE, fold_case=tokenizer.normalizer.normalize_str("A") == "a")
+        self.clear()
+
+    def clear(self) -> None:
+        self.words: dict[str, bytes] = {}
+        self.ids = bytearray()
+        self.hashes = np.zeros(0, np.uint64)  # sorted; the others in the same order
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def word_ids(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        return ids
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
+    def encode_pieces(self, pieces: list[str]) -> tuple[bytes, np.ndarray]:
+        """Packed ids of all pieces, cut into words in one call, and their number in each."""
+        text = self.tokenizer.normalizer.normalize_str(" ".join(pieces))
+        words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        ids = [self.word_ids(word) for word in words]
+        # A word has one character for each byte, and only spaces are left out.
+        gaps = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(" "))
+        begins = np.cumsum([0, *map(len, words)])[:-1]
+        piece = np.searchsorted(gaps - np.arange(len(gaps)), begins, "right")
+        sizes = np.bincount(piece, [len(i) // 4 for i in ids], minlength=len(pieces)) if words else np.zeros(len(pieces))
+        return b"".join(ids), sizes.astype(np.int64)
+
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Add new pieces. Those with other white space are encoded alone."""
+        alone = np.array([p.split() != [p] for p in pieces])
+        ids, sizes = self.encode_pieces([p for p, a in zip(pieces, alone, strict=True) if not a])
+        others = [np.array(self.tokenizer.encode(pieces[i], add_special_tokens=False).ids, "<u4") for i in np.flatnonzero(alone)]
+        hashes = np.concatenate([hashes[~alone], hashes[alone]])
+        sizes = np.concatenate([sizes, np.array([len(o) for o in others], np.int64)])
+        starts = len(self.ids) // 4 + np.cumsum(sizes) - sizes
+        self.ids += ids + b"".join(o.tobytes() for o in others)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes, self.starts, self.sizes = (
+            np.insert(old, at, new[order]) for old, new in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes))
+        )
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """Packed ids of each text that `offsets` delimit in `data`."""
+        if len(self.hashes) >= self.limit:
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = packed = np.array(ids, "<u4").tobytes()
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        text = data.tobytes()
+        kinds = _KINDS[data]
+        pieces = find_words(data, offsets, self.table, np.flatnonzero(kinds[1:] * kinds[:-1] == 2) + 1)
+        hashes, example, place = np.unique(pieces.hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            self.learn(hashes[new], [text[a:b].decode() for a, b in zip(pieces.starts[example[new]], pieces.ends[example[new]], strict=True)])
+            at = np.searchsorted(self.hashes, hashes)
+        starts, sizes = self.starts[at][place], self.sizes[at][place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = np.frombuffer(self.ids, "<u4")[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[pieces.first]
+        found = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+        if any(token in text for token in self.special):
+            for i, (a, b) in enumerate(zip(offsets, offsets[1:], strict=False)):
+                if any(token in text[a:b] for token in self.special):
+                    found[i] = np.array(self.tokenizer.encode(text[a:b].decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
 
 class FrameWriter:
@@ -112,6 +179,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode `docs` (doc_id, text) and write them in ascending doc_id order.
 
+    The tokenizer must be a BPE of the tokenizers library that drops white space.
     Every document ends with `end_id`; a null text has only that. Rows without
     doc_id come first, repeated rows follow each other. Returns the written
     files (path, part, number, documents, tokens); their order is that of part
@@ -139,14 +207,16 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([("path", pa.string()), ("part", pa.int32()), ("number", pa.int32()), ("documents", pa.int64()), ("tokens", pa.int64())]))
 
         for batch in batches:
-            for doc_id, text, place in zip(*(batch.column(c) for c in ("doc_id", "text", "part")), strict=True):
-                if out is None:
-                    name, part = f"{uuid.uuid4().hex}.tokens.zst", place.as_py()
-                    path, out = f"{folder}/{name}", FrameWriter(store.open_output_stream(f"{root}/{name}", compression=None))
-                out.add(doc_id.as_py(), pieces.encode(text.as_py() or "") + end)
-                if out.tokens >= file_tokens:
-                    yield closed()
-                    out, number = None, number + 1
+            doc_ids = batch.column("doc_id").to_pylist()
+            for row, data, offsets in text_blocks(batch.column("text")):
+                for doc_id, ids in zip(doc_ids[row:], pieces.encode(data, offsets), strict=False):
+                    if out is None:
+                        name, part = f"{uuid.uuid4().hex}.tokens.zst", batch.column("part")[0].as_py()
+                        path, out = f"{folder}/{name}", FrameWriter(store.open_output_stream(f"{root}/{name}", compression=None))
+                    out.add(doc_id, ids + end)
+                    if out.tokens >= file_tokens:
+                        yield closed()
+                        out, number = None, number + 1
         if out is not None:
             yield closed()
 

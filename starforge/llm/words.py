@@ -88,15 +88,19 @@ class Words:
         return sums
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
-    """Locate and hash the words of the texts that `offsets` delimit in `data`."""
+def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Locate and hash the words of the texts that `offsets` delimit in `data`.
+
+    A word also ends at each position in `cuts`, and the next one begins there.
+    """
+    edges = offsets if cuts is None else np.concatenate([offsets, cuts])
     inside = (table != 0)[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     after = np.zeros(len(data) + 1, bool)
     after[:-1] = inside
-    before[offsets] = False
-    after[offsets] = False
+    before[edges] = False
+    after[edges] = False
     starts = np.flatnonzero(inside & ~before[:-1])
     ends = np.flatnonzero(inside & ~after[1:]) + 1
     hashes = np.empty(len(starts), np.uint64)
