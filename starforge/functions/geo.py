@@ -25,4 +25,4 @@ def floor_to_tenth(text: Column) -> Column:
     """Round decimal text down (toward minus infinity) to one decimal place,
     exactly, as decimal(6,1)."""
     exact = text.try_cast("decimal(38,18)")
-    return (F.floor(exact * 10) / 10).cast("decimal(6,1)")
+    return (F.floor(exact * 10) / 10).try_cast("decimal(6,1)")

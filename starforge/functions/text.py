@@ -58,7 +58,7 @@ def standard_name(c: Column | str) -> Column:
 
 def trimmed_upper(c: Column | str) -> Column:
     """Surrounding white space removed, upper-cased (used for make names)."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(F.regexp_replace(_col(c), r"^\s++|(?<!\s)\s++$", ""))
 
 
 _CAMEL_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")

@@ -14,11 +14,10 @@ from starforge.jobs import common as C
 from starforge.operators.quality import assert_passed, check_no_duplicates, check_orphans, check_unique_key
 from starforge.plans import calendar, current, descriptors, fleet, registrations, star
 from starforge.plans.schema import ADDRESS_ATTRIBUTES, LOCATION_ATTRIBUTES, REGISTRATION_WIDTH
-from starforge.operators.joins import broadcast_if_small
-from starforge.plans.current import extend_history
 from starforge.sources.tables import read_table, write_table
 
 CALENDAR_START, CALENDAR_END = star.CALENDAR_START, star.CALENDAR_END
+STAR_TABLES = ("dim_location", "dim_make_model", "fact_registration")
 
 
 # --- silver registrations and row audits -----------------------------------
@@ -217,7 +216,7 @@ def run_check_unique_car_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_check_fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality check that the stored fact table holds one row per bound
     registry row (the star load neither drops nor repeats registrations)."""
-    stored = build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))["fact_registration"]
+    stored = stored_star(spark, data_dir)["fact_registration"]
     expected = C.bound(spark, data_dir).select(F.count("*")).scalar()
     counted = stored.agg(F.count("*").alias("observed"))
     return counted.select(
@@ -232,12 +231,23 @@ def build_star_schema(clean_with_updated: DataFrame) -> dict[str, DataFrame]:
     """Store the keyed dimensions and the fact table, then verify that no
     fact key is missing from its dimension."""
     stored = _store_dimensions(clean_with_updated)
-    fact = write_table(star.fact_registration(clean_with_updated), "gold", "fact_registration")
-    stored["fact_registration"] = fact
+    stored["fact_registration"] = write_table(star.fact_registration(clean_with_updated), "gold", "fact_registration")
     assert_passed(star_orphans(stored))
     return stored
 
 
+_STAR_OF: dict[str, str] = {}
+
+
+def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored star schema; built first if this session has none of ``data_dir``."""
+    built = _STAR_OF.get(spark.sparkContext.applicationId) == data_dir
+    if not (built and all(spark.catalog.tableExists(f"gold.{name}") for name in STAR_TABLES)):
+        build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))
+        _STAR_OF[spark.sparkContext.applicationId] = data_dir
+    return {name: read_table(spark, "gold", name) for name in STAR_TABLES}
+
+
 def star_orphans(stored: dict[str, DataFrame]) -> DataFrame:
     """Referential check of the stored fact table against both keyed dimensions."""
     fact = stored["fact_registration"]
@@ -252,120 +262,32 @@ def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema and report fact rows whose keys miss a dimension."""
-    stored = build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))
-    return star_orphans(stored)
+    """Stored fact rows whose keys are missing from their stored dimension."""
+    return star_orphans(stored_star(spark, data_dir))
 
 
 # --- current state, history and fleet reports --------------------------------
 
-def _stored_with_columns(spark: SparkSession, name: str, columns: list[str]) -> bool:
-    """True when silver.<name> exists with exactly ``columns``; a table left
-    by an older layout is rebuilt rather than extended."""
-    return spark.catalog.tableExists(f"silver.{name}") and read_table(spark, "silver", name).columns == list(columns)
-
-
-def maintain_current(spark: SparkSession, clean_timed: DataFrame, exports: DataFrame,
-                     name: str = "current_registration") -> DataFrame:
-    """Keep silver.<name> (one row per vehicle) up to date by merging the
-    exports delivered since the last run, recorded in a log table. The merge
-    keeps, per vehicle, the row with the greatest (exported_at, export_id,
-    row_index), so the order in which exports are merged does not matter and
-    merging one again changes nothing. The merged table is checkpointed
-    before it replaces the stored one. When nothing is pending, the stored
-    table is returned after one small check of the export list."""
-    log_name = f"{name}_exports"
-    stamps = exports.select("export_id", "exported_at")
-    if _stored_with_columns(spark, name, current.CURRENT_COLUMNS) and spark.catalog.tableExists(f"silver.{log_name}"):
-        pending = stamps.join(read_table(spark, "silver", log_name).select("export_id"), "export_id", "left_anti")
-        if not pending.take(1):
-            return read_table(spark, "silver", name)
-        batch = clean_timed.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
-        merged = current.merge_into_current(read_table(spark, "silver", name), batch).checkpoint()
-        result = write_table(merged, "silver", name)
-        write_table(pending, "silver", log_name, mode="append")
-        return result
-    rows = clean_timed.join(broadcast_if_small(stamps.select("export_id")), "export_id", "left_semi")
-    result = write_table(current.current_registrations(rows), "silver", name)
-    write_table(stamps, "silver", log_name)
-    return result
-
-
-def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored current-state table of a source, first brought up to date
-    with any exports it has not merged yet. Reports read it instead of
-    recomputing the per-vehicle aggregation over every registry row, and
-    Parquet prunes it to the columns each report uses."""
-    from starforge.operators.graph import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    name = f"current_registration_{C.source_key(data_dir)}"
-    return maintain_current(spark, C.clean_timed(spark, data_dir), C.registration_exports(spark, data_dir), name)
-
-
 def run_upsert_current_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row per vehicle, merged export by export into
-    silver.current_registration_<source>."""
-    return current_table(spark, data_dir)
-
-
-def maintain_history(spark: SparkSession, clean_timed: DataFrame, exports: DataFrame,
-                     name: str = "registration_history") -> DataFrame:
-    """Keep silver.<name> up to date export by export.
-
-    A log table records the exports already folded in. Exports delivered
-    since are appended with ``extend_history``: each vehicle they touch gets
-    its previous version closed and its new versions added, and untouched
-    vehicles are left as they are. When a pending export is older than one
-    already folded in (a late delivery), the history is rebuilt instead. The
-    new history is checkpointed before it replaces the stored table, so the
-    write never reads the files it overwrites.
-    """
-    log_name = f"{name}_exports"
-    stamps = exports.select("export_id", "exported_at")
-    clean_timed = clean_timed.join(broadcast_if_small(stamps.select("export_id")), "export_id", "left_semi")
-    stored = _stored_with_columns(spark, name, current.HISTORY_COLUMNS) and spark.catalog.tableExists(
-        f"silver.{log_name}")
-    if stored:
-        done = read_table(spark, "silver", log_name)
-        pending = stamps.join(done.select("export_id"), "export_id", "left_anti")
-        last_done = done.select(F.max(F.struct("exported_at", "export_id")).alias("m")).first().m
-        first_new = pending.select(F.min(F.struct("exported_at", "export_id")).alias("m")).first().m
-        if first_new is None:
-            return read_table(spark, "silver", name)
-        if last_done is None or tuple(first_new) > tuple(last_done):
-            batch = clean_timed.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
-            history = extend_history(read_table(spark, "silver", name), batch).checkpoint()
-            result = write_table(history, "silver", name)
-            write_table(pending, "silver", log_name, mode="append")
-            return result
-    result = write_table(current.registration_history(clean_timed), "silver", name)
-    write_table(stamps, "silver", log_name)
-    return result
+    """Current row per vehicle over all exports, the latest snapshot winning,
+    stored as silver.current_registration. The winning row does not depend on
+    the order in which exports arrive, and a run that stops part-way leaves
+    the previous table in place."""
+    return write_table(C.current(spark, data_dir), "silver", "current_registration")
 
 
 def run_registration_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of every vehicle, maintained in
-    silver.registration_history_<source>."""
-    from starforge.operators.graph import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    name = f"registration_history_{C.source_key(data_dir)}"
-    return maintain_history(spark, C.clean_timed(spark, data_dir), C.registration_exports(spark, data_dir), name)
+    """Type-2 history of every vehicle over all exports, stored as
+    silver.registration_history."""
+    return write_table(current.registration_history(C.clean_timed(spark, data_dir)), "silver", "registration_history")
 
 
 AS_OF = dt.datetime(2025, 1, 1)
 
 
 def run_registration_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's version as known at 2025-01-01, read from the stored
-    history: a version's start and number depend only on earlier exports, so
-    the version valid at that instant is the one a history built from the
-    exports up to it would hold as current."""
-    history = run_registration_history_scd2(spark, data_dir)
-    stamp = F.lit(AS_OF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    valid = history.where((F.col("valid_from") <= stamp) & (F.col("valid_to").isNull() | (F.col("valid_to") > stamp)))
-    return valid.select(
+    """Each vehicle's version as known at 2025-01-01, from the exports cut by then."""
+    return current.state_as_of(C.clean_timed(spark, data_dir), AS_OF).select(
         "dol_vehicle_id", "version_no", "valid_from", "export_id",
         "county", "city", "make", "model", "electric_range", "electric_utility_0",
     )
@@ -386,7 +308,7 @@ def run_vehicles_per_export_trend(spark: SparkSession, data_dir: str) -> DataFra
 def _current_report(report, columns: list[str]):
     """Job running ``report`` over current vehicles carrying ``columns``."""
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report(current_table(spark, data_dir).select("dol_vehicle_id", *columns))
+        return report(C.current(spark, data_dir, columns))
     run.__doc__ = report.__doc__
     return run
 

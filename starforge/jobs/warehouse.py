@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs import common as C
 from starforge.jobs.registry import star_orphans
-from starforge.operators.joins import broadcast_if_small
 from starforge.operators.quality import assert_passed, check_row_count
 from starforge.plans import calendar, current, descriptors, registrations, sales, star
 from starforge.plans.schema import REGISTRATION_COLUMNS, REGISTRATION_WIDTH
 from starforge.sources.jdbc import read_jdbc, write_jdbc
-from starforge.sources.tables import LAYERS, create_layers, read_table, write_table
+from starforge.sources.tables import LAYERS, create_layers, drop_name, path_exists, table_path, write_table
 
 CALENDAR_DAYS = 3654
 
@@ -100,7 +102,7 @@ def read_export_files(spark: SparkSession, folder: str, exports: DataFrame) -> D
     from starforge.sources.envelope import read_envelope_rows, relative_to
 
     rows = read_envelope_rows(spark, folder).withColumn("file_name", relative_to(F.col("source_file"), folder))
-    lookup = broadcast_if_small(exports.select("export_id", "file_name"))
+    lookup = exports.select("export_id", "file_name")
     return rows.join(lookup, "file_name").select("export_id", "file_name", "row_index", "cells")
 
 
@@ -125,7 +127,7 @@ def read_export_descriptors(spark: SparkSession, folder: str, exports: DataFrame
     from starforge.sources.envelope import read_envelope_columns, relative_to
 
     cols = read_envelope_columns(spark, folder).withColumn("file_name", relative_to(F.col("source_file"), folder))
-    lookup = broadcast_if_small(exports.select("export_id", "file_name"))
+    lookup = exports.select("export_id", "file_name")
     return cols.join(lookup, "file_name").drop("file_name", "source_file").select(
         "export_id", *[c for c in cols.columns if c not in ("file_name", "source_file")]
     )
@@ -142,19 +144,28 @@ def staged_rows(rows: DataFrame) -> DataFrame:
     return bound.select(F.col("export_id").alias("batch_id"), "row_index", *[f"`{c}`" for c in REGISTRATION_COLUMNS])
 
 
+STAGED_SCHEMA = ", ".join(
+    ["row_index int", *(f"`{c}` string" for c in REGISTRATION_COLUMNS), "load_id string", "batch_id bigint"]
+)
+
+
 def stage_batches(rows: DataFrame, layer: str = "staging", name: str = "ev_registration_batches") -> DataFrame:
-    """Persistent staging: each export is stored as its own batch partition.
-    Writing uses dynamic partition overwrite, so (re)loading a batch replaces
-    that batch only and every other batch stays readable."""
-    staged = staged_rows(rows)
-    ordered = staged.select(*[c for c in staged.columns if c != "batch_id"], "batch_id")
-    return write_table(ordered, layer, name, partition_by=["batch_id"], dynamic_partitions=True)
+    """Persistent staging: each export is kept as a batch of its own. A load
+    adds its batches beside the earlier ones; ``read_batches`` takes each
+    batch from the latest load that holds it, so a reload replaces only its
+    own batches and nothing is deleted."""
+    spark = rows.sparkSession
+    create_layers(spark, [layer])
+    staged = staged_rows(rows).withColumn("load_id", F.lit(f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
+    staged.hint("rebalance", "batch_id").write.mode("append").partitionBy("load_id", "batch_id").parquet(table_path(spark, layer, name))
+    return read_batches(spark, layer, name)
 
 
-def read_batch(spark: SparkSession, batch_id: int, layer: str = "staging",
-               name: str = "ev_registration_batches") -> DataFrame:
-    """One staged batch, read by partition pruning."""
-    return read_table(spark, layer, name).where(F.col("batch_id") == batch_id)
+def read_batches(spark: SparkSession, layer: str = "staging", name: str = "ev_registration_batches") -> DataFrame:
+    """All staged batches, each from its latest load; a filter on batch_id prunes the files."""
+    loads = spark.read.schema(STAGED_SCHEMA).parquet(table_path(spark, layer, name))
+    latest = loads.groupBy("batch_id").agg(F.max("load_id").alias("load_id"))
+    return loads.join(latest, ["batch_id", "load_id"], "left_semi").drop("load_id")
 
 
 def run_stage_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,82 +195,55 @@ def run_transient_staging_refresh(spark: SparkSession, data_dir: str) -> DataFra
 
 # --- incremental ingest with a load log ---------------------------------------------
 
-LOG_LAYER = "bronze"
-
+LOG_SCHEMA = "export_id bigint, exported_at timestamp_ntz, rows_loaded bigint, rows_rejected bigint, load_id string"
 
-def log_name(name: str) -> str:
-    """Name of the load log of an incrementally loaded table."""
-    return f"{name}_load_log"
 
+def read_load_log(spark: SparkSession, path: str) -> DataFrame:
+    """One row per export loaded so far, from storage, where every process finds it."""
+    log = f"{path}/log"
+    return spark.read.schema(LOG_SCHEMA).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], LOG_SCHEMA)
 
-def pending_exports(spark: SparkSession, exports: DataFrame, name: str = "ev_registration_incremental") -> DataFrame:
-    """Exports not yet recorded in the load log of table ``name``."""
-    if not spark.catalog.tableExists(f"{LOG_LAYER}.{log_name(name)}"):
-        return exports
-    log = read_table(spark, LOG_LAYER, log_name(name)).select("export_id")
-    return exports.join(log, "export_id", "left_anti")
 
+def write_load(rows: DataFrame, path: str, load_id: str) -> None:
+    """Store the bound rows of one load; they count once the log names it."""
+    registrations.bound_rows(rows, keep=["export_id", "row_index"]).write.parquet(f"{path}/rows/load_id={load_id}")
 
-def load_token(pending: DataFrame) -> str | None:
-    """A name for one load, derived from the set of exports it loads: the
-    same pending set always gets the same name. Computed with an
-    order-independent aggregate, so no list of ids is gathered."""
-    # Summed as decimals: a long sum of hashes would overflow.
-    h = F.xxhash64("export_id").cast("decimal(38,0)")
-    row = pending.agg(F.count("*").alias("n"), F.sum(h).alias("h"), F.min("export_id").alias("lo")).first()
-    if not row.n:
-        return None
-    return f"{row.n}-{row.lo}-{int(row.h) % (1 << 64):x}"
 
+def resume_ingest(spark: SparkSession, rows: DataFrame, exports: DataFrame, path: str, name: str = "ev_registration") -> DataFrame:
+    """Load every export that the log under ``path`` doesn't record yet.
 
-def resume_ingest(spark: SparkSession, rows: DataFrame, exports: DataFrame,
-                  layer: str = "bronze", name: str = "ev_registration_incremental") -> DataFrame:
-    """Load every export missing from the load log, then record it.
-
-    A run writes the bound rows of all pending exports as one partition named
-    by the pending set (dynamic partition overwrite), then appends one log
-    row per export with that load name. The log is the commit record:
-    ``read_loaded`` returns only rows of loads the log names. A run stopped
-    before its log append is rewritten in place when restarted with the same
-    pending set, or left unreferenced when new exports arrived meanwhile, so
-    no export is lost or counted twice. Partitions grow with the number of
-    runs, not of exports. Returns the load log.
+    The rows are written first, then one file of the log records the load.
+    That file is the commit: rows of a load that stopped before it are never
+    read, and the next run loads their exports anew. bronze.<name> shows the
+    rows of all recorded loads. Returns the log.
     """
-    create_layers(spark, [layer, LOG_LAYER])
-    pending = pending_exports(spark, exports.select("export_id", "exported_at"), name).cache()
-    token = load_token(pending)
-    if token is None and not spark.catalog.tableExists(f"{LOG_LAYER}.{log_name(name)}"):
-        empty = "export_id bigint, exported_at timestamp_ntz, rows_loaded bigint, rows_rejected bigint, load_id string"
-        write_table(spark.createDataFrame([], empty), LOG_LAYER, log_name(name))
-    if token is not None:
-        todo = rows.join(broadcast_if_small(pending.select("export_id")), "export_id", "left_semi")
-        loaded = registrations.bound_rows(todo, keep=["export_id", "row_index"]).withColumn("load_id", F.lit(token))
-        write_table(loaded, layer, name, partition_by=["load_id"], dynamic_partitions=True)
-        widths = todo.groupBy("export_id").agg(
-            F.count(F.when(F.size("cells") == REGISTRATION_WIDTH, 1)).alias("rows_loaded"),
-            F.count(F.when(F.size("cells") != REGISTRATION_WIDTH, 1)).alias("rows_rejected"),
-        )
+    done = read_load_log(spark, path).select("export_id")
+    pending = exports.select("export_id", "exported_at").join(done, "export_id", "left_anti")
+    if pending.take(1):
+        load_id = uuid.uuid4().hex
+        todo = rows.join(pending.select("export_id"), "export_id", "left_semi")
+        write_load(todo, path, load_id)
+        bound = F.size("cells") == REGISTRATION_WIDTH
+        widths = todo.groupBy("export_id").agg(F.count_if(bound).alias("loaded"), F.count_if(~bound).alias("rejected"))
         entries = pending.join(widths, "export_id", "left").select(
             "export_id", "exported_at",
-            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-            F.lit(token).alias("load_id"),
+            F.coalesce("loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+            F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
+            F.lit(load_id).alias("load_id"),
         )
-        write_table(entries, LOG_LAYER, log_name(name), mode="append")
-    pending.unpersist()
-    return read_table(spark, LOG_LAYER, log_name(name))
-
-
-def read_loaded(spark: SparkSession, layer: str = "bronze", name: str = "ev_registration_incremental") -> DataFrame:
-    """The incrementally loaded rows of committed loads only."""
-    committed = read_table(spark, LOG_LAYER, log_name(name)).select("load_id").distinct()
-    return read_table(spark, layer, name).join(committed, "load_id", "left_semi")
+        entries.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    if path_exists(spark, f"{path}/rows"):
+        create_layers(spark, ["bronze"])
+        drop_name(spark, f"bronze.{name}")
+        recorded = f"SELECT load_id FROM parquet.`{path}/log`"
+        spark.sql(f"CREATE VIEW bronze.{name} AS SELECT * FROM parquet.`{path}/rows` WHERE load_id IN ({recorded})")
+    return read_load_log(spark, path)
 
 
 def run_resume_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load exports not yet recorded in the load log; returns the log."""
-    log = resume_ingest(spark, C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir),
-                        name=f"ev_registration_incremental_{C.source_key(data_dir)}")
+    path = f"{table_path(spark, 'bronze', 'ev_registration_loads')}/{C.source_key(data_dir)}"
+    log = resume_ingest(spark, C.registration_rows(spark, data_dir), C.registration_exports(spark, data_dir), path)
     return log.select("export_id", "exported_at", "rows_loaded", "rows_rejected")
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.graph import ensure_checkpoint_dir
+
 
 def running_sum(
     df: DataFrame,
@@ -30,17 +32,18 @@ def running_sum(
         w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumn(out, F.sum(value).over(w).cast("bigint"))
 
+    ensure_checkpoint_dir(df.sparkSession)
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("__range", F.spark_partition_id())
-    # Lower bound of each range, so offsets follow the ordering, not the id.
-    first_key = F.min(F.struct(*order_by)).alias("__first")
-    totals = ranged.groupBy("__range").agg(first_key, F.sum(value).alias("__total"))
-    before = Window.orderBy("__first").rowsBetween(Window.unboundedPreceding, -1)
+    # Range bounds are sampled anew each time a plan runs, so the rows are
+    # stored with their range before anything refers to it.
+    ranged = df.repartitionByRange(n, *order_by).withColumn("__range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("__range").agg(F.sum(value).alias("__total"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__range", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
     inner = Window.partitionBy("__range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     # One row per range: a bounded lookup, broadcast to every task.
     return (
-        ranged.withColumn("__inner", F.sum(value).over(inner))
+        ranged.withColumn("__inner", F.coalesce(F.sum(value).over(inner), F.lit(0)))
         .join(F.broadcast(offsets), "__range")
         .withColumn(out, (F.col("__inner") + F.col("__offset")).cast("bigint"))
         .drop("__range", "__inner", "__offset")

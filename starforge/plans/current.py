@@ -15,17 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import whole_number
-from starforge.operators.joins import broadcast_if_small
 from starforge.plans.schema import CLEAN_COLUMNS, VEHICLE_ATTRIBUTES
 
 EXPORT_ORDER = ["exported_at", "export_id"]
 
 
 def with_export_time(clean: DataFrame, exports: DataFrame) -> DataFrame:
-    """Attach each row's exported_at. The export list is a lookup table and
-    is broadcast only when its size is proven small."""
-    lookup = exports.select("export_id", "exported_at")
-    return clean.join(broadcast_if_small(lookup), "export_id", "inner")
+    """Attach each row's exported_at. Rows of exports that
+    the list doesn't name are left out."""
+    return clean.join(exports.select("export_id", "exported_at"), "export_id")
 
 
 def latest_by(df: DataFrame, key: str | list[str], order: list[str], cols: list[str]) -> DataFrame:
@@ -147,68 +145,3 @@ def snapshot_diff(clean_timed: DataFrame, exports: DataFrame) -> DataFrame:
         .when(~F.col("a").eqNullSafe(F.col("b")), F.lit("changed"))
     )
     return per_vehicle.select("dol_vehicle_id", change.alias("change")).where(F.col("change").isNotNull())
-
-
-def merge_into_current(current: DataFrame, clean_timed_batch: DataFrame) -> DataFrame:
-    """Upsert one or more newly delivered exports into a current-state table:
-    each vehicle keeps the row with the greatest (exported_at, export_id,
-    row_index) among its current row and the new rows. Vehicles absent from
-    the batch are kept as they are, and merging the same export again
-    changes nothing (the same row wins again)."""
-    incoming = current_registrations(clean_timed_batch, [c for c in current.columns if c != "dol_vehicle_id"])
-    # The stored table keeps no row_index, so an incoming row of the same
-    # export as the stored one wins only through its own ordering fields;
-    # the stored row ranks as row_index -1 within its export.
-    both = current.withColumn("row_index", F.lit(-1)).unionByName(
-        incoming.withColumn("row_index", F.lit(0)), allowMissingColumns=True
-    )
-    payload = [c for c in current.columns if c != "dol_vehicle_id"]
-    return latest_by(both, "dol_vehicle_id", ["exported_at", "export_id", "row_index"], payload)
-
-
-def extend_history(history: DataFrame, clean_timed_batch: DataFrame) -> DataFrame:
-    """Append the versions that newly delivered exports start, closing each
-    vehicle's previous current version, without recomputing the history.
-
-    The batch's per-export states are compared with the vehicle's current
-    version and with each other in export order; only vehicles in the batch
-    are touched. Exports must be newer than those already in the history.
-    """
-    states = vehicle_states(clean_timed_batch).withColumn(
-        "attrs", F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES])
-    )
-    touched = states.select("dol_vehicle_id").distinct()
-    open_versions = history.where(F.col("is_current")).join(touched, "dol_vehicle_id", "left_semi")
-    previous = open_versions.select(
-        "dol_vehicle_id", F.col("valid_from").alias("exported_at"), "export_id",
-        F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES]).alias("attrs"),
-        F.col("version_no").alias("base_version"), F.lit(True).alias("is_open"),
-    )
-    candidates = states.select(
-        "dol_vehicle_id", "exported_at", "export_id", "attrs",
-        F.lit(None).cast("int").alias("base_version"), F.lit(False).alias("is_open"),
-    ).unionByName(previous)
-    by_vehicle = Window.partitionBy("dol_vehicle_id").orderBy(*EXPORT_ORDER)
-    marked = candidates.withColumn("prev", F.lag("attrs").over(by_vehicle)).where(
-        F.col("is_open") | F.col("prev").isNull() | ~F.col("attrs").eqNullSafe(F.col("prev"))
-    )
-    numbered = marked.select(
-        "*",
-        F.coalesce(F.max("base_version").over(Window.partitionBy("dol_vehicle_id")), F.lit(0)).alias("base"),
-        F.row_number().over(by_vehicle).alias("seq"),
-        F.lead("exported_at").over(by_vehicle).alias("valid_to"),
-    )
-    has_open = F.max(F.col("is_open").cast("int")).over(Window.partitionBy("dol_vehicle_id")) == 1
-    rows = numbered.select(
-        "dol_vehicle_id",
-        (F.col("base") + F.col("seq") - F.when(has_open, 1).otherwise(0)).cast("int").alias("version_no"),
-        F.col("exported_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        "export_id",
-        *[F.col("attrs").getField(c).alias(c) for c in VEHICLE_ATTRIBUTES],
-    )
-    untouched = history.join(
-        open_versions.select("dol_vehicle_id", "version_no"), ["dol_vehicle_id", "version_no"], "left_anti"
-    )
-    return untouched.unionByName(rows)

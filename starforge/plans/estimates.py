@@ -65,6 +65,9 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key_cols: list[s
 
 def sample_registrations_by_county(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Stratified sample: every county (standardised, NULL a stratum) is
-    sampled at the same rate, independently per row position."""
-    sampled = bernoulli_sample(clean, fraction, seed, ["export_id", "row_index"])
+    sampled at the same rate. Stored copies of a row are drawn one by one."""
+    columns = ["export_id", "row_index", "county", "dol_vehicle_id"]
+    copies = clean.groupBy(*columns).agg(F.count("*").cast("int").alias("copies"))
+    rows = copies.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    sampled = bernoulli_sample(rows, fraction, seed, ["export_id", "row_index", "copy"])
     return sampled.select("export_id", "row_index", standard_name("county").alias("county_std"), "dol_vehicle_id")

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.graph import ensure_checkpoint_dir
 from starforge.functions import lenient_int, point_lat_text, point_lon_text, trimmed_upper
 
 # Current-state columns the range and type models read.
@@ -71,8 +72,12 @@ def _attach(out: DataFrame, stats: DataFrame, keys: Sequence[str], name: str) ->
 def backoff_predict(train: DataFrame, score: DataFrame, levels: Sequence[Sequence[str]],
                     fit) -> DataFrame:
     """Attach ``prediction`` to ``score``: the statistic ``fit(group)`` of the
-    finest level whose key was seen in ``train`` (NULL keys match NULL)."""
-    out = score
+    finest level whose key was seen in ``train`` (NULL keys match NULL).
+
+    The levels are looked up once for each distinct combination of features,
+    so that a frequent make costs one row, and one join brings the result back."""
+    features = list(dict.fromkeys(key for keys in levels for key in keys))
+    out = score.select(*features).distinct()
     preds = []
     for i, keys in enumerate(levels):
         name = _level_name(i)
@@ -81,7 +86,7 @@ def backoff_predict(train: DataFrame, score: DataFrame, levels: Sequence[Sequenc
         else:
             out = out.withColumn(name, fit(train.groupBy()).select("stat").scalar())
         preds.append(F.col(name))
-    return out.withColumn("prediction", F.coalesce(*preds)).drop(*[_level_name(i) for i in range(len(levels))])
+    return _attach(score, out.withColumn("prediction", F.coalesce(*preds)), features, "prediction")
 
 
 def impute_electric_range(current: DataFrame) -> DataFrame:
@@ -111,27 +116,18 @@ def classify_vehicle_type(current: DataFrame) -> DataFrame:
     train = feats.where(~F.col("holdout"))
     score = feats.where(F.col("holdout"))
 
-    preds = score
-    names = []
-    for i, keys in enumerate(TYPE_LEVELS):
-        name = _level_name(i)
-        counts = train.groupBy(*keys, "electric_vehicle_type").agg(F.count("*").alias("n"))
-        best = counts.groupBy(*keys).agg(
-            F.max(F.struct("n", F.col("electric_vehicle_type").alias("t"))).getField("t").alias(name)
-        )
-        if keys:
-            preds = _attach(preds, best, keys, name)
-        else:
-            preds = preds.withColumn(name, best.select(name).scalar())
-        names.append(name)
-    return preds.select(
-        "dol_vehicle_id", "electric_vehicle_type", F.coalesce(*[F.col(n) for n in names]).alias("predicted_type")
+    def fit(grouped):
+        return grouped.agg(F.mode("electric_vehicle_type", deterministic=True).alias("stat"))
+
+    return backoff_predict(train, score, TYPE_LEVELS, fit).select(
+        "dol_vehicle_id", "electric_vehicle_type", F.col("prediction").alias("predicted_type")
     )
 
 
-def charging_demand_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def charging_demand_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Group current vehicle locations into ``k`` clusters (k-means on
-    longitude and latitude) and report each centre with its vehicle count."""
+    longitude and latitude) and report each centre with its vehicle count.
+    ``converged`` is false if ``max_iter`` rounds did not suffice."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -139,11 +135,12 @@ def charging_demand_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_
         point_lon_text("vehicle_location").cast("double").alias("lon"),
         point_lat_text("vehicle_location").cast("double").alias("lat"),
     ).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    # k-means passes over its input once per iteration: keep the (small,
-    # two-column) points cached so each pass does not recompute the fleet.
-    features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points).cache()
+    # k-means passes over its input once per iteration: store the (small,
+    # two-column) points so that each pass does not recompute the fleet.
+    ensure_checkpoint_dir(points.sparkSession)
+    features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points).checkpoint()
     schema = ("cluster_id int, vehicles bigint, center_lon double, center_lat double, "
-              "min_lon double, max_lon double, min_lat double, max_lat double")
+              "min_lon double, max_lon double, min_lat double, max_lat double, converged boolean")
     if not features.take(1):
         return points.sparkSession.createDataFrame([], schema)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(features)
@@ -156,21 +153,20 @@ def charging_demand_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_
         F.max("lon").alias("max_lon"),
         F.min("lat").alias("min_lat"),
         F.max("lat").alias("max_lat"),
-    ).select("cluster_id", "vehicles", "center_lon", "center_lat", "min_lon", "max_lon", "min_lat", "max_lat")
+    ).select("cluster_id", "vehicles", "center_lon", "center_lat", "min_lon", "max_lon", "min_lat", "max_lat",
+             F.lit(model.summary.numIter < max_iter).alias("converged"))
 
 
-def forecast_monthly_units(monthly: DataFrame, horizon: int = 12, window_months: int = 36) -> DataFrame:
+def forecast_monthly_units(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Forecast ``horizon`` months of units per make after its last month.
 
     Per make, a least-squares line ``units = a + b * t`` is fitted over its
-    last ``window_months`` months of history (t counts months), from sums
+    whole history (t counts months), from sums
     gathered in one aggregation; forecasts are floored at zero. A make with
     a single month is forecast flat.
     """
     t = (F.year("month_date") * 12 + F.month("month_date") - 1).alias("t")
     hist = monthly.select("make", t, F.col("units").cast("double").alias("y"))
-    last = Window.partitionBy("make")
-    hist = hist.withColumn("t_last", F.max("t").over(last)).where(F.col("t") > F.col("t_last") - window_months)
     fit = hist.groupBy("make").agg(
         F.count("*").alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),

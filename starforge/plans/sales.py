@@ -17,8 +17,8 @@ from starforge.functions import lenient_int, parse_month_label, trimmed_upper
 from starforge.plans.schema import SALES_CSV_COLUMNS, SALES_CSV_SCHEMA
 
 BYTE_ORDER_MARK = "\ufeff"
-# Quoted CSV field: double quotes, doubled quotes inside.
-_QUOTED = r'"([^"]|"")*"'
+# Quoted CSV field: quotes open it at its start only; doubled quotes inside.
+_QUOTED = r'(?<![^,])(?:"[^"]*+")++'
 
 
 def csv_fields(line: F.Column) -> F.Column:

@@ -1,13 +1,18 @@
 """Input tables, warehouse layers and stored tables.
 
 Stored tables are external Parquet tables registered in the session catalog
-under a layer namespace (bronze, silver, gold, ...). Each table lives at
-``<root>/<layer>/<name>``; the root defaults to the session's
-``spark.sql.warehouse.dir``, which on a cluster names shared storage.
+under a layer namespace (bronze, silver, gold, ...). Every write goes to a new
+folder ``<root>/<layer>/<name>/<version>``, and the table's name is then
+pointed at it. Nothing is deleted or overwritten, so a result that still reads
+an earlier version stays readable, also while other processes write the same
+table. Old versions are for the storage's own retention rules to remove. The
+root defaults to the session's ``spark.sql.warehouse.dir``, which on a cluster
+names shared storage.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,38 +42,45 @@ def table_path(spark: SparkSession, layer: str, name: str, root: str | None = No
     return f"{root}/{layer}/{name}"
 
 
-def write_table(
-    df: DataFrame,
-    layer: str,
-    name: str,
-    *,
-    root: str | None = None,
-    mode: str = "overwrite",
-    partition_by: Sequence[str] = (),
-    dynamic_partitions: bool = False,
-) -> DataFrame:
-    """Store ``df`` as the external table ``layer.name`` and return a scan of it.
-
-    ``overwrite`` replaces the table's data (a rerun never appends twice);
-    with ``dynamic_partitions`` only the partitions present in ``df`` are
-    replaced. The returned DataFrame reads the stored files, so later steps
-    start from the written table instead of recomputing its lineage.
-    """
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists, in any storage that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def drop_name(spark: SparkSession, qualified: str) -> None:
+    """Forget a table or view; the files of external tables stay."""
+    if spark.catalog.tableExists(qualified):
+        kind = "VIEW" if spark.catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {qualified}")
+
+
+def publish(spark: SparkSession, layer: str, name: str, path: str, schema) -> None:
+    """Point the table ``layer.name`` at the Parquet files under ``path``.
+
+    A table that has the same columns already is switched in one step."""
+    create_layers(spark, [layer])
+    qualified = f"{layer}.{name}"
+    if spark.catalog.tableExists(qualified):
+        table = spark.catalog.getTable(qualified)
+        if table.tableType == "EXTERNAL" and spark.table(qualified).dtypes == spark.createDataFrame([], schema).dtypes:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(qualified)
+            return
+        drop_name(spark, qualified)
+    spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
+
+
+def write_table(df: DataFrame, layer: str, name: str, *, root: str | None = None) -> DataFrame:
+    """Store ``df`` as the external table ``layer.name`` and return a scan of
+    the files written, which later writes of the table leave alone."""
     spark = df.sparkSession
     create_layers(spark, [layer], root)
-    path = table_path(spark, layer, name, root)
-    writer = df.write.format("parquet").mode(mode).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    qualified = f"{layer}.{name}"
-    if dynamic_partitions and spark.catalog.tableExists(qualified):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(qualified)
-    else:
-        writer.saveAsTable(qualified)
-    spark.catalog.refreshTable(qualified)
-    return spark.table(qualified)
+    path = f"{table_path(spark, layer, name, root)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    publish(spark, layer, name, path, stored.schema)
+    return stored
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:

@@ -1,47 +1,46 @@
 """Structured Streaming jobs over registry rows landing as files.
 
-Exports land as Parquet files (``export_id, row_index, cells``), one or more
-per export, and are picked up in arrival order. Every job keeps its progress
-in a checkpoint folder, so a stopped job restarted on the same checkpoint
-neither skips nor repeats input.
-
-Keyed "current value" outputs are kept as a change log: a stateful streaming
-aggregation emits, per micro-batch, the new value of every key it changed
-(``update`` mode), the batch is appended under its batch id (rewriting the
-same batch id replaces it, so a replayed batch is not doubled), and the
-table is read as the latest change per key.
+Exports land as Parquet files (``export_id, exported_at, row_index, cells``),
+one or more per export. Every job keeps its progress in a checkpoint folder,
+so a stopped job restarted on the same checkpoint neither skips nor repeats
+input. No job joins the stream with a list of exports read at its start, so
+exports delivered while it runs count like all others.
+
+Keyed results need no streaming state: each micro-batch is reduced to one row
+per key and appended to a log, and the log is reduced again when it is read.
+Input may therefore arrive in any order and however late. A micro-batch that
+is replayed after a stop appends the same rows once more; reading removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import standard_name, whole_number
-from starforge.plans.current import CURRENT_COLUMNS
+from starforge.plans.current import CURRENT_COLUMNS, latest_by
 from starforge.plans.registrations import bound_rows, clean_registrations
 from starforge.plans.schema import REGISTRATION_WIDTH
 
-ROWS_SCHEMA = "export_id bigint, row_index int, cells array<string>"
+ROWS_SCHEMA = "export_id bigint, exported_at timestamp_ntz, row_index int, cells array<string>"
+FILES_PER_BATCH = 1000
+ROW_ORDER = ["exported_at", "export_id", "row_index"]
+PAYLOAD = [c for c in CURRENT_COLUMNS if c != "dol_vehicle_id"]
+ROW_ID_COLUMNS = ["export_id", "sid", "dol_vehicle_id", "updated_at"]
 
 
-def read_registration_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_registration_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of registry rows from files landing in ``landing``, oldest
-    file first, ``files_per_batch`` files per micro-batch."""
-    return (
-        spark.readStream.schema(ROWS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    file first, at most ``files_per_batch`` files per micro-batch."""
+    return spark.readStream.schema(ROWS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def run_stream(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream, either over what has landed so far or without end."""
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_registration_ingest(rows: DataFrame, silver_path: str, quarantine_path: str,
@@ -49,139 +48,98 @@ def start_registration_ingest(rows: DataFrame, silver_path: str, quarantine_path
     """Bind and clean arriving rows into ``silver_path`` and send rows of the
     wrong width to ``quarantine_path``. Both sinks are Parquet file sinks,
     which commit each micro-batch exactly once against their checkpoints."""
-    clean = clean_registrations(bound_rows(rows))
-    rejects = rows.where(F.size("cells") != REGISTRATION_WIDTH).select(
-        "export_id", "row_index", F.size("cells").alias("cell_count"), "cells"
-    )
-    q1 = _run(
-        clean.writeStream.format("parquet").option("path", silver_path)
-        .option("checkpointLocation", f"{checkpoint}/silver").outputMode("append"),
-        available_now,
-    )
-    q2 = _run(
-        rejects.writeStream.format("parquet").option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"),
-        available_now,
-    )
-    return [q1, q2]
+    outputs = {
+        "silver": (clean_registrations(bound_rows(rows)), silver_path),
+        "quarantine": (
+            rows.where(F.size("cells") != REGISTRATION_WIDTH).select(
+                "export_id", "row_index", F.size("cells").alias("cell_count"), "cells"),
+            quarantine_path,
+        ),
+    }
+    return [
+        run_stream(
+            output.writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append"),
+            available_now,
+        )
+        for name, (output, path) in outputs.items()
+    ]
 
 
-# --- change logs -------------------------------------------------------------------
+def start_log(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], log: str, checkpoint: str,
+              available_now: bool = True) -> StreamingQuery:
+    """Append ``reduce(batch)`` of every micro-batch to ``log``, with its batch_id."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log)
 
-def changelog_writer(path: str, keys: Sequence[str]):
-    """foreachBatch function appending a batch's changed keys under its batch
-    id; a replayed batch id replaces its earlier attempt."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # One folder per batch id, named as a partition so the log reads back
-        # with a batch_id column; overwriting it makes a replay idempotent.
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-    return write
+    # An empty first part gives the log its schema before any input arrives.
+    append(rows.sparkSession.createDataFrame([], rows.schema), -1)
+    return run_stream(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append), available_now)
 
 
-def init_changelog(spark: SparkSession, path: str, schema) -> None:
-    """Give a change log its schema before the first micro-batch: an empty
-    batch -1, so the log can be read even when no input has arrived yet."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id=-1")
+def _timed(rows: DataFrame) -> DataFrame:
+    """Silver registrations of landed rows with exported_at and updated_at."""
+    times = rows.select("export_id", "exported_at", "row_index", "cells")
+    return clean_registrations(bound_rows(times, keep=["export_id", "row_index", "exported_at"]), keep=["updated_at", "exported_at"])
 
 
-def read_file_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows committed by a Parquet file sink, read with the stream's schema
-    (so an empty sink reads as an empty table)."""
-    return spark.read.schema(schema).parquet(path)
+def start_current_registrations(rows: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log each micro-batch's latest row per vehicle; see ``read_current``."""
+    def reduce(batch: DataFrame) -> DataFrame:
+        rows = _timed(batch).where(F.col("dol_vehicle_id").isNotNull()).withColumn("updated_at", whole_number("updated_at"))
+        return latest_by(rows, "dol_vehicle_id", ROW_ORDER, [*PAYLOAD, "row_index"])
 
+    return start_log(rows, reduce, log, checkpoint, available_now)
 
-def read_changelog_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The table a change log stands for: the latest change of every key."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), F.col("batch_id")).alias("v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("v").getField(c).alias(c) for c in values])
 
+def read_current(spark: SparkSession, log: str) -> DataFrame:
+    """One current row per vehicle: that of the latest (exported_at,
+    export_id), then greatest row_index, among all logged rows."""
+    return latest_by(spark.read.parquet(log), "dol_vehicle_id", ROW_ORDER, PAYLOAD)
 
-def start_current_registrations(rows: DataFrame, exports: DataFrame, changelog: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
-    """Keep one current row per vehicle as exports arrive: the row of the
-    latest (exported_at, export_id), then greatest row_index. The state store
-    holds one row per vehicle; each micro-batch emits only changed vehicles."""
-    timed = clean_registrations(bound_rows(rows), keep=["updated_at"]).join(
-        exports.select("export_id", "exported_at"), "export_id"
-    )
-    timed = timed.where(F.col("dol_vehicle_id").isNotNull()).withColumn("updated_at", whole_number("updated_at"))
-    payload = [c for c in CURRENT_COLUMNS if c != "dol_vehicle_id"]
-    latest = F.max_by(
-        F.struct(*[F.col(f"`{c}`") for c in payload]), F.struct("exported_at", "export_id", "row_index")
-    ).alias("r")
-    current = timed.groupBy("dol_vehicle_id").agg(latest).select(
-        "dol_vehicle_id", *[F.col("r").getField(c).alias(c) for c in payload]
-    )
-    init_changelog(rows.sparkSession, changelog, current.schema)
-    writer = (
-        current.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changelog, ["dol_vehicle_id"]))
+
+def start_county_daily_updates(rows: DataFrame, log: str, checkpoint: str, allowed_lateness: str = "30 days",
+                               available_now: bool = True) -> StreamingQuery:
+    """Log each micro-batch's registration updates per county and UTC day.
+
+    The watermark tells monitoring how far event time has come. Nothing is
+    dropped behind it, because counts are added up on reading and not held as
+    windows in the stream."""
+    events = (
+        bound_rows(rows)
+        .select(F.timestamp_seconds(whole_number("updated_at")).alias("event_time"), "county")
+        .where(F.col("event_time").isNotNull())
+        .withWatermark("event_time", allowed_lateness)
     )
-    return _run(writer, available_now)
-
-
-def start_county_daily_updates(rows: DataFrame, changelog: str, checkpoint: str,
-                               allowed_lateness: str = "3650 days", available_now: bool = True) -> StreamingQuery:
-    """Event-time counts of registration updates per standard county and UTC
-    day. The watermark trails the latest update time by ``allowed_lateness``:
-    exports repeat unchanged vehicles with their old update times, so rows
-    arrive years behind the newest update already seen, and every row must
-    be kept. The state is one count per (county, day) inside that span, so
-    even ten years of days stay small while old windows are still dropped."""
-    bound = bound_rows(rows)
-    # Watermarks need an instant (TIMESTAMP); day windows align to UTC midnight.
-    events = bound.select(
-        F.timestamp_seconds(whole_number("updated_at")).alias("event_time"), "county"
-    ).where(F.col("event_time").isNotNull())
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    counts = (
-        events.withWatermark("event_time", allowed_lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"), "county")
-        .agg(F.count("*").alias("updates"))
-        .select(
-            F.timestamp_add("SECOND", F.unix_seconds(F.col("w.start")), epoch).alias("window_start"),
-            "county", "updates",
-        )
-    )
-    init_changelog(rows.sparkSession, changelog, counts.schema)
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changelog, ["county", "window_start"]))
-    )
-    return _run(writer, available_now)
+    days = F.floor(F.unix_seconds("event_time") / 86400)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy(days.alias("day"), "county").agg(F.count("*").alias("updates"))
+        return counts.select(F.timestamp_add("DAY", F.col("day").cast("int"), epoch).alias("window_start"), "county", "updates")
 
+    return start_log(events, reduce, log, checkpoint, available_now)
 
-def county_daily_updates(spark: SparkSession, changelog: str) -> DataFrame:
-    """Final per-(standard county, day) counts from the change log: raw
-    county spellings are standardised and their counts summed."""
-    latest = read_changelog_latest(spark, changelog, ["county", "window_start"])
+
+def county_daily_updates(spark: SparkSession, log: str) -> DataFrame:
+    """Counts per standard county and day over all micro-batches."""
     return (
-        latest.select(standard_name("county").alias("county"), "window_start", "updates")
+        spark.read.parquet(log).distinct()
+        .select(standard_name("county").alias("county"), "window_start", "updates")
         .groupBy("county", "window_start")
         .agg(F.sum("updates").cast("bigint").alias("updates"))
     )
 
 
-def start_dedup_row_ids(rows: DataFrame, exports: DataFrame, sink: str, checkpoint: str,
-                        allowed_lateness: str = "7 days", available_now: bool = True) -> StreamingQuery:
-    """Keep the first arriving row of every (export_id, sid). The export's
-    timestamp is the event time, so deduplication state for exports older
-    than the watermark is dropped."""
-    bound = bound_rows(rows).where(F.col("sid").isNotNull())
-    timed = bound.join(
-        exports.select("export_id", F.col("exported_at").cast("timestamp").alias("export_time")), "export_id"
-    )
-    deduped = (
-        timed.withWatermark("export_time", allowed_lateness)
-        .dropDuplicates(["export_id", "sid", "export_time"])
-        .select("export_id", "sid", "dol_vehicle_id", "updated_at")
-    )
-    writer = (
-        deduped.writeStream.format("parquet").option("path", sink)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    )
-    return _run(writer, available_now)
+def start_dedup_row_ids(rows: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log one row for every (export_id, sid) of a micro-batch; see ``read_row_ids``."""
+    def reduce(batch: DataFrame) -> DataFrame:
+        known = bound_rows(batch).where(F.col("sid").isNotNull())
+        return known.dropDuplicates(["export_id", "sid"]).select(*ROW_ID_COLUMNS)
+
+    return start_log(rows, reduce, log, checkpoint, available_now)
+
+
+def read_row_ids(spark: SparkSession, log: str) -> DataFrame:
+    """One row for every distinct (export_id, sid) of all micro-batches."""
+    return spark.read.parquet(log).dropDuplicates(["export_id", "sid"]).select(*ROW_ID_COLUMNS)

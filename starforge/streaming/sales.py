@@ -1,10 +1,9 @@
 """Streaming ingest of delivered sales CSV files.
 
 Each delivered file is read whole (one row per file, so line numbers are
-known), split into lines and parsed with the same rules as the batch
-reader. Valid rows feed a stateful aggregation that keeps, per (make,
-model, month), the figure of the latest delivery; invalid lines go to a
-quarantine file sink.
+known), split into lines and parsed with the same rules as the batch reader.
+Each micro-batch logs the latest figure per (make, model, month); reading the
+log keeps the latest of those. Invalid lines go to a quarantine file sink.
 """
 
 from __future__ import annotations
@@ -14,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans import sales
-from starforge.streaming.registrations import changelog_writer, init_changelog, read_changelog_latest
+from starforge.plans.current import latest_by
+from starforge.streaming.registrations import FILES_PER_BATCH, run_stream, start_log
 
 SALES_KEYS = ["make", "model", "month_date"]
+DELIVERY_ORDER = ["delivered_at", "file_name", "line_no"]
+FIGURES = ["sales", "file_name", "line_no"]
 
 
-def read_delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of delivered files as (file_name, line_no, line): file_name is
     the path relative to ``landing``; files are taken oldest first."""
     files = (
@@ -42,29 +44,20 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
 
-def start_sales_deliveries(lines: DataFrame, changelog: str, quarantine: str, checkpoint: str,
+def start_sales_deliveries(lines: DataFrame, log: str, quarantine: str, checkpoint: str,
                            available_now: bool = True) -> list[StreamingQuery]:
-    """Start the restatement of arriving deliveries (change log) and their quarantine (file sink)."""
-    rows = sales.restated_rows(sales.read_sales_csv(lines))
-    latest = F.max_by(
-        F.struct("sales", "file_name", "line_no"), F.struct("delivered_at", "file_name", "line_no")
-    ).alias("r")
-    restated = rows.groupBy(*SALES_KEYS).agg(latest).select(*SALES_KEYS, "r.sales", "r.file_name", "r.line_no")
-    init_changelog(lines.sparkSession, changelog, restated.schema)
-    w1 = (
-        restated.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/restated")
-        .foreachBatch(changelog_writer(changelog, SALES_KEYS))
-    )
-    w2 = (
+    """Start the restatement of arriving deliveries (log) and their quarantine (file sink)."""
+    def reduce(batch: DataFrame) -> DataFrame:
+        rows = sales.restated_rows(sales.read_sales_csv(batch))
+        return latest_by(rows, SALES_KEYS, DELIVERY_ORDER, [*FIGURES, "delivered_at"])
+
+    rejects = (
         sales.sales_csv_quarantine(lines).writeStream.format("parquet").option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append")
     )
-    if available_now:
-        w1, w2 = w1.trigger(availableNow=True), w2.trigger(availableNow=True)
-    return [w1.start(), w2.start()]
+    return [start_log(lines, reduce, log, f"{checkpoint}/restated", available_now), run_stream(rejects, available_now)]
 
 
-def restated_sales(spark: SparkSession, changelog: str) -> DataFrame:
-    """The merged monthly sales table: the latest change per key."""
-    return read_changelog_latest(spark, changelog, SALES_KEYS)
+def restated_sales(spark: SparkSession, log: str) -> DataFrame:
+    """The merged monthly sales table: the latest delivered figure per key."""
+    return latest_by(spark.read.parquet(log), SALES_KEYS, DELIVERY_ORDER, FIGURES)

@@ -120,31 +120,3 @@ def test_identity_clusters_brute_force(spark):
         "10": ("9", 3, 2), "9": ("9", 3, 2), "abc": ("9", 3, 2),
         "007": ("007", 1, 1), "8": ("8", 1, 1), "5": ("5", 1, 0),
     }
-
-
-def test_history_extended_per_export_equals_full_history(spark, sf_mid):
-    from starforge.plans.current import (
-        current_registrations,
-        extend_history,
-        merge_into_current,
-        registration_history,
-    )
-
-    timed = C.clean_timed(spark, sf_mid).cache()
-    order = [r.export_id for r in C.registration_exports(spark, sf_mid).orderBy("exported_at", "export_id").collect()]
-    first, rest = order[:1], order[1:]
-    history = registration_history(timed.where(F.col("export_id").isin(first)))
-    current = current_registrations(timed.where(F.col("export_id").isin(first)))
-    for e in rest:
-        batch = timed.where(F.col("export_id") == e)
-        history = extend_history(history, batch).cache()
-        current = merge_into_current(current, batch).cache()
-    import compare
-
-    full = registration_history(timed)
-    assert compare.spark_rows(history.select(*full.columns)) == compare.spark_rows(full)
-    once = C.current(spark, sf_mid)
-    assert compare.spark_rows(current.select(*once.columns)) == compare.spark_rows(once)
-    again = merge_into_current(current, timed.where(F.col("export_id") == rest[-1]))
-    assert compare.spark_rows(again.select(*once.columns)) == compare.spark_rows(once)
-

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.graph import connected_components
-from starforge.operators.joins import broadcast_if_small, has_at_most
 from starforge.operators.quality import (
     assert_passed,
     check_no_duplicates,
@@ -99,8 +98,8 @@ def test_orphans(spark):
 
 def test_running_sum_matches_prefix_sums(spark):
     random.seed(3)
-    rows = [(i, random.randint(0, 9)) for i in range(500)]
-    df = spark.createDataFrame(rows, "t int, v int")
+    rows = [(i, random.randint(0, 9)) for i in range(100_000)]
+    df = spark.createDataFrame(rows, "t int, v int").withColumn("note", F.lit("x")).repartition(5)
     got = {r.t: r.total for r in running_sum(df, [], ["t"], "v", "total", ranges=7).collect()}
     acc, expected = 0, {}
     for t, v in rows:
@@ -109,13 +108,6 @@ def test_running_sum_matches_prefix_sums(spark):
     assert got == expected
 
 
-def test_broadcast_if_small(spark):
-    df = spark.range(10)
-    assert has_at_most(df, 10) and not has_at_most(df, 9)
-    assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(df, 5)._jdf.queryExecution().logical().toString().lower()
-
-
 def brute_components(nodes, edges):
     parent = {n: n for n in nodes}
 
@@ -137,7 +129,8 @@ def test_connected_components_match_union_find(spark):
     random.seed(11)
     nodes = list(range(300))
     edges = [(random.randrange(300), random.randrange(300)) for _ in range(220)]
-    edges += [(i, i + 1) for i in range(100, 140)]  # a long chain
+    nodes += range(1000, 2001)
+    edges += [(i, i + 1) for i in range(1000, 2000)]  # a long chain
     ndf = spark.createDataFrame([(n, n) for n in nodes], "node int, label int")
     edf = spark.createDataFrame(edges, "src int, dst int")
     got = {r.node: r.label for r in connected_components(ndf, edf).collect()}

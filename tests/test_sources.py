@@ -2,8 +2,6 @@ import json
 import os
 import uuid
 
-from pyspark.sql import functions as F
-
 from starforge.jobs import warehouse as W
 from starforge.plans import sales
 from starforge.sources.tables import read_table, write_table
@@ -128,35 +126,33 @@ def test_staging_batches_reload_replaces_only_that_batch(spark):
     staged = W.stage_batches(reload, name="batches_test")
     counts = {r.batch_id: r["count"] for r in staged.groupBy("batch_id").count().collect()}
     assert counts == {1: 3, 2: 4}
-    assert W.read_batch(spark, 1, name="batches_test").count() == 3
+    assert W.read_batches(spark, name="batches_test").where("batch_id = 1").count() == 3
     exports = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2023, 1, 1))], "export_id bigint, exported_at timestamp_ntz")
     transient = W.transient_refresh(first, exports, name="transient_test")
     assert {r.batch_id for r in transient.collect()} == {1}
 
 
-def test_resume_after_stop_neither_loses_nor_doubles(spark):
+def test_resume_after_stop_neither_loses_nor_doubles(spark, scratch):
     import datetime as dt
 
-    name = f"resume_{uuid.uuid4().hex[:6]}"
+    path = f"{scratch}/resume-{uuid.uuid4().hex}"
     rows = rows_table(spark, [(1, 3, 1), (2, 2, 0), (3, 1, 2)])
     exports = spark.createDataFrame(
         [(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 2, 1)), (3, dt.datetime(2024, 3, 1))],
         "export_id bigint, exported_at timestamp_ntz",
     )
     # A first run loads export 1 and records it.
-    W.resume_ingest(spark, rows, exports.where("export_id = 1"), name=name)
+    W.resume_ingest(spark, rows, exports.where("export_id = 1"), path)
     # A second run writes export 2's rows, then stops before recording them ...
-    stopped = W.registrations.bound_rows(rows.where("export_id = 2"), keep=["export_id", "row_index"])
-    token = W.load_token(exports.where("export_id = 2"))
-    W.write_table(stopped.withColumn("load_id", F.lit(token)), "bronze", name,
-                  partition_by=["load_id"], dynamic_partitions=True)
-    # ... and the restart also sees export 3, delivered meanwhile.
-    log = W.resume_ingest(spark, rows, exports, name=name)
-    again = W.resume_ingest(spark, rows, exports, name=name)
+    W.write_load(rows.where("export_id = 2"), path, "stopped")
+    # ... and the restart, without a catalog entry, also sees export 3.
+    spark.sql("DROP VIEW bronze.ev_registration")
+    log = W.resume_ingest(spark, rows, exports, path)
+    again = W.resume_ingest(spark, rows, exports, path)
     assert sorted(tuple(r) for r in log.select("export_id", "rows_loaded", "rows_rejected").collect()) == [
         (1, 3, 1), (2, 2, 0), (3, 1, 2)
     ]
     assert again.count() == 3
-    loaded = W.read_loaded(spark, name=name)
+    loaded = read_table(spark, "bronze", "ev_registration")
     assert {r.export_id: r["count"] for r in loaded.groupBy("export_id").count().collect()} == {1: 3, 2: 2, 3: 1}
     assert loaded.select("load_id").distinct().count() == 2

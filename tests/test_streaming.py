@@ -24,11 +24,12 @@ def cells(sid, vid, county, updated, make="ACME"):
     return base
 
 
-EXPORTS = [(10, dt.datetime(2024, 1, 1)), (11, dt.datetime(2024, 2, 1)), (12, dt.datetime(2024, 3, 1))]
+# The last export arrives 60 days late, and one update is dated 2100.
+EXPORTS = [(10, dt.datetime(2024, 1, 1)), (11, dt.datetime(2024, 5, 1)), (12, dt.datetime(2024, 3, 1))]
 ROWS = {
     10: [(0, cells("s1", "1", "Marlow", "1700000000")), (1, cells("s2", "2", "MARLOW ", "1700000100")),
          (2, cells("s2", "2", "Marlow", "1700000100")), (3, cells("s9", None, "Vale", "x"))],
-    11: [(0, cells("s1", "1", "Vale", "1700086400")), (1, cells("s3", "3", None, "1600000000")),
+    11: [(0, cells("s1", "1", "Vale", "1700086400")), (1, cells("s3", "3", None, "4102444800")),
          (1, cells("s3", "3", None, "1600000000")), (2, cells("s4", "4", "Vale", "1700000000")[:27])],
     12: [(0, cells("s2", "2", "Marlow", "1710000000", make="ZED")), (1, cells("s5", "5", "Vale", " 1700000000 "))],
 }
@@ -38,6 +39,7 @@ def land(folder, export_ids, start):
     for i, e in enumerate(export_ids):
         table = pa.table({
             "export_id": pa.array([e] * len(ROWS[e]), pa.int64()),
+            "exported_at": pa.array([dict(EXPORTS)[e]] * len(ROWS[e]), pa.timestamp("us")),
             "row_index": pa.array([r for r, _ in ROWS[e]], pa.int32()),
             "cells": pa.array([c for _, c in ROWS[e]], pa.list_(pa.string())),
         })
@@ -95,10 +97,10 @@ def test_stream_current_matches_batch(spark, scratch):
 
     def start():
         rows = streams.read_registration_stream(spark, landing)
-        return as_list(streams.start_current_registrations(rows, exports_df(spark), f"{root}/log", f"{root}/ckpt"))
+        return as_list(streams.start_current_registrations(rows, f"{root}/log", f"{root}/ckpt"))
 
     run_twice(start, landing)
-    got = streams.read_changelog_latest(spark, f"{root}/log", ["dol_vehicle_id"])
+    got = streams.read_current(spark, f"{root}/log")
     timed = with_export_time(clean_registrations(bound_rows(all_rows(spark)), keep=["updated_at"]), exports_df(spark))
     expected = current_registrations(timed)
     assert compare.spark_rows(got.select(*expected.columns)) == compare.spark_rows(expected)
@@ -131,10 +133,10 @@ def test_stream_dedup_keeps_one_row_per_sid(spark, scratch):
 
     def start():
         rows = streams.read_registration_stream(spark, landing)
-        return as_list(streams.start_dedup_row_ids(rows, exports_df(spark), f"{root}/rows", f"{root}/ckpt"))
+        return as_list(streams.start_dedup_row_ids(rows, f"{root}/log", f"{root}/ckpt"))
 
     run_twice(start, landing)
-    got = spark.read.parquet(f"{root}/rows")
+    got = streams.read_row_ids(spark, f"{root}/log")
     keys = [(r.export_id, r.sid) for r in got.collect()]
     assert sorted(keys) == sorted({(10, "s1"), (10, "s2"), (10, "s9"), (11, "s1"), (11, "s3"), (12, "s2"), (12, "s5")})
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from starforge.jobs import common as C
 from starforge.jobs import registry, sales
 from starforge.jobs.warehouse import refresh_warehouse
-from starforge.sources.tables import read_table
+from starforge.sources.tables import read_table, write_table
 
 
 def test_refresh_twice_gives_the_same_tables(spark, sf_small):
@@ -29,41 +29,27 @@ def test_refresh_fails_on_a_wrong_calendar(spark, sf_small):
         refresh_warehouse(spark, sf_small, start="2020-01-01", end="2020-12-31")
 
 
-def test_history_maintained_export_by_export(spark, sf_mid):
-    import uuid
+def test_results_outlive_a_later_write(spark, sf_small, sf_mid):
+    first = registry.run_dim_location(spark, sf_small)
+    before = first.count()
+    second = registry.run_dim_location(spark, sf_mid)
+    assert first.count() == before < second.count() == read_table(spark, "gold", "dim_location").count()
 
-    import compare
-    from starforge.jobs.registry import maintain_history
-    from starforge.plans.current import registration_history
 
-    timed = C.clean_timed(spark, sf_mid)
-    exports = C.registration_exports(spark, sf_mid)
-    order = [r.export_id for r in exports.orderBy("exported_at", "export_id").collect()]
-    name = f"history_{uuid.uuid4().hex[:6]}"
-    first = maintain_history(spark, timed, exports.where(F.col("export_id").isin(order[:1])), name)
-    assert first.count() > 0
-    for i in range(2, len(order) + 1):
-        stored = maintain_history(spark, timed, exports.where(F.col("export_id").isin(order[:i])), name)
-    again = maintain_history(spark, timed, exports, name)
-    full = registration_history(timed)
-    assert compare.spark_rows(stored.select(*full.columns)) == compare.spark_rows(full)
-    assert compare.spark_rows(again.select(*full.columns)) == compare.spark_rows(full)
+def test_reports_follow_their_inputs(spark, sf_mid, scratch):
+    folder = f"{scratch}/partial"
+    rows = C.registration_rows(spark, sf_mid)
+    C.registration_exports(spark, sf_mid).write.parquet(f"{folder}/registration_exports.parquet")
+    rows.where("row_index % 2 = 0").write.parquet(f"{folder}/registration_rows.parquet")
+    counted = lambda where: registry.run_vehicles_by_make_model_year(spark, where).agg(F.sum("vehicles")).first()[0]
+    half = counted(folder)
+    rows.where("row_index % 2 = 1").write.mode("append").parquet(f"{folder}/registration_rows.parquet")
+    assert half < counted(folder) == counted(sf_mid)
 
 
-def test_current_state_merged_export_by_export(spark, sf_mid):
-    import uuid
-
-    import compare
-    from starforge.jobs.registry import maintain_current
-
-    timed = C.clean_timed(spark, sf_mid)
-    exports = C.registration_exports(spark, sf_mid)
-    # Merge in reverse delivery order: the result must not depend on it.
-    order = [r.export_id for r in exports.orderBy(F.desc("exported_at"), F.desc("export_id")).collect()]
-    name = f"current_{uuid.uuid4().hex[:6]}"
-    for i in range(1, len(order) + 1):
-        stored = maintain_current(spark, timed, exports.where(F.col("export_id").isin(order[:i])), name)
-    full = C.current(spark, sf_mid)
-    assert compare.spark_rows(stored.select(*full.columns)) == compare.spark_rows(full)
-    again = maintain_current(spark, timed, exports, name)
-    assert compare.spark_rows(again.select(*full.columns)) == compare.spark_rows(full)
+def test_orphans_of_the_stored_star_are_reported(spark, sf_small):
+    fact = registry.run_build_star_schema(spark, sf_small)
+    assert registry.run_orphan_fact_keys(spark, sf_small).where("passed").count() == 2
+    write_table(fact.withColumn("location_key", F.lit("unknown")), "gold", "fact_registration")
+    assert [r.dimension for r in registry.run_orphan_fact_keys(spark, sf_small).where("NOT passed").collect()] == ["location"]
+    registry.run_build_star_schema(spark, sf_small)
