@@ -199,6 +199,14 @@ SELECT export_id, row_index, dol_vehicle_id, {LOCATION_KEY_SQL} AS location_key,
        electric_range, base_msrp
 FROM clean"""
 
+LOAD_STAR_JDBC_SQL = f"""WITH {CLEAN_UPDATED_CTE}
+SELECT export_id, row_index, dol_vehicle_id,
+       CASE WHEN {utc_date_sql('updated_at')} BETWEEN DATE '2020-01-01' AND DATE '2030-01-01'
+            THEN {utc_date_sql('updated_at')} END AS update_date,
+       make, model, county, city, state, postal_code, counties, congressional_districts, legislative_district,
+       vehicle_location, electric_range, base_msrp
+FROM clean"""
+
 ORPHAN_FACT_KEYS_SQL = """
 SELECT * FROM (VALUES ('location', 0::BIGINT, true), ('make_model', 0::BIGINT, true)) t(dimension, orphan_rows, passed)
 """

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs import common as C
-from starforge.plans import calendar, sales
+from starforge.plans import calendar, sales, star
+from starforge.plans.schema import SALES_CSV_SCHEMA
+from starforge.sources.files import read_csv
 from starforge.sources.tables import write_table
 
 SALES_CALENDAR_START, SALES_CALENDAR_END = "2012-01-01", "2019-12-31"
@@ -41,6 +43,20 @@ def run_latest_restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(latest(spark, data_dir), "silver", "sales_monthly")
 
 
+def ingest_sales_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All data rows of the delivered CSV files under a folder."""
+    return read_csv(spark, folder, SALES_CSV_SCHEMA).drop("line_no")
+
+
+def run_build_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restated monthly sales as gold.fact_sales, stored with a make-and-model
+    dimension and a month calendar for its keys; returns the fact table."""
+    restated = run_latest_restated_sales(spark, data_dir)
+    write_table(star.dim_make_model(restated), "gold", "dim_sales_make_model")
+    write_table(sales.sales_months(restated), "gold", "dim_sales_month")
+    return write_table(sales.fact_sales(restated), "gold", "fact_sales")
+
+
 def run_sales_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected CSV lines with their reason, stored as bronze.sales_csv_rejects."""
     return write_table(sales.sales_csv_quarantine(C.sales_csv_lines(spark, data_dir)), "bronze", "sales_csv_rejects")

@@ -6,7 +6,7 @@ double-quoted section (doubled quotes inside) or a run of non-commas.
 
 from __future__ import annotations
 
-from starforge.jobs.registry_sql import CURRENT_CTE, lenient_int_sql
+from starforge.jobs.registry_sql import CURRENT_CTE, MAKE_MODEL_KEY_SQL, lenient_int_sql
 from starforge.functions.dates import ENGLISH_MONTHS, FRENCH_MONTHS
 
 _FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -142,3 +142,10 @@ reg AS (SELECT upper(trim(make)) AS make, count(*) AS vehicles FROM cur WHERE ma
 SELECT coalesce(s.make, r.make) AS make, s.units_sold, coalesce(r.vehicles, 0)::BIGINT AS vehicles,
        CASE WHEN s.units_sold <> 0 THEN coalesce(r.vehicles, 0) / s.units_sold END AS ratio
 FROM sold s FULL OUTER JOIN reg r ON s.make = r.make"""
+
+BUILD_SALES_STAR_SQL = f"""WITH {LATEST_CTE}
+SELECT {MAKE_MODEL_KEY_SQL} AS make_model_key, CAST(strftime(month_date, '%Y%m%d') AS INTEGER) AS date_key, sales
+FROM latest"""
+
+INGEST_SALES_FILES_SQL = f"""WITH {LINES_CTE}
+SELECT file_name, make, model, logo, date, sales FROM parsed"""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starforge.jobs import common as C
 from starforge.jobs.registry import star_orphans
-from starforge.operators.quality import assert_passed, check_row_count
+from starforge.operators.quality import assert_passed, check_orphans, check_row_count
 from starforge.plans import calendar, current, descriptors, registrations, sales, star
-from starforge.plans.schema import REGISTRATION_COLUMNS, REGISTRATION_WIDTH
+from starforge.plans.schema import LOCATION_ATTRIBUTES, MAKE_MODEL_ATTRIBUTES, REGISTRATION_COLUMNS, REGISTRATION_WIDTH
 from starforge.sources.jdbc import read_jdbc, write_jdbc
 from starforge.sources.tables import LAYERS, create_layers, drop_name, path_exists, table_path, write_table
 
@@ -254,17 +254,53 @@ def derby_url(name: str = "starforge") -> str:
     return f"jdbc:derby:memory:{name};create=true"
 
 
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
 def load_warehouse_jdbc(fact: DataFrame, url: str, table: str = "FACT_REGISTRATION",
-                        properties: dict[str, str] | None = None) -> DataFrame:
-    """Replace the relational fact table and read it back."""
+                        properties: dict[str, str] | None = None, split_by: str | None = None) -> DataFrame:
+    """Replace a relational table and read it back, in ranges of ``split_by`` where given."""
     write_jdbc(fact, url, table, mode="overwrite", properties=properties)
-    return read_jdbc(fact.sparkSession, url, table, properties=properties)
+    return read_jdbc(fact.sparkSession, url, table, properties=properties, split_by=split_by)
 
 
 def run_load_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table into a relational database over JDBC and read it back."""
     fact = star.fact_registration(C.clean(spark, data_dir, keep=["updated_at"]))
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    back = load_warehouse_jdbc(fact, derby_url(), "FACT_REGISTRATION", props)
-    return back.select(*[F.col(c.upper()).alias(c) for c in fact.columns])
-
+    return load_warehouse_jdbc(fact, derby_url(), "FACT_REGISTRATION", DERBY, "export_id").select(*fact.columns)
+
+
+def load_star_jdbc(clean_with_updated: DataFrame, url: str, properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Replace the fact table and its location, make-and-model and day
+    dimensions in a relational database, read them back and verify that no
+    fact key is missing from its dimension."""
+    days = calendar.dim_day(clean_with_updated.sparkSession, star.CALENDAR_START, star.CALENDAR_END)
+    loaded = {
+        name: load_warehouse_jdbc(table, url, name.upper(), properties, split_by)
+        for name, table, split_by in (
+            ("dim_location", star.dim_location(clean_with_updated), None),
+            ("dim_make_model", star.dim_make_model(clean_with_updated), None),
+            ("dim_day", days.select("date_key", F.col("date").alias("update_date")), None),
+            ("fact_registration", star.fact_registration(clean_with_updated), "export_id"),
+        )
+    }
+    assert_passed(star_orphans(loaded))
+    dated = loaded["fact_registration"].where("date_key IS NOT NULL")
+    assert_passed(check_orphans(dated, loaded["dim_day"], "date_key", "day"))
+    return loaded
+
+
+def run_load_star_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load facts and dimensions into a relational database over JDBC; returns
+    the loaded tables joined on their keys, one row per fact row."""
+    loaded = load_star_jdbc(C.clean(spark, data_dir, keep=["updated_at"]), derby_url("starforge_star"), DERBY)
+    joined = (
+        loaded["fact_registration"]
+        .join(loaded["dim_location"], "location_key")
+        .join(loaded["dim_make_model"], "make_model_key")
+        .join(loaded["dim_day"], "date_key", "left")
+    )
+    return joined.select(
+        "export_id", "row_index", "dol_vehicle_id", "update_date", *MAKE_MODEL_ATTRIBUTES, *LOCATION_ATTRIBUTES,
+        "electric_range", "base_msrp",
+    )

@@ -13,60 +13,25 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import lenient_int, parse_month_label, trimmed_upper
+from starforge.functions import date_key, lenient_int, parse_month_label, surrogate_key, trimmed_upper
+from starforge.plans import calendar
 from starforge.plans.schema import SALES_CSV_COLUMNS, SALES_CSV_SCHEMA
+from starforge.sources.files import csv_fields, data_lines, parse_csv
 
-BYTE_ORDER_MARK = "\ufeff"
 # Quoted CSV field: quotes open it at its start only; doubled quotes inside.
 _QUOTED = r'(?<![^,])(?:"[^"]*+")++'
 
 
-def csv_fields(line: F.Column) -> F.Column:
-    """Parse one CSV line into the declared five-string struct.
-
-    Commas inside double quotes do not split, a doubled quote stands for one
-    quote, empty fields are NULL, values are not trimmed; short lines are
-    padded with NULL and extra fields dropped.
-    """
-    return F.from_csv(
-        line,
-        SALES_CSV_SCHEMA,
-        {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "",
-         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    )
-
-
 def csv_field_count(line: F.Column) -> F.Column:
     """Number of CSV fields: commas outside quoted sections, plus one."""
     unquoted = F.regexp_replace(line, _QUOTED, "")
     return F.size(F.split(unquoted, ",", -1))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of delivered CSV files: the byte-order mark and a trailing
-    carriage return removed, line 1 (the header) and blank lines skipped."""
-    text = F.regexp_replace(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
-    return (
-        lines.select("file_name", "line_no", F.col("line").alias("raw_line"), text.alias("text"))
-        .where((F.col("line_no") != 1) & (F.col("text") != ""))
-    )
-
-
 def read_sales_csv(lines: DataFrame) -> DataFrame:
     """Sales rows of the CSV deliveries, bound by position to the declared
     schema (make, model, logo, date, sales, all strings)."""
-    rows = data_lines(lines)
-    return rows.select("file_name", "line_no", csv_fields(F.col("text")).alias("f")).select(
-        "file_name", "line_no", *[F.col("f").getField(c).alias(c) for c in SALES_CSV_COLUMNS]
-    )
-
-
-def read_sales_files(spark, path: str) -> DataFrame:
-    """Read delivered sales CSV files from storage with the declared schema,
-    keeping the source file of every row."""
-    from starforge.sources.files import read_csv
-
-    return read_csv(spark, path, SALES_CSV_SCHEMA).withColumnRenamed("source_file", "file_name")
+    return parse_csv(lines, SALES_CSV_SCHEMA)
 
 
 def parse_month_labels(sales_rows: DataFrame) -> DataFrame:
@@ -111,10 +76,24 @@ def latest_restated_sales(sales_rows: DataFrame) -> DataFrame:
     )
 
 
+def fact_sales(latest: DataFrame) -> DataFrame:
+    """One fact row per restated sales row, keyed to make-and-model and month."""
+    return latest.select(
+        surrogate_key("make", "model").alias("make_model_key"), date_key("month_date").alias("date_key"), "sales"
+    )
+
+
+def sales_months(latest: DataFrame) -> DataFrame:
+    """Month calendar from the earliest to the latest month sold, without gaps."""
+    first, last = latest.agg(F.min("month_date"), F.max("month_date")).first()
+    days = calendar.dim_day(latest.sparkSession, first or "2000-01-02", last or "2000-01-01")
+    return calendar.dim_month(days)
+
+
 def sales_csv_quarantine(lines: DataFrame) -> DataFrame:
     """Data lines failing validation, with the first reason that applies."""
     rows = data_lines(lines)
-    f = csv_fields(F.col("text"))
+    f = csv_fields(F.col("text"), SALES_CSV_SCHEMA)
     make, date, sales = f.getField("make"), f.getField("date"), f.getField("sales")
     reason = (
         F.when(csv_field_count(F.col("text")) != len(SALES_CSV_COLUMNS), F.lit("field_count"))

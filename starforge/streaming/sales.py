@@ -9,11 +9,11 @@ log keeps the latest of those. Invalid lines go to a quarantine file sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans import sales
 from starforge.plans.current import latest_by
+from starforge.sources.files import FILE_OPTIONS, FILE_SCHEMA, numbered_lines
 from starforge.streaming.registrations import FILES_PER_BATCH, run_stream, start_log
 
 SALES_KEYS = ["make", "model", "month_date"]
@@ -25,23 +25,11 @@ def read_delivery_stream(spark: SparkSession, landing: str, files_per_batch: int
     """Stream of delivered files as (file_name, line_no, line): file_name is
     the path relative to ``landing``; files are taken oldest first."""
     files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
         .load(landing)
-        .select(F.col("path"), F.decode("content", "UTF-8").alias("value"))
     )
-    root = landing.rstrip("/") + "/"
-    relative = F.regexp_replace(F.regexp_replace("path", r"^file:(//)?", ""), f"^{_escape(root)}", "")
-    return files.select(
-        relative.alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+    return numbered_lines(files, landing)
 
 
 def start_sales_deliveries(lines: DataFrame, log: str, quarantine: str, checkpoint: str,

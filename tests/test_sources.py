@@ -2,8 +2,10 @@ import json
 import os
 import uuid
 
+from starforge.jobs import sales as S
 from starforge.jobs import warehouse as W
 from starforge.plans import sales
+from starforge.sources.files import read_csv
 from starforge.sources.tables import read_table, write_table
 
 CELLS = [f"v{i}" for i in range(28)]
@@ -107,6 +109,34 @@ def test_jdbc_round_trip_keeps_nulls_and_text(spark):
     assert sorted(tuple(r) for r in back.collect()) == [(1, "Mélisande", None), (2, None, 5)]
 
 
+def test_jdbc_reads_ranges_in_several_tasks(spark):
+    df = spark.range(1000).selectExpr("IF(id % 10 = 0, NULL, id) AS a", "id AS b")
+    url = W.derby_url(f"t{uuid.uuid4().hex[:8]}")
+    back = W.load_warehouse_jdbc(df, url, "T2", W.DERBY, "a")
+    assert back.rdd.getNumPartitions() > 1
+    assert sorted(r.b for r in back.collect()) == list(range(1000))
+    assert W.load_warehouse_jdbc(df.limit(0), url, "T2", W.DERBY, "a").count() == 0
+
+
+def test_read_csv_files(spark, scratch):
+    folder = f"{scratch}/deliveries"
+    os.makedirs(f"{folder}/new")
+    for name, text in {"a.csv": "\ufeffx,y\r\n1,\"b,c\"\r\n\r\n2\r\n", "new/b.csv": "\n3,d,extra\n3,d\n", "c.csv": ""}.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    rows = sorted(tuple(r) for r in read_csv(spark, folder, "x string, y string").fillna("-").collect())
+    assert rows == [("a.csv", 2, "1", "b,c"), ("a.csv", 4, "2", "-"), ("new/b.csv", 2, "3", "d"), ("new/b.csv", 3, "3", "d")]
+
+
+def test_sales_star_gives_back_the_restated_sales(spark, sf_small):
+    fact = S.run_build_sales_star(spark, sf_small)
+    joined = fact.join(read_table(spark, "gold", "dim_sales_make_model"), "make_model_key")
+    joined = joined.join(read_table(spark, "gold", "dim_sales_month"), "date_key").select("make", "model", "date", "sales")
+    restated = S.latest(spark, sf_small).select("make", "model", "month_date", "sales")
+    assert fact.count() == joined.count() > 0
+    assert joined.exceptAll(restated).count() == restated.exceptAll(joined).count() == 0
+
+
 def rows_table(spark, widths):
     data = []
     for export_id, n_rows, bad in widths:
