@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.graph import ensure_checkpoint_dir
+from starforge.llm.storage import Workspace
 
 #: Shares are raised to this power and scaled to 1, which lifts small ones.
 EVENNESS = 0.8
@@ -102,11 +102,12 @@ def mix_documents(docs: DataFrame, labels: Mapping[str, Column], targets: Mappin
     and sampled. A null label is a value like any other; rows with equal
     doc_id and labels share a decision; an empty table gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    space = Workspace(docs.sparkSession)
     size = F.greatest(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4), F.lit(1)).cast("long")
     margins = [column.alias(name) for name, column in labels.items()]
     cells = docs.select(*margins, size.alias("n_tokens")).groupBy(*labels).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     rates = sampling_rates(cells, list(labels), targets, evenness, volume).select(*(F.col(c).alias(f"cell_{c}") for c in labels), "probability")
+    rates = space.store(rates, "rates")  # the planner now knows their size, and needn't shuffle documents where they are few
     rows = docs.select(F.struct(*docs.columns).alias("document"), *margins, size.alias("n_tokens"))
     same = F.lit(True)
     for name in labels:
