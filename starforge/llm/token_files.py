@@ -44,53 +44,64 @@ class PieceIds:
 
     Texts are cut at white space, and between ASCII letters or digits and
     signs other than the apostrophe, where the tokenizer cuts them too.
-    Pieces are looked up by hash, a run of texts at a time. A new piece is
-    cut into the tokenizer's own words, whose ids are remembered as well.
+    Pieces are looked up by hash, a run of texts at a time. A new piece of
+    ASCII letters is a word of the tokenizer; others are cut into its words,
+    whose ids are remembered as well.
     """
 
     def __init__(self, tokenizer: Tokenizer, limit: int = CACHE_PIECES):
         self.tokenizer, self.limit = tokenizer, limit
         self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
-        self.table = byte_table(WHITE_SPACE, fold_case=tokenizer.normalizer.normalize_str("A") == "a")
+        self.lower = tokenizer.normalizer.normalize_str("A") == "a"
+        self.table = byte_table(WHITE_SPACE, fold_case=self.lower)
+        self.tokenize = tokenizer.model.tokenize
         self.clear()
 
     def clear(self) -> None:
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, list[int]] = {}
         self.ids = bytearray()
         self.hashes = np.zeros(0, np.uint64)  # sorted; the others in the same order
         self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def word_ids(self, word: str) -> bytes:
+    def word_ids(self, word: str) -> list[int]:
         ids = self.words.get(word)
         if ids is None:
-            ids = self.words[word] = np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+            ids = self.words[word] = [token.id for token in self.tokenize(word)]
         return ids
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[bytes, np.ndarray]:
-        """Packed ids of all pieces, cut into words in one call, and their number in each."""
+    def encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
+        """Ids of each piece; all are cut into words in one call."""
         text = self.tokenizer.normalizer.normalize_str(" ".join(pieces))
         words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        ids = [self.word_ids(word) for word in words]
         # A word has one character for each byte, and only spaces are left out.
-        gaps = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(" "))
-        begins = np.cumsum([0, *map(len, words)])[:-1]
-        piece = np.searchsorted(gaps - np.arange(len(gaps)), begins, "right")
-        sizes = np.bincount(piece, [len(i) // 4 for i in ids], minlength=len(pieces)) if words else np.zeros(len(pieces))
-        return b"".join(ids), sizes.astype(np.int64)
+        ends, at, size = [len(p.encode()) for p in text.split(" ")], 0, 0
+        for end in ends if pieces else []:
+            ids, size = [], 0
+            while size < end:
+                ids += self.word_ids(words[at])
+                size += len(words[at])
+                at += 1
+            yield ids
 
     def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Add new pieces. Those with other white space are encoded alone."""
-        alone = np.array([p.split() != [p] for p in pieces])
-        ids, sizes = self.encode_pieces([p for p, a in zip(pieces, alone, strict=True) if not a])
-        others = [np.array(self.tokenizer.encode(pieces[i], add_special_tokens=False).ids, "<u4") for i in np.flatnonzero(alone)]
-        hashes = np.concatenate([hashes[~alone], hashes[alone]])
-        sizes = np.concatenate([sizes, np.array([len(o) for o in others], np.int64)])
+        plain = [p.isascii() and p.isalpha() for p in pieces]
+        joined = [not a and p.split() == [p] for p, a in zip(pieces, plain, strict=True)]
+        others = self.encode_pieces([p for p, j in zip(pieces, joined, strict=True) if j])
+        new, sizes = [], []
+        for piece, word, together in zip(pieces, plain, joined, strict=True):
+            if word:
+                ids = [token.id for token in self.tokenize(piece.lower() if self.lower else piece)]
+            else:
+                ids = next(others) if together else self.tokenizer.encode(piece, add_special_tokens=False).ids
+            new += ids
+            sizes.append(len(ids))
+        sizes = np.array(sizes, np.int64)
         starts = len(self.ids) // 4 + np.cumsum(sizes) - sizes
-        self.ids += ids + b"".join(o.tobytes() for o in others)
-        order = np.argsort(hashes)
-        at = np.searchsorted(self.hashes, hashes[order])
+        self.ids += np.array(new, "<u4").tobytes()
+        at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.starts, self.sizes = (
-            np.insert(old, at, new[order]) for old, new in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes))
+            np.insert(old, at, added) for old, added in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes))
         )
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
