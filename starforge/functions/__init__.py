@@ -13,10 +13,8 @@ from starforge.functions.dates import (
     last_day_of_month,
     month_name,
     month_number,
-    parse_date,
     parse_month_label,
     quarter_number,
-    shift_date,
     week_of_month,
     week_of_year,
     year_number,
@@ -25,7 +23,6 @@ from starforge.functions.geo import floor_to_tenth, point_lat_text, point_lon_te
 from starforge.functions.keys import surrogate_key
 from starforge.functions.numbers import (
     epoch_seconds_to_date,
-    epoch_seconds_to_timestamp,
     lenient_int,
     seconds_to_timestamp,
     whole_number,
@@ -43,9 +40,9 @@ from starforge.functions.text import (
 __all__ = [
     "date_key", "day_name", "day_of_month", "day_of_week", "day_of_year", "day_suffix",
     "first_day_of_month", "is_weekend", "iso_week_year", "last_day_of_month", "month_name",
-    "month_number", "parse_date", "parse_month_label", "quarter_number", "shift_date",
+    "month_number", "parse_month_label", "quarter_number",
     "week_of_month", "week_of_year", "year_number", "floor_to_tenth", "point_lat_text",
-    "point_lon_text", "surrogate_key", "epoch_seconds_to_date", "epoch_seconds_to_timestamp",
+    "point_lon_text", "surrogate_key", "epoch_seconds_to_date",
     "lenient_int", "seconds_to_timestamp", "whole_number", "element_or_null", "piece_count", "snake_case",
     "split_multivalue", "standard_name", "trimmed_upper", "case_when",
 ]

@@ -13,11 +13,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date(s: Column | str) -> Column:
-    """ISO 'yyyy-MM-dd' text to a date."""
-    return F.to_date(_col(s))
-
-
 def date_key(d: Column | str) -> Column:
     """Integer yyyyMMdd."""
     d = _col(d)
@@ -98,16 +93,6 @@ def last_day_of_month(d: Column | str) -> Column:
     return F.last_day(_col(d))
 
 
-def shift_date(d: Column | str, days: int = 0, months: int = 0) -> Column:
-    """Add months (clamped to the month's length), then days."""
-    out = _col(d)
-    if months:
-        out = F.add_months(out, months)
-    if days:
-        out = F.date_add(out, days)
-    return out
-
-
 # Month abbreviations of the sales files: English three-letter names and the
 # French abbreviations, each listed January to December.
 ENGLISH_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]

@@ -49,11 +49,6 @@ def seconds_to_timestamp(secs: Column) -> Column:
     return F.when(secs.between(-62135596800, 253402300799), F.timestamp_add("SECOND", secs, epoch))
 
 
-def epoch_seconds_to_timestamp(c: Column | str) -> Column:
-    """Whole epoch seconds (text) as a UTC timestamp without time zone."""
-    return seconds_to_timestamp(whole_number(c))
-
-
 def epoch_seconds_to_date(c: Column | str) -> Column:
     """UTC calendar date of whole epoch seconds held as text, else NULL."""
     secs = whole_number(c)

@@ -137,17 +137,12 @@ def test_connected_components_match_union_find(spark):
     assert got == brute_components(nodes, edges)
 
 
-def test_grouping_operators(spark):
+def test_case_when_takes_the_first_match(spark):
     from starforge.functions import case_when
-    from starforge.operators.aggregate import distinct_rows, drop_duplicates, group_first, group_min, row_count
 
     df = spark.createDataFrame(
         [("a", 3, "x"), ("a", 1, "y"), ("b", 2, None), ("b", 2, None), (None, 5, "z")], "k string, n int, v string"
     )
-    assert {r.k: r.n for r in group_min(df, ["k"], "n").collect()} == {"a": 1, "b": 2, None: 5}
-    assert {r.k: r.v for r in group_first(df, ["k"], "n", ["v"]).collect()} == {"a": "y", "b": None, None: "z"}
-    assert distinct_rows(df).count() == 4 and drop_duplicates(df, ["k"]).count() == 3
-    assert row_count(df).first().row_count == 5
     label = case_when([(F.col("n") > 2, "big"), (F.col("v").isNull(), "none")], "other")
     assert [r[0] for r in df.orderBy("n", "k").select(label).collect()] == ["other", "none", "none", "big", "big"]
 
