@@ -142,7 +142,7 @@ def _confirmed_links(members: DataFrame, shingle_words: int, percent: int) -> Da
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         one, two = group[group.block == group.low], group[group.block == group.high]
         left = sets_of(one.text)
-        right = left if len(one) == len(group) else sets_of(two.text)
+        right = left if group.low.iat[0] == group.high.iat[0] else sets_of(two.text)  # few long texts leave blocks empty
         links = spanning_links(similar_pairs(left, right, percent)) if left and right else []
         a, b = one.set_id.to_numpy(), two.set_id.to_numpy()
         return pd.DataFrame([(a[i], b[j]) for i, j in links if a[i] != b[j]], columns=["src", "dst"], dtype="int64")

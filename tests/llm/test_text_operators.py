@@ -90,6 +90,14 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == components(rows, 4, 80)
 
 
+def test_long_near_copies_leave_blocks_empty(spark, monkeypatch):
+    monkeypatch.setattr("starforge.llm.near_duplicates.BLOCK_BYTES", 300)
+    words = [f"word{i}" for i in range(400)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(3)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [(0, 0, True), (1, 0, False), (2, 0, False)]
+
+
 def test_near_duplicates_without_id(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (9, "a b c d e f")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
