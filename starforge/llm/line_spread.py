@@ -25,33 +25,44 @@ def line_hash(line: str | F.Column) -> F.Column:
     return F.xxhash64(F.regexp_replace(line, r"^\s++|(?<!\s)\s++$", ""))
 
 
-def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Hashes of the lines (line, site) that stand on `min_sites` sites or more."""
+def sites_needed(line: str, min_sites: int, min_words: int) -> F.Column:
+    """Number of sites that make a line a shared one; null for lines without a word.
+
+    Short lines coincide by chance: each word below `min_words` adds `min_sites`.
+    """
+    words = lambda count: F.col(line).rlike(rf"^\s*+(?:\S++\s++){{{count - 1}}}\S")
+    needed = F.when(words(min_words), min_sites)
+    for count in range(min_words - 1, 0, -1):
+        needed = needed.when(words(count) & F.col(line).rlike(r"[\p{L}\p{N}]"), min_sites * (1 + min_words - count))
+    return needed
+
+
+def shared_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines (line, site, needed) that stand on `needed` sites or more."""
     # A line on n sites occurs n times at least, so rare lines need no sketch.
-    frequent = lines.groupBy("line").agg(F.count("site").alias("n")).where(F.col("n") >= min_sites).select("line")
+    frequent = lines.groupBy("line", "needed").agg(F.count("site").alias("n")).where("n >= needed").select("line")
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS))).alias("sites")
-    spread = lines.join(frequent, "line", "left_semi").groupBy("line").agg(sites)
-    margin = max(1.0, _MARGIN * min_sites)
-    near = spread.where(F.abs(F.col("sites") - min_sites) <= margin).select("line")
-    exact = lines.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    clear = spread.where(F.col("sites") > min_sites + margin)
-    return clear.select("line").unionByName(exact.where(F.col("sites") >= min_sites).select("line"))
+    spread = lines.join(frequent, "line", "left_semi").groupBy("line", "needed").agg(sites)
+    margin = F.greatest(F.lit(1.0), _MARGIN * F.col("needed"))
+    near = spread.where(F.abs(F.col("sites") - F.col("needed")) <= margin).select("line")
+    exact = lines.join(near, "line", "left_semi").groupBy("line", "needed").agg(F.count_distinct("site").alias("sites"))
+    clear = spread.where(F.col("sites") > F.col("needed") + margin)
+    return clear.select("line").unionByName(exact.where("sites >= needed").select("line"))
 
 
 def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
     """Drop the lines of `docs` (doc_id, text and the site column) that many sites share.
 
-    Only lines of `min_words` words or more count: shorter ones coincide by
-    chance. Returns doc_id, text (without those lines), n_lines and n_removed
+    Lines of fewer than `min_words` words need more sites than `min_sites`, as
+    they coincide by chance. Returns doc_id, text (without those lines), n_lines and n_removed
     for every row. Rows without a site count for none but lose lines too; a
     null text stays null and has no lines; repeated rows have equal results.
     """
     space = Workspace(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.col(site).cast("string").alias("site"))
-    long_enough = F.col("line").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), "site", F.explode(F.split("text", "\n")).alias("line"))
-    lines = space.store(lines.where(long_enough).withColumn("line", line_hash("line")), "lines")
-    shared = space.store(shared_lines(lines.select("line", "site"), min_sites), "shared")
+    lines = space.store(lines.withColumn("needed", sites_needed("line", min_sites, min_words)).where("needed IS NOT NULL").withColumn("line", line_hash("line")), "lines")
+    shared = space.store(shared_lines(lines), "shared")
     removed = (
         lines.join(shared, "line")
         .groupBy(F.col("doc_id").alias("id"), "version")

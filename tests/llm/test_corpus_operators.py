@@ -126,6 +126,12 @@ def test_shared_lines(spark):
     assert all(r.n_removed == 0 for r in remove_shared_lines(docs, min_sites=8).collect())
 
 
+def test_short_lines_need_more_sites(spark):
+    rows = [(i, "all rights reserved\nthanks\n---", f"s{i}") for i in range(6)]
+    got = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=2)
+    assert {r.text for r in got.collect()} == {"thanks\n---"}
+
+
 def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(i, f"line number {n} of many such lines", f"s{i}") for n in (99, 100, 101) for i in range(n)]
     got = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=100)
