@@ -3,7 +3,8 @@
 Navigation, licence and cookie lines recur across sites, a site's own lines
 don't. HyperLogLog sketches estimate on how many distinct sites each line
 stands; where an estimate is too close to the threshold to decide, the sites
-are counted exactly.
+are counted exactly. Long passages don't coincide by chance, so two sites are
+enough to call one repeated; its first copy stays, as it may be content.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from starforge.llm.storage import Workspace
 
 MIN_SITES = 5
 MIN_WORDS = 5
+#: Most sites that lines of so many words need, longest first.
+LONG_LINES = {50: 2, 20: 3}
 _SKETCH_BITS = 12
 #: Six standard errors of a sketch of that many bits.
 _MARGIN = 6 * 1.04 / 2 ** (_SKETCH_BITS / 2)
@@ -29,32 +32,41 @@ def sites_needed(line: str, min_sites: int, min_words: int) -> F.Column:
     """Number of sites that make a line a shared one; null for lines without a word.
 
     Short lines coincide by chance: each word below `min_words` adds `min_sites`.
+    Long ones don't, and need those of LONG_LINES at most.
     """
     words = lambda count: F.col(line).rlike(rf"^\s*+(?:\S++\s++){{{count - 1}}}\S")
-    needed = F.when(words(min_words), min_sites)
+    needed = F
+    for count, sites in LONG_LINES.items():
+        needed = needed.when(words(count), min(sites, min_sites))
+    needed = needed.when(words(min_words), min_sites)
     for count in range(min_words - 1, 0, -1):
         needed = needed.when(words(count) & F.col(line).rlike(r"[\p{L}\p{N}]"), min_sites * (1 + min_words - count))
     return needed
 
 
-def shared_lines(lines: DataFrame) -> DataFrame:
-    """Hashes of the lines (line, site, needed) that stand on `needed` sites or more."""
+def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes of the lines (line, site, needed, place) that stand on `needed` sites or more.
+
+    `first` is the smallest place of those on fewer than `min_sites`, else null.
+    """
     # A line on n sites occurs n times at least, so rare lines need no sketch.
     frequent = lines.groupBy("line", "needed").agg(F.count("site").alias("n")).where("n >= needed").select("line")
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS))).alias("sites")
-    spread = lines.join(frequent, "line", "left_semi").groupBy("line", "needed").agg(sites)
-    margin = F.greatest(F.lit(1.0), _MARGIN * F.col("needed"))
-    near = spread.where(F.abs(F.col("sites") - F.col("needed")) <= margin).select("line")
-    exact = lines.join(near, "line", "left_semi").groupBy("line", "needed").agg(F.count_distinct("site").alias("sites"))
-    clear = spread.where(F.col("sites") > F.col("needed") + margin)
-    return clear.select("line").unionByName(exact.where("sites >= needed").select("line"))
+    first = F.min("place").alias("first")
+    spread = lines.join(frequent, "line", "left_semi").groupBy("line", "needed").agg(sites, first)
+    close = lambda limit: F.abs(F.col("sites") - limit) <= F.greatest(F.lit(1.0), _MARGIN * limit)
+    near = close(F.col("needed")) | close(F.lit(min_sites))
+    exact = lines.join(spread.where(near).select("line"), "line", "left_semi").groupBy("line", "needed").agg(F.count_distinct("site").alias("sites"), first)
+    found = spread.where(~near).unionByName(exact).where("sites >= needed")
+    return found.select("line", F.when(F.col("sites") < min_sites, F.col("first")).alias("first"))
 
 
 def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
     """Drop the lines of `docs` (doc_id, text and the site column) that many sites share.
 
     Lines of fewer than `min_words` words need more sites than `min_sites`, as
-    they coincide by chance. Returns doc_id, text (without those lines), n_lines and n_removed
+    they coincide by chance; long ones need fewer. A line on fewer sites than
+    `min_sites` stays in the document with the smallest doc_id. Returns doc_id, text (without those lines), n_lines and n_removed
     for every row. Rows without a site count for none but lose lines too; a
     null text stays null and has no lines; repeated rows have equal results.
     """
@@ -62,9 +74,11 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     docs = docs.select("doc_id", "text", F.col(site).cast("string").alias("site"))
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), "site", F.explode(F.split("text", "\n")).alias("line"))
     lines = space.store(lines.withColumn("needed", sites_needed("line", min_sites, min_words)).where("needed IS NOT NULL").withColumn("line", line_hash("line")), "lines")
-    shared = space.store(shared_lines(lines), "shared")
+    lines = lines.withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version"))
+    shared = space.store(shared_lines(lines, min_sites), "shared")
     removed = (
         lines.join(shared, "line")
+        .where(~F.col("place").eqNullSafe(F.col("first")))
         .groupBy(F.col("doc_id").alias("id"), "version")
         .agg(F.collect_set("line").alias("removed"))
     )

@@ -132,6 +132,13 @@ def test_short_lines_need_more_sites(spark):
     assert {r.text for r in got.collect()} == {"thanks\n---"}
 
 
+def test_long_passages_on_two_sites_stay_once(spark):
+    passage, shorter, everywhere = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 50), ("b", 19), ("c", 50)))
+    rows = [(i, f"{passage}\n{shorter}\n{everywhere}" if i < 2 else everywhere, f"s{i}") for i in range(5)]
+    got = {r.doc_id: r.text for r in remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {0: f"{passage}\n{shorter}", 1: shorter, 2: "", 3: "", 4: ""}
+
+
 def test_site_counts_near_the_threshold_are_exact(spark):
     rows = [(i, f"line number {n} of many such lines", f"s{i}") for n in (99, 100, 101) for i in range(n)]
     got = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=100)
