@@ -200,6 +200,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([p == y for p, y in held_out]) > 0.95
 
 
+def test_held_out_labels_do_not_weight_thresholds(spark, monkeypatch):
+    weights = []
+    monkeypatch.setattr("starforge.llm.toxicity.best_threshold", lambda logits, labels, weight: weights.append(weight) or 0.0)
+    rows = list(labelled_texts(200))
+    labels = [(i, 0 if zlib.crc32(str(i).encode()) % 5 == 0 else y) for i, _, y in rows]
+    fit_toxicity(spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert set(weights) == {1.0}
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
