@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.decontamination import find_contamination
+from starforge.llm.infilling import fill_in_middle, restored_text
 from starforge.llm.line_spread import remove_shared_lines
 from starforge.llm.mixing import mix_documents, text_kind
 from starforge.llm.near_duplicates import near_duplicates
@@ -114,3 +115,12 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_kind()}
     mixed = mix_documents(read_input(spark, data_dir, "documents"), margins)
     return mixed.select("document.doc_id", *margins, "n_tokens", "probability", "sampled")
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output
+    and of the text rebuilt from it."""
+    cut = fill_in_middle(read_input(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256")
+    )
