@@ -4,11 +4,14 @@ A text is cut into words by a byte table: bytes with the value 0 separate
 words, all others belong to one. UTF-8 sequences stay whole as long as the
 table treats every byte from 0x80 alike. Hashes are polynomials modulo 2**64
 over per-byte random values, so a prefix sum yields the hash of any word, and
-a second one over the words yields the hash of any sequence of words.
+a second one over the words yields the hash of any sequence of words. Such
+hashes collide on some patterned words of 1024 bytes, so long words get a
+cryptographic hash instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +20,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 19
+LONG_WORD = 512
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 
@@ -115,7 +119,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray, cuts: n
         a, b = starts[low:high] - origin, ends[low:high] - origin
         hashes[low:high] = (sums[b] - sums[a]) * down[a]
         low = high
-    return Words(mix(hashes), starts, ends, np.searchsorted(starts, offsets))
+    hashes = mix(hashes)
+    long = np.flatnonzero(ends - starts >= LONG_WORD)
+    if len(long):
+        alike = np.unique(table, return_inverse=True)[1].astype(np.uint8)  # equal for bytes that the table treats alike
+        for i in long:
+            digest = hashlib.blake2b(alike[data[starts[i] : ends[i]]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def spans(sums: np.ndarray, at: np.ndarray, length: np.ndarray | int) -> np.ndarray:
