@@ -17,6 +17,7 @@ from starforge.llm.line_spread import remove_shared_lines
 from starforge.llm.mixing import mix_documents, text_kind
 from starforge.llm.near_duplicates import near_duplicates
 from starforge.llm.repetition import repetition_rules
+from starforge.llm.search import build_index, search
 from starforge.llm.sharding import balanced_shards
 from starforge.llm.storage import Workspace
 from starforge.llm.token_counts import count_tokens
@@ -124,3 +125,8 @@ def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256")
     )
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(build_index(read_input(spark, data_dir, "documents")), read_input(spark, data_dir, "benchmark"))
