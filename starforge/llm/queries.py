@@ -16,6 +16,7 @@ from starforge.llm.infilling import fill_in_middle, restored_text
 from starforge.llm.line_spread import remove_shared_lines
 from starforge.llm.mixing import mix_documents, text_kind
 from starforge.llm.near_duplicates import near_duplicates
+from starforge.llm.near_vectors import near_vectors
 from starforge.llm.repetition import repetition_rules
 from starforge.llm.search import build_index, search
 from starforge.llm.sharding import balanced_shards
@@ -130,3 +131,8 @@ def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return search(build_index(read_input(spark, data_dir, "documents")), read_input(spark, data_dir, "benchmark"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings, whatever their labels."""
+    return near_vectors(read_input(spark, data_dir, "embeddings"))
