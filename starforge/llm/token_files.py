@@ -10,6 +10,7 @@ frames of the documents it wants; any zstandard tool can unpack a whole file.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -36,6 +37,10 @@ _KINDS = np.zeros(256, np.uint8)  # ASCII letters and digits 1, other ASCII sign
 _KINDS[list(range(0x21, 0x7F))] = 2
 _KINDS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 _KINDS[ord("'")] = 0
+_LATIN_WORD = re.compile("[a-zß-öø-ɏ]+").fullmatch
+#: A byte-level vocabulary shows printable Latin-1 bytes as themselves, the others from U+0100 on.
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_SIGNS = {byte: chr(0x100 + i) for i, byte in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 _WORKER: dict[str, PieceIds] = {}
 
 
@@ -70,14 +75,21 @@ class PieceIds:
         return ids
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
-        """Ids of each piece; all are cut into words in one call."""
-        text = self.tokenizer.normalizer.normalize_str(" ".join(pieces))
+        """Ids of each piece. Latin words are encoded as they are, all others
+        are cut into words in one call."""
+        pieces = self.tokenizer.normalizer.normalize_str(" ".join(pieces)).split(" ") if pieces else []
+        whole = [_LATIN_WORD(p) for p in pieces]
+        text = " ".join(p for p, w in zip(pieces, whole, strict=True) if not w)
         words = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        # A word has one character for each byte, and only spaces are left out.
-        ends, at, size = [len(p.encode()) for p in text.split(" ")], 0, 0
-        for end in ends if pieces else []:
+        at = 0
+        signs = " ".join(pieces).encode().decode("latin-1").translate(_BYTE_SIGNS).split(_BYTE_SIGNS[0x20])
+        for piece, word in zip(signs, whole, strict=False):
+            if word:
+                yield [token.id for token in self.tokenize(piece)]
+                continue
+            # A word has one sign for each byte, and only spaces are left out.
             ids, size = [], 0
-            while size < end:
+            while size < len(piece):
                 ids += self.word_ids(words[at])
                 size += len(words[at])
                 at += 1
