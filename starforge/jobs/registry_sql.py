@@ -496,3 +496,16 @@ CHECK_FACT_ROW_COUNT_SQL = """
 SELECT 'fact_row_count' AS "check", n::BIGINT AS observed, n::BIGINT AS expected, true AS passed
 FROM (SELECT count(*) AS n FROM registration_rows WHERE len(cells) = 28)
 """
+
+# A dimension row belongs to the first export, in order, that has its attributes.
+LOAD_STAR_BY_EXPORT_SQL = f"""WITH {CLEAN_CTE},
+ranked AS (SELECT export_id, exported_at, row_number() OVER (ORDER BY exported_at, export_id) AS place FROM registration_exports),
+listed AS (SELECT * FROM clean JOIN ranked USING (export_id)),
+locations AS (SELECT min(place) AS place FROM listed GROUP BY county, city, state, postal_code, counties,
+              congressional_districts, legislative_district, vehicle_location),
+make_models AS (SELECT min(place) AS place FROM listed GROUP BY make, model)
+SELECT export_id, exported_at,
+       (SELECT count(*) FROM listed l WHERE l.place = r.place) AS fact_rows,
+       (SELECT count(*) FROM locations l WHERE l.place = r.place) AS new_locations,
+       (SELECT count(*) FROM make_models m WHERE m.place = r.place) AS new_make_models
+FROM ranked r"""

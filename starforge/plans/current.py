@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import whole_number
+from starforge.functions import surrogate_key, whole_number
 from starforge.plans.schema import CLEAN_COLUMNS, VEHICLE_ATTRIBUTES
 
 EXPORT_ORDER = ["exported_at", "export_id"]
@@ -74,14 +74,19 @@ HISTORY_COLUMNS = [
 
 
 def registration_history(clean_timed: DataFrame) -> DataFrame:
+    """Type-2 history of every vehicle over all exports."""
+    return history_of_states(vehicle_states(clean_timed))
+
+
+def history_of_states(states: DataFrame) -> DataFrame:
     """Type-2 history: a new version starts at a vehicle's first export and
     at every export where its attributes differ (NULL equal to NULL) from its
     previous state; exports lacking the vehicle change nothing.
 
-    The windows partition by vehicle after the per-export reduction, so a
-    partition holds at most one row per export the vehicle appears in.
+    ``states`` holds one row per vehicle and export. The windows partition by
+    vehicle, so a partition has at most one row per export the vehicle appears in.
     """
-    states = vehicle_states(clean_timed).withColumn(
+    states = states.withColumn(
         "attrs", F.struct(*[F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES])
     )
     by_vehicle = Window.partitionBy("dol_vehicle_id").orderBy(*EXPORT_ORDER)
@@ -102,6 +107,31 @@ def registration_history(clean_timed: DataFrame) -> DataFrame:
     )
 
 
+def version_changes(states: DataFrame, arriving: list[int]) -> DataFrame:
+    """What each arriving export changed in the history, per export_id.
+
+    Exports arrive in order of export_id and may belong between earlier ones.
+    ``states`` holds all states of the vehicles in the arriving exports. A
+    state changes the history if it differs from the vehicle's previous one;
+    the next one may start or stop being a version's first. added_versions is
+    the growth of the history, changed_vehicles the number of vehicles touched.
+    """
+    place = F.struct("exported_at", "export_id", surrogate_key(*(F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES)).alias("state"))
+    seen = states.groupBy("dol_vehicle_id").agg(F.collect_list(place).alias("seen"))
+    own = seen.select("seen", F.explode(F.filter("seen", lambda x: x["export_id"].isin(arriving))).alias("own"))
+    known = F.filter("seen", lambda x: x["export_id"] < F.col("own.export_id"))
+    around = own.select(
+        "own",
+        F.array_max(F.filter(known, lambda x: x < F.col("own"))).alias("previous"),
+        F.array_min(F.filter(known, lambda x: x > F.col("own"))).alias("next"),
+    )
+    differs = lambda a, b: (F.col(b).isNotNull() & ~F.col(f"{a}.state").eqNullSafe(F.col(f"{b}.state"))).cast("long")
+    starts = differs("previous", "own")
+    return around.groupBy("own.export_id").agg(
+        F.sum(starts + differs("own", "next") - differs("previous", "next")).alias("added_versions"), F.sum(starts).alias("changed_vehicles")
+    )
+
+
 def state_as_of(clean_timed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each vehicle's version valid at ``as_of``, computed over the exports
     cut at or before that instant only."""
