@@ -122,6 +122,20 @@ def ingest_export_files(spark: SparkSession, folder: str, exports: DataFrame) ->
     return write_table(bound, "bronze", "ev_registration").drop("row_index")
 
 
+def ingest_large_export(spark: SparkSession, path: str) -> DataFrame:
+    """Bind the rows of JSON documents that may be larger than any worker's
+    memory to the 28 named columns. They are stored as bronze.large_export,
+    elements of another width as bronze.large_export_rejects. Returns the
+    columns of the stored rows, which also keep file and position."""
+    from starforge.sources.large_envelope import read_large_envelopes
+
+    rows = read_large_envelopes(spark, path)
+    rejects = rows.where(F.size("cells") != REGISTRATION_WIDTH).withColumn("cell_count", F.size("cells"))
+    write_table(rejects, "bronze", "large_export_rejects")
+    bound = registrations.bound_rows(rows, keep=["source_file", "row_index"])
+    return write_table(bound, "bronze", "large_export").drop("source_file", "row_index")
+
+
 def read_export_descriptors(spark: SparkSession, folder: str, exports: DataFrame) -> DataFrame:
     """Column descriptors of every export file with the file's export id."""
     from starforge.sources.envelope import read_envelope_columns, relative_to
