@@ -34,6 +34,7 @@ from starforge.functions.text import (
     snake_case,
     split_multivalue,
     standard_name,
+    trimmed,
     trimmed_upper,
 )
 
@@ -44,5 +45,5 @@ __all__ = [
     "week_of_month", "week_of_year", "year_number", "floor_to_tenth", "point_lat_text",
     "point_lon_text", "surrogate_key", "epoch_seconds_to_date",
     "lenient_int", "seconds_to_timestamp", "whole_number", "element_or_null", "piece_count", "snake_case",
-    "split_multivalue", "standard_name", "trimmed_upper", "case_when",
+    "split_multivalue", "standard_name", "trimmed", "trimmed_upper", "case_when",
 ]

@@ -56,9 +56,14 @@ def standard_name(c: Column | str) -> Column:
     return _standard_name(_col(c))
 
 
+def trimmed(c: Column | str) -> Column:
+    """Surrounding white space of any kind removed."""
+    return F.regexp_replace(_col(c), r"^\s++|(?<!\s)\s++$", "")
+
+
 def trimmed_upper(c: Column | str) -> Column:
     """Surrounding white space removed, upper-cased (used for make names)."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s++|(?<!\s)\s++$", ""))
+    return F.upper(trimmed(c))
 
 
 _CAMEL_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")

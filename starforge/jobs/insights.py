@@ -52,3 +52,8 @@ def run_forecast_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_vehicle_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle ids grouped with every id linked to them through shared registry row ids."""
     return identity.vehicle_identity_clusters(C.bound(spark, data_dir))
+
+
+def run_vehicle_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real vehicle, re-titled and re-keyed registrations merged."""
+    return identity.vehicle_master_records(C.bound(spark, data_dir), C.clean_timed(spark, data_dir))

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from starforge.functions import epoch_seconds_to_date
 from starforge.jobs import common as C
+from starforge.operators.graph import ensure_checkpoint_dir
+from starforge.operators.keys import minimal_keys
 from starforge.operators.quality import assert_passed, check_no_duplicates, check_orphans, check_unique_key
+from starforge.operators.spelling import close_names
 from starforge.plans import calendar, current, descriptors, fleet, registrations, star
 from starforge.plans.schema import ADDRESS_ATTRIBUTES, LOCATION_ATTRIBUTES, REGISTRATION_WIDTH
-from starforge.sources.tables import read_table, write_table
+from starforge.sources.tables import write_table
 
 CALENDAR_START, CALENDAR_END = star.CALENDAR_START, star.CALENDAR_END
-STAR_TABLES = ("dim_location", "dim_make_model", "fact_registration")
 
 
 # --- silver registrations and row audits -----------------------------------
@@ -48,6 +50,11 @@ def run_check_no_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame
     return check_no_duplicates(C.bound(spark, data_dir), "no_duplicate_rows")
 
 
+def run_registration_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and distinct values, lengths and the most frequent value of every raw column."""
+    return registrations.column_profile(C.registration_rows(spark, data_dir))
+
+
 def run_drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows with exact repeats removed, any width."""
     return registrations.drop_duplicate_rows(C.registration_rows(spark, data_dir))
@@ -169,6 +176,19 @@ def run_monthly_new_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.monthly_new_vehicles(fleet.first_registrations(C.bound(spark, data_dir)), months)
 
 
+def run_dim_day_for_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day dimension from the first to the last update date of the registrations."""
+    return calendar.dim_day_for(C.bound(spark, data_dir).select(epoch_seconds_to_date("updated_at").alias("date")))
+
+
+def run_misspelled_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of standard city names one or two edits apart, with the rows of each."""
+    cities = fleet.standardized_counts(C.clean(spark, data_dir), ["city"], [], {"rows": F.count("*")}).where("city != ''")
+    pairs = close_names(cities.select(F.col("city").alias("name")))
+    side = lambda name, rows: cities.select(F.col("city").alias(name), F.col("rows").alias(rows))
+    return pairs.join(side("a", "rows_a"), "a").join(side("b", "rows_b"), "b").select(F.col("a").alias("city_a"), F.col("b").alias("city_b"), "distance", "rows_a", "rows_b")
+
+
 # --- dimensions and star schema ---------------------------------------------
 
 def _store_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
@@ -199,6 +219,15 @@ def run_dim_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(star.dim_make_model(C.clean(spark, data_dir)), "gold", "dim_make_model")
 
 
+def run_discover_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row of the location or car dimension."""
+    clean = C.clean(spark, data_dir)
+    tables = {"location": star.distinct_rows(clean, LOCATION_ATTRIBUTES), "car": star.dim_car(clean)}
+    ensure_checkpoint_dir(spark)
+    found = [(name, ",".join(key), len(key)) for name, table in tables.items() for key in minimal_keys(table.checkpoint())]
+    return spark.createDataFrame(found, "dimension string, key_columns string, column_count int")
+
+
 def run_check_unique_location_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the location dimension is unique on its address key."""
     dim = star.dim_location(C.clean(spark, data_dir))
@@ -236,16 +265,20 @@ def build_star_schema(clean_with_updated: DataFrame) -> dict[str, DataFrame]:
     return stored
 
 
-_STAR_OF: dict[str, str] = {}
+_STARS: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
+def store_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Build the star of a folder and remember its scans, whose files later
+    writes leave alone, also those of another folder's star."""
+    stored = build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))
+    _STARS[spark.sparkContext.applicationId, data_dir] = stored
+    return stored
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The stored star schema; built first if this session has none of ``data_dir``."""
-    built = _STAR_OF.get(spark.sparkContext.applicationId) == data_dir
-    if not (built and all(spark.catalog.tableExists(f"gold.{name}") for name in STAR_TABLES)):
-        build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))
-        _STAR_OF[spark.sparkContext.applicationId] = data_dir
-    return {name: read_table(spark, "gold", name) for name in STAR_TABLES}
+    return _STARS.get((spark.sparkContext.applicationId, data_dir)) or store_star(spark, data_dir)
 
 
 def star_orphans(stored: dict[str, DataFrame]) -> DataFrame:
@@ -258,7 +291,7 @@ def star_orphans(stored: dict[str, DataFrame]) -> DataFrame:
 
 def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the keyed dimensions and the fact table; returns the stored fact table."""
-    return build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))["fact_registration"]
+    return store_star(spark, data_dir)["fact_registration"]
 
 
 def run_orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,6 +331,17 @@ def run_export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.snapshot_diff(C.clean_timed(spark, data_dir), C.registration_exports(spark, data_dir))
 
 
+def run_county_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that moved from each county to each other one."""
+    return fleet.county_moves(C.clean_timed(spark, data_dir))
+
+
+def run_monthly_fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet at the end of each month per county and vehicle type, stored as gold.fact_fleet_month."""
+    exports = C.registration_exports(spark, data_dir)
+    return write_table(fleet.monthly_fleet_snapshot(C.clean_timed(spark, data_dir), exports, CALENDAR_START, CALENDAR_END), "gold", "fact_fleet_month")
+
+
 def run_vehicles_per_export_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: vehicles carried, first-time vehicles and the running fleet."""
     exports = C.registration_exports(spark, data_dir)

@@ -509,3 +509,52 @@ SELECT export_id, exported_at,
        (SELECT count(*) FROM locations l WHERE l.place = r.place) AS new_locations,
        (SELECT count(*) FROM make_models m WHERE m.place = r.place) AS new_make_models
 FROM ranked r"""
+
+REGISTRATION_COLUMN_PROFILE_SQL = f"""WITH {BOUND_CTE}, """ + """counts AS (
+""" + " UNION ALL ".join(
+    f"""SELECT {i} AS position, '{c}' AS column_name, {_q(c)} AS v, count(*) AS n FROM bound GROUP BY {_q(c)}""" for i, c in enumerate(REGISTRATION_COLUMNS)
+) + """)
+SELECT position::INT AS position, column_name, sum(n)::BIGINT AS rows, coalesce(sum(n) FILTER (WHERE v IS NULL), 0)::BIGINT AS nulls,
+       count(v) AS distinct_values, min(length(v))::INT AS min_length, max(length(v))::INT AS max_length,
+       arg_min(v, (-n, v)) FILTER (WHERE v IS NOT NULL) AS top_value, coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0) AS top_count
+FROM counts GROUP BY position, column_name"""
+
+DIM_DAY_FOR_UPDATES_SQL = f"""WITH {BOUND_CTE},
+dates AS (SELECT {utc_date_sql('updated_at')} AS d FROM bound),
+days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS date FROM dates)
+SELECT date, strftime(date, '%Y%m%d')::INT AS date_key, day(date)::INT AS day_of_month,
+       CASE WHEN day(date) IN (1, 21, 31) THEN 'st' WHEN day(date) IN (2, 22) THEN 'nd' WHEN day(date) IN (3, 23) THEN 'rd' ELSE 'th' END AS day_suffix,
+       dayname(date) AS day_name, (dayofweek(date) + 1)::INT AS day_of_week, (dayofweek(date) IN (0, 6))::INT AS is_weekend,
+       weekofyear(date)::INT AS week_of_year, month(date)::INT AS month, monthname(date) AS month_name, quarter(date)::INT AS quarter,
+       year(date)::INT AS year, dayofyear(date)::INT AS day_of_year, ceil(day(date) / 7)::BIGINT AS week_of_month,
+       date_trunc('month', date)::DATE AS first_day_of_month, last_day(date) AS last_day_of_month
+FROM days"""
+
+# A vehicle's row with the greatest row_index in each export, with the export's place in time.
+STATES_CTE = f"""{CLEAN_CTE},
+states AS (SELECT c.*, exported_at FROM clean c JOIN registration_exports USING (export_id) WHERE dol_vehicle_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY dol_vehicle_id, export_id ORDER BY row_index DESC) = 1)"""
+
+COUNTY_MOVES_SQL = f"""WITH {STATES_CTE},
+named AS (SELECT dol_vehicle_id, exported_at, export_id, {standard_name_sql('county')} AS county FROM states),
+moves AS (SELECT dol_vehicle_id, lag(county) OVER (PARTITION BY dol_vehicle_id ORDER BY exported_at, export_id) AS from_county, county AS to_county
+          FROM named WHERE county <> '')
+SELECT from_county, to_county, count(*) AS moves, count(DISTINCT dol_vehicle_id) AS vehicles
+FROM moves WHERE from_county <> to_county GROUP BY ALL"""
+
+MONTHLY_FLEET_SNAPSHOT_SQL = f"""WITH {STATES_CTE},
+months AS (SELECT unnest(generate_series(greatest(date_trunc('month', min(exported_at)), TIMESTAMP '2020-01-01'),
+                                         least(date_trunc('month', max(exported_at)), TIMESTAMP '2030-01-01'), INTERVAL 1 MONTH)) AS m FROM registration_exports),
+known AS (SELECT m, county, electric_vehicle_type FROM months JOIN states ON exported_at < m + INTERVAL 1 MONTH
+          QUALIFY row_number() OVER (PARTITION BY m, dol_vehicle_id ORDER BY exported_at DESC, export_id DESC) = 1)
+SELECT m::DATE AS month_date, {standard_name_sql('county')} AS county, electric_vehicle_type, count(*) AS vehicles FROM known GROUP BY ALL"""
+
+VEHICLE_MASTER_RECORDS_SQL = f"""WITH clusters AS ({VEHICLE_IDENTITY_CLUSTERS_SQL}), {CLEAN_CTE},
+placed AS (SELECT * FROM clean JOIN registration_exports USING (export_id) JOIN clusters USING (dol_vehicle_id)),
+seen AS (SELECT cluster_id, count(DISTINCT dol_vehicle_id) AS vehicle_ids, min(exported_at) AS first_seen, max(exported_at) AS last_seen
+         FROM placed GROUP BY cluster_id)
+SELECT cluster_id, dol_vehicle_id, vin, make, model, model_year, electric_vehicle_type, county, city, s.vehicle_ids, first_seen, last_seen
+FROM placed JOIN seen s USING (cluster_id)
+QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY exported_at DESC, export_id DESC, row_index DESC) = 1"""
+
+INGEST_LARGE_EXPORT_SQL = f"WITH {BOUND_CTE} SELECT * EXCLUDE (export_id, row_index) FROM bound"

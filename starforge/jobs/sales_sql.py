@@ -38,7 +38,7 @@ def month_label_sql(x: str) -> str:
 
 LINES_CTE = f"""lines AS (
   SELECT file_name, line_no, line AS raw_line,
-         regexp_replace(regexp_replace(line, '^\ufeff', ''), '\\r$', '') AS text
+         regexp_replace(line, '\\r$', '') AS text
   FROM sales_csv_lines
 ), data AS (
   SELECT *, regexp_extract_all(text, '{_FIELD}', 1) AS fields FROM lines WHERE line_no <> 1 AND text <> ''

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs import common as C
 from starforge.jobs.registry import star_orphans
-from starforge.operators.quality import assert_passed, check_orphans, check_row_count
+from starforge.operators.quality import assert_passed, check_orphans
 from starforge.plans import calendar, current, descriptors, registrations, sales, star
 from starforge.plans.schema import LOCATION_ATTRIBUTES, MAKE_MODEL_ATTRIBUTES, REGISTRATION_COLUMNS, REGISTRATION_WIDTH
 from starforge.sources.jdbc import read_jdbc, write_jdbc
+from starforge.sources.loads import LoadedTables
 from starforge.sources.tables import LAYERS, create_layers, drop_name, path_exists, table_path, write_table
 
 CALENDAR_DAYS = 3654
@@ -44,17 +44,18 @@ def refresh_warehouse(spark: SparkSession, data_dir: str,
     if not all(resolved):
         raise ValueError("an input has an empty schema")
 
-    if expected_days is not None:
-        assert_passed(check_row_count(days, expected_days, "day_rows"))
-
-    stored: list[tuple[str, str, DataFrame]] = []
+    counts: list[tuple[str, str, int]] = []
 
     def store(df: DataFrame, layer: str, name: str) -> DataFrame:
-        table = write_table(df, layer, name)
-        stored.append((layer, name, table))
+        """Write a table; its rows are counted on the way."""
+        seen = Observation()
+        table = write_table(df.observe(seen, F.count("*").alias("rows")), layer, name)
+        counts.append((layer, name, seen.get.get("rows", 0)))
         return table
 
     b_day = store(days, "bronze", "day")
+    if expected_days is not None and counts[-1][2] != expected_days:
+        raise AssertionError(f"the calendar has {counts[-1][2]} days instead of {expected_days}")
     b_week = store(weeks, "bronze", "week")
     b_month = store(months, "bronze", "month")
     b_reg = store(bound, "bronze", "ev_registration")
@@ -76,16 +77,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str,
 
     assert_passed(star_orphans({"fact_registration": fact, "dim_location": g_loc, "dim_make_model": g_mm}))
 
-    counts = [
-        t.agg(F.count("*").alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
-        )
-        for layer, name, t in stored
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
 def run_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,28 +150,34 @@ def staged_rows(rows: DataFrame) -> DataFrame:
     return bound.select(F.col("export_id").alias("batch_id"), "row_index", *[f"`{c}`" for c in REGISTRATION_COLUMNS])
 
 
-STAGED_SCHEMA = ", ".join(
-    ["row_index int", *(f"`{c}` string" for c in REGISTRATION_COLUMNS), "load_id string", "batch_id bigint"]
-)
+STAGED_SCHEMA = ", ".join(["row_index int", *(f"`{c}` string" for c in REGISTRATION_COLUMNS), "batch_id bigint"])
+
+
+def staging_area(spark: SparkSession, layer: str, name: str) -> LoadedTables:
+    """The staged loads, each counted once its batches are logged."""
+    schema = lambda ddl: spark.createDataFrame([], ddl).schema
+    return LoadedTables(spark, table_path(spark, layer, name), {"batches": schema(STAGED_SCHEMA)}, schema("batch_id bigint"))
 
 
 def stage_batches(rows: DataFrame, layer: str = "staging", name: str = "ev_registration_batches") -> DataFrame:
     """Persistent staging: each export is kept as a batch of its own. A load
     adds its batches beside the earlier ones; ``read_batches`` takes each
     batch from the latest load that holds it, so a reload replaces only its
-    own batches and nothing is deleted."""
+    own batches and nothing is deleted. A load that stops before all its
+    batches are written hides none of the earlier ones."""
     spark = rows.sparkSession
-    create_layers(spark, [layer])
-    staged = staged_rows(rows).withColumn("load_id", F.lit(f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
-    staged.hint("rebalance", "batch_id").write.mode("append").partitionBy("load_id", "batch_id").parquet(table_path(spark, layer, name))
+    area = staging_area(spark, layer, name)
+    load_id = area.new_load()
+    written = area.write("batches", staged_rows(rows).hint("rebalance", "batch_id"), load_id, partition_by="batch_id")
+    area.record(written.select("batch_id").distinct(), load_id)
     return read_batches(spark, layer, name)
 
 
 def read_batches(spark: SparkSession, layer: str = "staging", name: str = "ev_registration_batches") -> DataFrame:
     """All staged batches, each from its latest load; a filter on batch_id prunes the files."""
-    loads = spark.read.schema(STAGED_SCHEMA).parquet(table_path(spark, layer, name))
-    latest = loads.groupBy("batch_id").agg(F.max("load_id").alias("load_id"))
-    return loads.join(latest, ["batch_id", "load_id"], "left_semi").drop("load_id")
+    area = staging_area(spark, layer, name)
+    latest = area.log().groupBy("batch_id").agg(F.max("load_id").alias("load_id"))
+    return area.read("batches").join(latest, ["batch_id", "load_id"], "left_semi").drop("load_id")
 
 
 def run_stage_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,12 @@ from starforge.functions import (
     point_lat_text,
     point_lon_text,
     standard_name,
+    trimmed,
     trimmed_upper,
     whole_number,
 )
 from starforge.operators.running import running_sum
+from starforge.plans.current import EXPORT_ORDER, latest_by
 
 
 def standardized_counts(df: DataFrame, name_cols: list[str], other: list[str],
@@ -42,6 +44,50 @@ def vehicles_by_county_and_type(current: DataFrame) -> DataFrame:
     ).select("county", "electric_vehicle_type", "vehicles")
 
 
+def with_standard_county(rows: DataFrame) -> DataFrame:
+    """``rows`` with the standard form of each county, found once per spelling."""
+    names = rows.select("county").distinct().select(F.col("county").alias("spelling"), standard_name("county").alias("standard"))
+    joined = rows.join(names, F.col("county").eqNullSafe(F.col("spelling")), "left")
+    return joined.select(*(F.col("standard").alias("county") if c == "county" else f"`{c}`" for c in rows.columns))
+
+
+def county_moves(clean_timed: DataFrame) -> DataFrame:
+    """How often vehicles moved from one standard county to another, and how
+    many vehicles did, between neighbouring exports that know their county."""
+    named = clean_timed.where("dol_vehicle_id IS NOT NULL")
+    states = latest_by(named, ["dol_vehicle_id", *EXPORT_ORDER], ["row_index"], ["county"])
+    known = with_standard_county(states).where("county != ''")
+    order = Window.partitionBy("dol_vehicle_id").orderBy(*EXPORT_ORDER)
+    moves = known.select("dol_vehicle_id", F.lag("county").over(order).alias("from_county"), F.col("county").alias("to_county"))
+    return moves.where("from_county != to_county").groupBy("from_county", "to_county").agg(
+        F.count("*").alias("moves"), F.count_distinct("dol_vehicle_id").alias("vehicles")
+    )
+
+
+def monthly_fleet_snapshot(clean_timed: DataFrame, exports: DataFrame, start: str, end: str) -> DataFrame:
+    """Vehicles per month, standard county and type, as known at each month's end.
+
+    A vehicle counts once in the month that first shows it in a county and
+    type, and is taken off there when a later month shows another. Running
+    sums of these changes are the fleet, so no month repeats all vehicles.
+    """
+    month = F.greatest(F.trunc("exported_at", "month"), F.lit(start).cast("date")).alias("month_date")
+    groups = ["county", "electric_vehicle_type"]
+    rows = clean_timed.where("dol_vehicle_id IS NOT NULL").where(F.trunc("exported_at", "month") <= F.lit(end).cast("date"))
+    latest = latest_by(rows.select("dol_vehicle_id", month, *EXPORT_ORDER, "row_index", *groups), ["dol_vehicle_id", "month_date"], [*EXPORT_ORDER, "row_index"], groups)
+    state = F.struct(*groups)
+    before = F.lag(state).over(Window.partitionBy("dol_vehicle_id").orderBy("month_date"))
+    changes = with_standard_county(latest).select("month_date", state.alias("state"), before.alias("before")).where(~F.col("state").eqNullSafe(F.col("before")))
+    each = F.array(F.struct(F.col("state"), F.lit(1).alias("change")), F.struct(F.col("before").alias("state"), F.lit(-1).alias("change")))
+    changed = changes.select("month_date", F.explode(each).alias("x")).where("x.state IS NOT NULL").groupBy("month_date", "x.state").agg(F.sum("x.change").alias("change"))
+    # A group's months run from its first change to the month of the latest export.
+    last = exports.agg(F.least(F.trunc(F.max("exported_at"), "month"), F.lit(end).cast("date"))).first()[0]
+    of_state = Window.partitionBy("state").orderBy("month_date")
+    until = F.coalesce(F.add_months(F.lead("month_date").over(of_state), -1), F.lit(last))
+    runs = changed.where(F.col("month_date") <= F.lit(last)).select("state", F.sum("change").over(of_state).alias("vehicles"), F.sequence("month_date", until, F.expr("INTERVAL 1 MONTH")).alias("months"))
+    return runs.where("vehicles > 0").select(F.explode("months").alias("month_date"), "state.*", "vehicles")
+
+
 def place_name_standardization(clean: DataFrame) -> DataFrame:
     """Distinct standard (county, city) pairs with the number of raw variants
     and of rows mapping to each."""
@@ -115,7 +161,7 @@ def district_type_pivot(current: DataFrame) -> DataFrame:
     t = F.col("electric_vehicle_type")
     bev = F.coalesce(t.endswith("(BEV)"), F.lit(False))
     phev = F.coalesce(t.endswith("(PHEV)"), F.lit(False))
-    return current.groupBy(F.trim("legislative_district").alias("legislative_district")).agg(
+    return current.groupBy(trimmed("legislative_district").alias("legislative_district")).agg(
         F.count(F.when(bev, 1)).alias("bev_vehicles"),
         F.count(F.when(phev, 1)).alias("phev_vehicles"),
         F.count(F.when(~bev & ~phev, 1)).alias("other_vehicles"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.graph import connected_components
+from starforge.plans.current import latest_by
 
 
 def vehicle_id_order(c: F.Column) -> F.Column:
@@ -55,3 +56,26 @@ def vehicle_identity_clusters(bound: DataFrame) -> DataFrame:
         .join(sizes, "cluster_id")
         .select(F.col("id").alias("dol_vehicle_id"), "cluster_id", "vehicle_ids", "sids")
     )
+
+
+MASTER_ATTRIBUTES = ["vin", "make", "model", "model_year", "electric_vehicle_type", "county", "city"]
+
+
+def vehicle_master_records(bound: DataFrame, clean_timed: DataFrame) -> DataFrame:
+    """One row per real vehicle: the attributes of its latest row, under
+    whichever of its ids, the number of ids and the first and last export.
+
+    ``bound`` links the ids. Rows are reduced to one per vehicle id before they
+    meet their cluster.
+    """
+    order = ["exported_at", "export_id", "row_index"]
+    named = clean_timed.where("dol_vehicle_id IS NOT NULL")
+    latest = latest_by(named, "dol_vehicle_id", order, [*order, *MASTER_ATTRIBUTES])
+    first = named.groupBy("dol_vehicle_id").agg(F.min("exported_at").alias("first_seen"))
+    clusters = vehicle_identity_clusters(bound).select("dol_vehicle_id", "cluster_id")
+    members = latest.join(first, "dol_vehicle_id").join(clusters, "dol_vehicle_id")
+    chosen = F.max_by(F.struct("dol_vehicle_id", *MASTER_ATTRIBUTES), F.struct(*order)).alias("latest")
+    found = members.groupBy("cluster_id").agg(
+        chosen, F.count("*").alias("vehicle_ids"), F.min("first_seen").alias("first_seen"), F.max("exported_at").alias("last_seen")
+    )
+    return found.select("cluster_id", "latest.*", "vehicle_ids", "first_seen", "last_seen")

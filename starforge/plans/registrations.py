@@ -94,6 +94,33 @@ def numeric_cell_audit(bound: DataFrame) -> DataFrame:
     return counted.select("column_name", "raw_value", lenient_int("raw_value").alias("parsed"), "rows")
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Missing and distinct values, text lengths and the most frequent value
+    of each of the 28 positions, over rows of that width.
+
+    Equal values are counted before they are shuffled, so a very frequent one
+    fills no task. Among equally frequent values the smallest is named.
+    """
+    spark = rows.sparkSession
+    cells = rows.where(F.size("cells") == REGISTRATION_WIDTH).select(F.posexplode("cells").alias("position", "value"))
+    counts = cells.groupBy("position", "value").agg(F.count("*").alias("n"))
+    known, length = F.col("value").isNotNull(), F.char_length("value")
+    profile = counts.groupBy("position").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~known, F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value"))).alias("top"),
+    )
+    names = spark.createDataFrame(list(enumerate(REGISTRATION_COLUMNS)), "position int, column_name string")
+    number = lambda c: F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0)).cast("bigint")
+    return names.join(profile, "position", "left").select(
+        "position", "column_name", number("rows").alias("rows"), number("nulls").alias("nulls"), number("distinct_values").alias("distinct_values"),
+        "min_length", "max_length", F.col("top.value").alias("top_value"), number(-F.col("top.n")).alias("top_count"),
+    )
+
+
 def utility_split_audit(bound: DataFrame) -> DataFrame:
     """Each distinct raw utility list with its first two entries, its piece
     count and how many rows hold it."""

@@ -11,7 +11,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
@@ -33,9 +32,10 @@ def numbered_lines(files: DataFrame, folder: str) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of delivered CSV files: the byte-order mark and a trailing
-    carriage return removed, line 1 (the header) and blank lines skipped."""
-    text = F.regexp_replace(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""), "\r$", "")
+    """Data lines of delivered CSV files: a trailing carriage return removed,
+    blank lines and line 1 skipped, which is the header and may begin with a
+    byte-order mark. Elsewhere that character is data."""
+    text = F.regexp_replace("line", "\r$", "")
     return (
         lines.select("file_name", "line_no", F.col("line").alias("raw_line"), text.alias("text"))
         .where((F.col("line_no") != 1) & (F.col("text") != ""))
