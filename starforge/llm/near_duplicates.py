@@ -105,6 +105,7 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int)
         part = np.zeros((len(left) + len(right), 2048), np.float32)
         part[row[a:b], column[a:b] - low] = 1
         common += part[: len(left)] @ part[len(left) :].T
+    common = common.astype(np.int64)  # so that a hundred times it stays exact
     union = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - common
     return 100 * common >= percent * union
 
