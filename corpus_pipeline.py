@@ -2,12 +2,14 @@
 
 Each stage takes the session, the documents that its predecessor kept and the
 data folder with the labels and benchmarks. All but the last return documents
-with unchanged columns; the last returns what the token files hold. Rows
-without a doc_id pass the filters that look documents up by it.
+with unchanged columns; the last returns what the token files hold. Filters
+judge every row by itself, also rows without a doc_id or with a repeated one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,27 +23,33 @@ from starforge.llm.toxicity import fit_toxicity, score_toxicity
 from starforge.sources.tables import read_input
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` without the rejected ids. Those are stored first, so that the
-    planner knows their size when it chooses the join."""
-    ids = Workspace(docs.sparkSession).store(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`docs` without the rows that `rejected` returns.
+
+    It sees each text under a number of its own. Numbered rows and rejected numbers are stored, so
+    that the numbers stay and the planner knows the sizes when it joins.
+    """
+    space = Workspace(docs.sparkSession)
+    rows = space.store(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("document")), "numbered")
+    numbers = space.store(rejected(rows.select(F.col("number").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("number")), "rejected")
+    return rows.join(numbers, "number", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that the classifier calls toxic."""
     network = fit_toxicity(docs, read_input(spark, data_dir, "labels"))
-    return without(docs, score_toxicity(docs, network).where("predicted = 1"))
+    return without(docs, lambda rows: score_toxicity(rows, network).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group of near-duplicates."""
+    return without(docs, lambda rows: near_duplicates(rows).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that contain benchmark passages."""
-    return without(docs, find_contamination(docs, read_input(spark, data_dir, "benchmark")).where(is_contaminated()))
+    benchmark = read_input(spark, data_dir, "benchmark")
+    return without(docs, lambda rows: find_contamination(rows, benchmark).where(is_contaminated()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
