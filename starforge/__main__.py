@@ -14,12 +14,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from starforge.jobs import insights, registry, sales, warehouse
+from starforge.jobs import incremental, insights, registry, sales, warehouse
 
 
 def jobs() -> dict:
     found = {}
-    for module in (registry, sales, warehouse, insights):
+    for module in (registry, sales, warehouse, insights, incremental):
         for name in dir(module):
             if name.startswith("run_"):
                 found[name[len("run_"):]] = getattr(module, name)
