@@ -17,9 +17,10 @@ from starforge.operators.quality import assert_passed, check_no_duplicates, chec
 from starforge.operators.spelling import close_names
 from starforge.plans import calendar, current, descriptors, fleet, registrations, star
 from starforge.plans.schema import ADDRESS_ATTRIBUTES, LOCATION_ATTRIBUTES, REGISTRATION_WIDTH
-from starforge.sources.tables import write_table
+from starforge.sources.tables import read_table, write_table
 
 CALENDAR_START, CALENDAR_END = star.CALENDAR_START, star.CALENDAR_END
+STAR_TABLES = ("dim_location", "dim_make_model", "fact_registration")
 
 
 # --- silver registrations and row audits -----------------------------------
@@ -201,6 +202,7 @@ def _store_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
 def run_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension, stored with its key as gold.dim_location."""
     stored = write_table(star.dim_location(C.clean(spark, data_dir)), "gold", "dim_location")
+    note_source(spark, data_dir, "dim_location")
     return stored.select(*LOCATION_ATTRIBUTES)
 
 
@@ -216,7 +218,9 @@ def run_dim_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dim_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make-and-model dimension with its surrogate key, stored as gold.dim_make_model."""
-    return write_table(star.dim_make_model(C.clean(spark, data_dir)), "gold", "dim_make_model")
+    stored = write_table(star.dim_make_model(C.clean(spark, data_dir)), "gold", "dim_make_model")
+    note_source(spark, data_dir, "dim_make_model")
+    return stored
 
 
 def run_discover_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,20 +269,28 @@ def build_star_schema(clean_with_updated: DataFrame) -> dict[str, DataFrame]:
     return stored
 
 
-_STARS: dict[tuple[str, str], dict[str, DataFrame]] = {}
+_SOURCES: dict[tuple[str, str], str] = {}
+
+
+def note_source(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Remember from which folder this session last wrote these gold tables."""
+    _SOURCES.update({(spark.sparkContext.applicationId, name): data_dir for name in names})
 
 
 def store_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build the star of a folder and remember its scans, whose files later
-    writes leave alone, also those of another folder's star."""
+    """Build and store the star schema of a folder."""
     stored = build_star_schema(C.clean(spark, data_dir, keep=["updated_at"]))
-    _STARS[spark.sparkContext.applicationId, data_dir] = stored
+    note_source(spark, data_dir, *STAR_TABLES)
     return stored
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The stored star schema; built first if this session has none of ``data_dir``."""
-    return _STARS.get((spark.sparkContext.applicationId, data_dir)) or store_star(spark, data_dir)
+    """The stored star schema; built first unless this session wrote all its
+    tables from ``data_dir``."""
+    sources = {_SOURCES.get((spark.sparkContext.applicationId, name)) for name in STAR_TABLES}
+    if sources != {data_dir} or not all(spark.catalog.tableExists(f"gold.{name}") for name in STAR_TABLES):
+        store_star(spark, data_dir)
+    return {name: read_table(spark, "gold", name) for name in STAR_TABLES}
 
 
 def star_orphans(stored: dict[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs import common as C
-from starforge.jobs.registry import star_orphans
+from starforge.jobs.registry import STAR_TABLES, note_source, star_orphans
 from starforge.operators.quality import assert_passed, check_orphans
 from starforge.plans import calendar, current, descriptors, registrations, sales, star
 from starforge.plans.schema import LOCATION_ATTRIBUTES, MAKE_MODEL_ATTRIBUTES, REGISTRATION_COLUMNS, REGISTRATION_WIDTH
@@ -75,6 +75,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str,
     fact = store(star.fact_registration(registrations.clean_registrations(b_reg, keep=["updated_at"])),
                  "gold", "fact_registration")
 
+    note_source(spark, data_dir, *STAR_TABLES)
     assert_passed(star_orphans({"fact_registration": fact, "dim_location": g_loc, "dim_make_model": g_mm}))
 
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")

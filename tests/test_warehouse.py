@@ -53,3 +53,11 @@ def test_orphans_of_the_stored_star_are_reported(spark, sf_small):
     write_table(fact.withColumn("location_key", F.lit("unknown")), "gold", "fact_registration")
     assert [r.dimension for r in registry.run_orphan_fact_keys(spark, sf_small).where("NOT passed").collect()] == ["location"]
     registry.run_build_star_schema(spark, sf_small)
+
+
+def test_checks_judge_the_star_of_their_own_folder(spark, sf_small, sf_mid):
+    registry.run_build_star_schema(spark, sf_small)
+    registry.run_dim_location(spark, sf_mid)
+    assert registry.run_orphan_fact_keys(spark, sf_small).where("passed").count() == 2
+    registry.run_build_star_schema(spark, sf_mid)
+    assert registry.run_check_fact_row_count(spark, sf_small).first().passed
