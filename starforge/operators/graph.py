@@ -1,16 +1,16 @@
 """Connected components of a large graph by alternating star contraction.
 
-Every round links each node's neighbours to the smallest of them, first the
-larger ones and then the smaller ones, until each component is a star around
-its smallest node. Chains shrink by a constant factor in a round, so the
-number of rounds grows with the logarithm of the longest path. Each round's
-edges are checkpointed to shared storage, so a lost executor costs the
-current round only.
+Every edge points from a node to a smaller one. A round first moves the end of
+each edge on to that end's own smallest neighbour, then links all neighbours of
+a node to the smallest of them, until each component is a star around its
+smallest node. Chains shrink by a constant factor in a round, so the number of
+rounds grows with the logarithm of the longest path. Each round's edges are
+checkpointed to shared storage, so a lost executor costs the current round only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,13 +42,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     big, small = F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
     edges = edges.where("src != dst").select(big, small).distinct().checkpoint()
     state = _fingerprint(edges)
+    least = F.min("b").over(Window.partitionBy("a"))
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        moved = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        onward = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("next"))
+        moved = edges.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b")).withColumn("least", least)
+        edges = moved.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")).distinct().checkpoint()
         before, state = state, _fingerprint(edges)
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
