@@ -321,6 +321,31 @@ def run_upsert_current_registrations(spark: SparkSession, data_dir: str) -> Data
     return write_table(C.current(spark, data_dir), "silver", "current_registration")
 
 
+def is_draft() -> F.Column:
+    """Whether an export was published under a draft view."""
+    return F.col("view_id").endswith("-draft")
+
+
+def run_withdraw_draft_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take draft exports back out of silver.current_registration; returns the
+    vehicles they had last changed, with what the other exports say of them."""
+    before = run_upsert_current_registrations(spark, data_dir)
+    drafts = C.registration_exports(spark, data_dir).where(is_draft()).select("export_id")
+    if not drafts.take(1):
+        return current.withdrawal_report(before, before, drafts)
+    after = write_table(current.withdraw_exports(before, C.clean_timed(spark, data_dir), drafts), "silver", "current_registration")
+    return current.withdrawal_report(before, after, drafts)
+
+
+def run_build_utility_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current vehicles linked to all their utilities, stored as
+    gold.bridge_vehicle_utility beside gold.dim_utility; returns the bridge."""
+    bridge = write_table(star.utility_bridge(C.clean_timed(spark, data_dir, keep=("electric_utility",))), "gold", "bridge_vehicle_utility")
+    utilities = write_table(star.distinct_rows(bridge, ["utility_key", "utility"]), "gold", "dim_utility")
+    assert_passed(check_orphans(bridge, utilities, "utility_key", "utility"))
+    return bridge
+
+
 def run_registration_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of every vehicle over all exports, stored as
     silver.registration_history."""

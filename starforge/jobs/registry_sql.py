@@ -218,6 +218,31 @@ SELECT dol_vehicle_id, export_id, exported_at, updated_at, vin, county, city, st
        congressional_districts, legislative_district_boundary
 FROM cur"""
 
+WITHDRAW_DRAFT_EXPORTS_SQL = f"""WITH {CURRENT_CTE},
+drafts AS (SELECT export_id FROM registration_exports WHERE suffix(view_id, '-draft')),
+others AS (
+  SELECT * FROM timed WHERE export_id NOT IN (FROM drafts)
+  QUALIFY row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY exported_at DESC, export_id DESC, row_index DESC) = 1
+)
+SELECT c.dol_vehicle_id, c.export_id AS withdrawn_export_id,
+       CASE WHEN o.dol_vehicle_id IS NULL THEN 'removed' ELSE 'restored' END AS action,
+       o.export_id, o.county, o.city, o.make, o.model, o.electric_range, o.electric_utility_0
+FROM cur c LEFT JOIN others o USING (dol_vehicle_id) WHERE c.export_id IN (FROM drafts)"""
+
+BUILD_UTILITY_BRIDGE_SQL = f"""WITH {BOUND_CTE},
+chosen AS (
+  SELECT dol_vehicle_id, electric_utility FROM bound JOIN registration_exports USING (export_id)
+  WHERE dol_vehicle_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY exported_at DESC, export_id DESC, row_index DESC) = 1
+), pieces AS (
+  SELECT DISTINCT dol_vehicle_id, utility FROM (
+    SELECT dol_vehicle_id, trim(unnest(string_split_regex(electric_utility, '[|]{{1,2}}')), ' 	
+') AS utility FROM chosen)
+  WHERE utility <> ''
+), linked AS (SELECT dol_vehicle_id, utility FROM chosen LEFT JOIN pieces USING (dol_vehicle_id))
+SELECT dol_vehicle_id, {surrogate_key_sql('utility')} AS utility_key, utility,
+       1.0::DOUBLE / count(*) OVER (PARTITION BY dol_vehicle_id) AS weight FROM linked"""
+
 VEHICLES_BY_MAKE_MODEL_YEAR_SQL = f"""WITH {CURRENT_CTE}
 SELECT upper(trim(make)) AS make, model, {lenient_int_sql('model_year')} AS model_year, count(*) AS vehicles
 FROM cur GROUP BY 1, 2, 3"""

@@ -108,3 +108,17 @@ def run_sales_vs_registrations_by_make(spark: SparkSession, data_dir: str) -> Da
     """Units sold next to vehicles registered per make."""
     long = sales.unpivot_monthly_sales(C.sales_wide(spark, data_dir))
     return sales.sales_vs_registrations_by_make(long, C.current(spark, data_dir, ["make"]))
+
+
+def run_conform_make_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of makes and models in registrations and sales with its
+    shared key, stored as gold.make_model_spelling beside the dimension
+    gold.dim_shared_make_model; returns the spellings."""
+    sources = {
+        "registrations": C.clean(spark, data_dir),
+        "sales_csv": sales_rows(spark, data_dir),
+        "sales_wide": C.sales_wide(spark, data_dir),
+    }
+    spellings = write_table(star.conformed_make_models(sources), "gold", "make_model_spelling")
+    write_table(star.distinct_rows(spellings, ["make_model_key", "make_std", "model_std"]), "gold", "dim_shared_make_model")
+    return star.with_shared(spellings, "registrations")

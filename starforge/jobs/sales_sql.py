@@ -6,7 +6,7 @@ double-quoted section (doubled quotes inside) or a run of non-commas.
 
 from __future__ import annotations
 
-from starforge.jobs.registry_sql import CURRENT_CTE, MAKE_MODEL_KEY_SQL, lenient_int_sql
+from starforge.jobs.registry_sql import BOUND_CTE, CURRENT_CTE, MAKE_MODEL_KEY_SQL, lenient_int_sql, standard_name_sql, surrogate_key_sql
 from starforge.functions.dates import ENGLISH_MONTHS, FRENCH_MONTHS
 
 _FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -149,3 +149,16 @@ FROM latest"""
 
 INGEST_SALES_FILES_SQL = f"""WITH {LINES_CTE}
 SELECT file_name, make, model, logo, date, sales FROM parsed"""
+
+CONFORM_MAKE_MODELS_SQL = f"""WITH {BOUND_CTE}, {LINES_CTE},
+named AS (
+  SELECT 'registrations' AS source, make, model FROM bound
+  UNION ALL SELECT 'sales_csv', make, model FROM parsed
+  UNION ALL SELECT 'sales_wide', make, model FROM sales_wide
+), spelled AS (
+  SELECT source, make, model, {standard_name_sql('make')} AS make_std, {standard_name_sql('model')} AS model_std, count(*) AS rows
+  FROM named GROUP BY source, make, model
+)
+SELECT source, make, model, make_std, model_std, {surrogate_key_sql('make_std', 'model_std')} AS make_model_key,
+       bool_or(source = 'registrations') OVER same AND bool_or(source <> 'registrations') OVER same AS shared, rows
+FROM spelled WHERE make_std NOT IN ('', 'TOTAL') WINDOW same AS (PARTITION BY make_std, model_std)"""

@@ -175,3 +175,28 @@ def snapshot_diff(clean_timed: DataFrame, exports: DataFrame) -> DataFrame:
         .when(~F.col("a").eqNullSafe(F.col("b")), F.lit("changed"))
     )
     return per_vehicle.select("dol_vehicle_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+def withdraw_exports(stored: DataFrame, clean_timed: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The current-state table ``stored`` as if the ``withdrawn`` exports
+    (export_id) had never arrived.
+
+    Only vehicles whose row came from one of them are looked up again in the
+    other exports; all other rows are taken over as they are.
+    """
+    affected = stored.join(withdrawn, "export_id", "left_semi").select("dol_vehicle_id")
+    others = clean_timed.join(withdrawn, "export_id", "left_anti").join(affected, "dol_vehicle_id", "left_semi")
+    return stored.join(withdrawn, "export_id", "left_anti").select(*stored.columns).unionByName(current_registrations(others))
+
+
+WITHDRAWAL_COLUMNS = ["export_id", "county", "city", "make", "model", "electric_range", "electric_utility_0"]
+
+
+def withdrawal_report(before: DataFrame, after: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Each vehicle whose row came from a withdrawn export, with its row in the
+    table after the withdrawal, or NULLs where no other export has it."""
+    affected = before.join(withdrawn, "export_id", "left_semi").select("dol_vehicle_id", F.col("export_id").alias("withdrawn_export_id"))
+    action = F.when(F.col("export_id").isNull(), "removed").otherwise("restored").alias("action")
+    return affected.join(after.select("dol_vehicle_id", *WITHDRAWAL_COLUMNS), "dol_vehicle_id", "left").select(
+        "dol_vehicle_id", "withdrawn_export_id", action, *WITHDRAWAL_COLUMNS
+    )
