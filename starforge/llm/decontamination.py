@@ -143,7 +143,8 @@ def find_windows(words: Words, index: Windows, maybe: np.ndarray) -> tuple[np.nd
     return begin[same], window[same]
 
 
-def _search(frame: DataFrame, index: Windows) -> DataFrame:
+def _search(frame: DataFrame, index: Windows, keep_texts: bool) -> DataFrame:
+    """Add the occurrences of a block's windows; texts return only if another block needs them."""
     shared = frame.sparkSession.sparkContext.broadcast(index)
     hit = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
@@ -163,9 +164,10 @@ def _search(frame: DataFrame, index: Windows) -> DataFrame:
                     hits[row + i] += [{"start": int(b - words.first[i]), "length": int(n)} for b, n in zip(begin[own], index.lengths[window[own]], strict=True)]
                     names = {index.names[k] for w in found for k in index.items[index.item_first[w] : index.item_first[w + 1]]}
                     items[row + i] = sorted(names.union(items[row + i]))
+            texts = batch.column("text") if keep_texts else pa.nulls(len(batch), pa.string())
             total = pa.array(np.concatenate(counts) if counts else [], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), total, pa.array(hits, hit), pa.array(items, pa.list_(pa.string()))],
+                [batch.column("doc_id"), texts, total, pa.array(hits, hit), pa.array(items, pa.list_(pa.string()))],
                 ["doc_id", "text", "n_words", "hits", "items"],
             )
 
@@ -185,10 +187,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     space = Workspace(docs.sparkSession)
     nothing = "CAST(doc_id AS LONG) doc_id", "text", "0L n_words", "CAST(ARRAY() AS ARRAY<STRUCT<start: INT, length: INT>>) hits", "CAST(ARRAY() AS ARRAY<STRING>) items"
     frame = docs.selectExpr(*nothing)
-    for number, (names, words) in enumerate(item_blocks(benchmark, block_words)):
-        if number:
-            frame = space.store(frame, f"block-{number}")
+    blocks = item_blocks(benchmark, block_words)
+    block, number = next(blocks), 0
+    while block:
+        (names, words), block = block, next(blocks, None)
         vocabulary = np.unique(words.hashes)
-        frame = _search(frame, build_windows(names, words, window, vocabulary, corpus_counts(docs, vocabulary)))
+        index = build_windows(names, words, window, vocabulary, corpus_counts(docs, vocabulary))
+        frame = _search(frame, index, keep_texts=block is not None)
+        if block:
+            number += 1
+            frame = space.store(frame, f"block-{number}")
     inside = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))))
     return frame.select("doc_id", "n_words", F.size(inside).cast("long").alias("n_hit"), "hits", "items")
