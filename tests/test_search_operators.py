@@ -31,6 +31,13 @@ def test_keys_equal_a_search_of_all_sets(spark):
     assert minimal_keys(table.limit(0)) == [(n,) for n in names]
 
 
+def test_a_wide_key_is_found_without_trying_its_parts(spark):
+    names = [f"c{i}" for i in range(20)]
+    rows = [tuple(int(i == j) for i in range(20)) for j in range(21)]
+    table = spark.createDataFrame(rows, ", ".join(f"{n} int" for n in names))
+    assert minimal_keys(table) == [tuple(names)]
+
+
 def test_close_names_equal_a_comparison_of_all_pairs(spark):
     pick = random.Random(2)
     names = {"", "A", "É", "AB", "BA", "X", "LONG NAME", "LONG MANE", "LONGNAME", "\U0001f600B"}
