@@ -123,7 +123,7 @@ def build_index(docs: DataFrame, text_bytes: int = TEXT_BYTES) -> Index:
                     yield _packed(found | {"doc_ids": ids[row : row + len(sizes)]}, _POSTINGS, documents=np.count_nonzero(sizes), words=sizes.sum())
 
     named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    postings = space.store(named.mapInArrow(collect, _schema(_POSTINGS, ", documents long, words long")), "postings")
+    postings = space.store(named.mapInArrow(collect, _schema(_POSTINGS, ", documents long, words long")), "postings", large_rows=True)
     documents, words = postings.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.sum("words")).first()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +135,7 @@ def build_index(docs: DataFrame, text_bytes: int = TEXT_BYTES) -> Index:
                 joint = joint_impacts(first, held, impact, chosen, len(row["sizes"]))
                 yield _packed(row | {"impacts": impact, "peaks": np.maximum.reduceat(impact, first[:-1]), "frequent": chosen, "joint": joint}, _BLOCK)
 
-    return Index(space.store(postings.select(*_POSTINGS).mapInArrow(weigh, _schema(_BLOCK)), "index"), documents)
+    return Index(space.store(postings.select(*_POSTINGS).mapInArrow(weigh, _schema(_BLOCK)), "index", large_rows=True), documents)
 
 
 def remaining_bounds(peaks: list[int], weights: list[int], heights: list[int], slots: list[int], joint: np.ndarray | None) -> list[int]:

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.operators.graph import ensure_checkpoint_dir
 
 
+#: Parquet settings: size of a row group, rows between two looks at it, and no largest and
+#: smallest values, which a task would keep until its file is complete.
+LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.column.statistics.enabled": False}
+
+
 class Workspace:
     """A new folder under the session's checkpoint directory.
 
@@ -22,10 +27,14 @@ class Workspace:
         self.spark = spark
         self.path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
 
-    def store(self, frame: DataFrame, name: str) -> DataFrame:
-        """Write a DataFrame once and return a scan of what was written."""
+    def store(self, frame: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+        """Write a DataFrame once and return a scan of what was written.
+
+        With `large_rows`, of megabytes each, files are flushed every few rows.
+        Otherwise a task would hold at least a hundred rows to write or read them.
+        """
         target = f"{self.path}/{name}"
-        frame.write.parquet(target)
+        frame.write.options(**LARGE_ROWS if large_rows else {}).parquet(target)
         return self.spark.read.schema(frame.schema).parquet(target)
 
 

@@ -6,9 +6,11 @@ import random
 import re
 
 import numpy as np
+from pyarrow.parquet import ParquetFile
 import pytest
 
 from starforge.llm import search as S
+from starforge.llm.storage import file_system
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -72,3 +74,13 @@ def test_no_documents_or_items(spark):
     assert [tuple(r)[:3] for r in S.search(S.build_index(docs), items).collect()] == [("x", 1, 1)]
     assert S.search(S.build_index(docs.limit(0)), items).collect() == []
     assert S.search(S.build_index(docs), items.limit(0)).collect() == []
+
+
+def test_tasks_hold_few_blocks_of_the_index_at_once(spark):
+    words = " ".join(f"w{i}" for i in range(300_000))
+    docs = spark.createDataFrame([(i, words) for i in range(4)], "doc_id long, text string").coalesce(1)
+    files = S.build_index(docs, text_bytes=1 << 20).blocks.inputFiles()
+    stored = [ParquetFile(file_system(path)[1]).metadata for path in files]
+    groups = [stats.row_group(i) for stats in stored for i in range(stats.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 4 and max(group.num_rows for group in groups) <= 2
+    assert not any(group.column(i).is_stats_set for group in groups for i in range(group.num_columns))
