@@ -4,11 +4,15 @@ Words are embedded by two hashes each, so that two words are confused only if
 both collide. Filters of several widths slide over a text, the largest answer
 of each is kept, and a logistic layer turns them into a score. Thresholds are
 set for each language, which is told from the letters of the text itself.
+
+All labelled texts are learned from. In every round each task improves a copy
+of the network on its own texts, and the mean of all changes is applied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.storage import Workspace
 from starforge.llm.words import byte_table, find_words, text_blocks
 
-#: Bounds of the training sample: rows of each label, and words of a text.
-TRAIN_ROWS = 4000
-TRAIN_WORDS = 20_000
+#: About how many texts one task learns from, and into how many parts it cuts its changes.
+TASK_ROWS = 40_000
+PARTS = 64
 FOLDS = 5
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 17, 8, (1, 2, 3), 8
-EPOCHS, BATCH, RATE = 12, 64, 0.1
+EPOCHS, BATCH, BATCH_WORDS, RATE = 12, 64, 1_000_000, 0.1
+#: Steps between the outputs that thresholds are chosen from.
+OUTPUT_STEP = 0.01
 LETTERS = {"fr": "éèêàçùœ", "es": "ñóíáú¿¡", "de": "äöüß"}
 _WORD_BYTES = {*b"0123456789", *range(65, 91), *range(97, 123), *range(0x80, 0x100)}
 _WORDS = byte_table(bytes(set(range(256)) - _WORD_BYTES))
@@ -50,14 +57,14 @@ class Network:
     filters: list[np.ndarray]  # for each width: (width, SIZE, FILTERS)
     shifts: np.ndarray
     output: np.ndarray
-    bias: float = 0.0
+    bias: np.ndarray
     thresholds: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def initial(cls, seed: int = 0) -> Network:
         random = np.random.default_rng(seed)
         draw = lambda scale, *shape: random.normal(0, scale, shape).astype(np.float32)
-        return cls(draw(0.05, 2 * BUCKETS, SIZE), [draw(0.5, w, SIZE, FILTERS) for w in WIDTHS], np.zeros(len(WIDTHS) * FILTERS, np.float32), np.abs(draw(0.3, len(WIDTHS) * FILTERS)))
+        return cls(draw(0.05, 2 * BUCKETS, SIZE), [draw(0.5, w, SIZE, FILTERS) for w in WIDTHS], np.zeros(len(WIDTHS) * FILTERS, np.float32), np.abs(draw(0.3, len(WIDTHS) * FILTERS)), np.zeros(1, np.float32))
 
     def answers(self, buckets: np.ndarray) -> list[np.ndarray]:
         """Answers of the filters at each word; sequences may span texts."""
@@ -93,57 +100,104 @@ class Network:
         return self.pooled(self.answers(buckets), first)[0] @ self.output + self.bias
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Network:
-    """Fit a network to texts (word hashes) and labels 0 or 1 by adaptive gradient steps."""
-    net, random = Network.initial(seed), np.random.default_rng(seed)
-    past = {"words": np.full(len(net.words), 1e-2, np.float32), "shifts": 1e-2, "output": 1e-2, "bias": 1e-2, **{i: 1e-2 for i in range(len(WIDTHS))}}
+@dataclass
+class Training:
+    """A network, and for each of its weights the sum of squared gradients so far.
+
+    Both embeddings of a word share one such sum for all their components.
+    """
 
-    def step(name, gradient):
-        past[name] = past[name] + gradient**2
-        return RATE * gradient / np.sqrt(past[name])
+    net: Network
+    past: Network
 
-    for _ in range(EPOCHS):
-        order = random.permutation(len(texts))
-        for low in range(0, len(order), BATCH):
-            batch = order[low : low + BATCH]
+    @classmethod
+    def initial(cls) -> Training:
+        net = Network.initial()
+        full = lambda x: np.full(x.shape, 1e-2, np.float32)
+        return cls(net, Network(full(net.words[:, :1]), [full(f) for f in net.filters], full(net.shifts), full(net.output), full(net.bias)))
+
+    def _small(self) -> list[np.ndarray]:
+        return [x for part in (self.net, self.past) for x in (*part.filters, part.shifts, part.output, part.bias)]
+
+    def table(self) -> np.ndarray:
+        """All numbers in rows: one for each embedding, then the other weights."""
+        small = np.concatenate([x.ravel() for x in self._small()])
+        small = np.pad(small, (0, -len(small) % (SIZE + 1))).reshape(-1, SIZE + 1)
+        return np.concatenate([np.hstack([self.net.words, self.past.words]), small])
+
+    def add(self, change: np.ndarray) -> None:
+        """Add a change of the whole table."""
+        words, rest = change[: len(self.net.words)], change[len(self.net.words) :].ravel()
+        self.net.words += words[:, :SIZE]
+        self.past.words += words[:, SIZE:]
+        for x in self._small():
+            x += rest[: x.size].reshape(x.shape)
+            rest = rest[x.size :]
+
+    def learn(self, texts: list[np.ndarray], labels: np.ndarray, order: np.ndarray) -> None:
+        """Take adaptive gradient steps over texts (word hashes) and labels 0 or 1."""
+        net, past = self.net, self.past
+
+        def step(weights, seen, gradient):
+            seen += gradient**2
+            weights -= RATE * gradient / np.sqrt(seen)
+
+        for batch in mini_batches(order, [len(t) for t in texts]):
             buckets = word_buckets(np.concatenate([texts[i] for i in batch]))
             first = np.cumsum([0, *(len(texts[i]) for i in batch)])
             if not first[-1]:
                 continue
             best, where = net.pooled(net.answers(buckets), first, places=True)
-            error = (1 / (1 + np.exp(-(best @ net.output + net.bias))) - labels[batch]) / len(batch)
+            error = ((1 / (1 + np.exp(-(best @ net.output + net.bias))) - labels[batch]) / len(batch)).astype(np.float32)
             back = np.outer(error, net.output) * (best > 0)
-            net.output -= step("output", best.T @ error)
-            net.bias -= float(step("bias", error.sum()))
-            net.shifts -= step("shifts", back.sum(0))
+            step(net.output, past.output, best.T @ error)
+            step(net.bias, past.bias, error.sum())
+            step(net.shifts, past.shifts, back.sum(0))
             rows, gradients = [], []
             for n, width in enumerate(WIDTHS):
                 text, unit = np.nonzero(back[:, n * FILTERS : (n + 1) * FILTERS])
                 at, slope = where[text, n * FILTERS + unit], back[text, n * FILTERS + unit]
+                by_unit = np.where(unit[:, None] == np.arange(FILTERS), slope[:, None], 0)
                 change = np.zeros_like(net.filters[n])
                 for k in range(width):
                     vectors = net.words[buckets[0, at + k]] + net.words[buckets[1, at + k]]
-                    np.add.at(change[k].T, unit, vectors * slope[:, None])
+                    change[k] = vectors.T @ by_unit
                     own = net.filters[n][k].T[unit] * slope[:, None]
                     rows += [buckets[0, at + k], buckets[1, at + k]]
                     gradients += [own, own]
-                net.filters[n] -= step(n, change).astype(np.float32)
-            touched, place = np.unique(np.concatenate(rows), return_inverse=True)
-            total = np.zeros((len(touched), SIZE), np.float32)
-            np.add.at(total, place, np.concatenate(gradients))
-            past["words"][touched] += (total**2).sum(1)
-            net.words[touched] -= RATE * total / np.sqrt(past["words"][touched])[:, None]
-    return net
-
-
-def best_threshold(logits: np.ndarray, labels: np.ndarray, clean_weight: float) -> float:
-    """Output that separates the labels with the best F1 score."""
+                step(net.filters[n], past.filters[n], change)
+            rows = np.concatenate(rows)
+            if not len(rows):
+                continue
+            sort = np.argsort(rows, kind="stable")
+            touched, begin = np.unique(rows[sort], return_index=True)
+            total = np.add.reduceat(np.concatenate(gradients)[sort], begin)
+            past.words[touched] += (total**2).sum(1, keepdims=True)
+            net.words[touched] -= RATE * total / np.sqrt(past.words[touched])
+
+
+def mini_batches(order: np.ndarray, sizes: list[int]) -> Iterator[list[int]]:
+    """Texts in this order, in batches that are bounded in texts and in words."""
+    batch, words = [], 0
+    for i in order:
+        if batch and (len(batch) == BATCH or words + sizes[i] > BATCH_WORDS):
+            yield batch
+            batch, words = [], 0
+        batch.append(i)
+        words += sizes[i]
+    if batch:
+        yield batch
+
+
+def best_threshold(logits: np.ndarray, counts: np.ndarray, clean_weight: float) -> float:
+    """Output that separates the labels with the best F1 score.
+
+    `counts` has the clean and the toxic texts with each of these distinct outputs.
+    """
     order = np.argsort(-logits)
-    logits, hit = logits[order], labels[order] == 1
-    found, wrong = np.cumsum(hit), np.cumsum(~hit) * clean_weight
-    quality = 2 * found / (found + wrong + hit.sum())
-    quality[:-1][logits[:-1] == logits[1:]] = 0  # no threshold fits between equal outputs
-    at = int(quality.argmax())
+    logits, (clean, toxic) = logits[order], counts[order].T
+    found, wrong = np.cumsum(toxic), np.cumsum(clean) * clean_weight
+    at = int((2 * found / (found + wrong + toxic.sum())).argmax())
     return float(logits[at] + logits[min(at + 1, len(logits) - 1)]) / 2
 
 
@@ -152,55 +206,102 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return labels.where(f"toxic IN (0, 1) AND doc_id IS NOT NULL AND crc32(CAST(doc_id AS STRING)) % {FOLDS} != 0")
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int = 0) -> pa.Table:
-    """(draw, toxic, language, words) of at most `rows` usable texts of each label."""
+def training_texts(docs: DataFrame, labels: DataFrame, tasks: int, seed: int = 0) -> DataFrame:
+    """(draw, toxic, language, words) of all texts with usable labels, shuffled into `tasks` parts."""
     usable = usable_labels(labels).select("doc_id", "toxic", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-    chosen = [usable.where(F.col("toxic") == label).orderBy("draw", "doc_id").limit(rows) for label in (0, 1)]
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("draw", "toxic", "text")
+    texts = docs.select("doc_id", "text").join(usable, "doc_id").select("draw", F.col("toxic").cast("int"), "text")
+    texts = texts.repartition(tasks, "draw").sortWithinPartitions("draw", "toxic", F.xxhash64("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = []
-            for _, data, offsets in text_blocks(batch.column("text")):
+            for row, data, offsets in text_blocks(batch.column("text")):
                 found = find_words(data, offsets, _WORDS)
-                words += [found.hashes[a:b].tobytes() for a, b in zip(found.first, found.first[1:], strict=False)]
-            groups = [language_of(t.as_py() or "") for t in batch.column("text")]
-            out = pa.RecordBatch.from_arrays(
-                [batch.column("draw"), batch.column("toxic").cast(pa.int32()), pa.array(groups, pa.string()), pa.array(words, pa.binary())],
-                ["draw", "toxic", "language", "words"],
-            )
-            yield out.filter(pa.array([len(w) <= 8 * TRAIN_WORDS for w in words], pa.bool_()))
+                part = batch.slice(row, len(found.first) - 1)
+                groups = [language_of(t.as_py() or "") for t in part.column("text")]
+                words = pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(found.hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("draw"), part.column("toxic"), pa.array(groups, pa.string()), words], ["draw", "toxic", "language", "words"])
+
+    return texts.mapInArrow(hashed, "draw long, toxic int, language string, words array<long>")
+
+
+def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Word hashes of each text of a batch."""
+    words = batch.column("words")
+    first, hashes = words.offsets.to_numpy(), words.values.to_numpy().view(np.uint64)
+    return [hashes[a:b] for a, b in zip(first, first[1:], strict=False)]
+
+
+def mean_change(table: pa.Table) -> pa.Table:
+    """Mean of the tasks' changes to one part; each row's over the tasks that changed it."""
+    total, tasks = 0, 0
+    for value in table["change"]:
+        change = np.frombuffer(value.as_py(), np.float32).reshape(-1, SIZE + 1)
+        total, tasks = total + change, tasks + change.any(1, keepdims=True)
+    mean = (total / np.maximum(tasks, 1)).astype(np.float32)
+    return pa.table({"part": table["part"][:1], "change": pa.array([mean.tobytes()], pa.binary())})
+
+
+def train(texts: DataFrame) -> Network:
+    """Fit a network to texts (toxic, words) in rounds over all of them."""
+    training = Training.initial()
+    for number in range(EPOCHS):
+        shared = texts.sparkSession.sparkContext.broadcast(training)
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
+            own, random = deepcopy(shared.value), np.random.default_rng(number)
+            for batch in batches:
+                own.learn(_texts(batch), batch.column("toxic").to_numpy(), random.permutation(batch.num_rows))
+            parts = np.array_split(own.table() - shared.value.table(), PARTS)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "change"])
+
+        changes = texts.select("toxic", "words").mapInArrow(learn, "part int, change binary")
+        means = changes.groupBy("part").applyInArrow(mean_change, "part int, change binary").toArrow().sort_by("part")
+        training.add(np.concatenate([np.frombuffer(c.as_py(), np.float32) for c in means["change"]]).reshape(-1, SIZE + 1))
+        shared.destroy()
+    return training.net
+
+
+def count_outputs(texts: DataFrame, net: Network) -> pa.Table:
+    """How many texts of each language and label have each output, in steps of OUTPUT_STEP."""
+    shared = texts.sparkSession.sparkContext.broadcast(net)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits = [shared.value.logits(word_buckets(t), np.array([0, len(t)]))[0] for t in _texts(batch)]
+            steps = np.round(np.clip(np.array(logits, float), -500, 500) / OUTPUT_STEP).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("aside"), batch.column("language"), batch.column("toxic"), pa.array(steps)], ["aside", "language", "toxic", "step"])
 
-    return texts.mapInArrow(hashed, "draw long, toxic int, language string, words binary").toArrow().sort_by("draw")
+    outputs = texts.mapInArrow(answer, "aside boolean, language string, toxic int, step long")
+    return outputs.groupBy("aside", "language", "step").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).toArrow()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Network:
-    """Train on a bounded sample of the labelled rows and set the thresholds.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, task_rows: int = TASK_ROWS) -> Network:
+    """Train on all texts with usable labels and set the thresholds.
 
-    `rows` bounds the sample for each label, TRAIN_WORDS the words of a text
-    in it. A fifth of the sample only serves to set the thresholds. Without
-    labels of both kinds the network answers the same for every text.
+    A task learns from about `task_rows` texts. A fifth of the texts only
+    serves to set the thresholds. Without labels of both kinds the network
+    answers the same for every text.
     """
-    sample = training_sample(docs, labels, rows)
-    toxic = sample["toxic"].to_numpy()
-    if len(set(toxic.tolist())) < 2:
+    tasks = 1 + usable_labels(labels).count() // task_rows
+    texts = Workspace(docs.sparkSession).store(training_texts(docs, labels, tasks), "texts").withColumn("aside", F.expr(f"pmod(draw, {FOLDS}) = 0"))
+    if texts.select("toxic").distinct().count() < 2:
         net = Network.initial()
         net.output[:] = 0
         net.thresholds = {"": 1.0}
         return net
-    texts = [np.frombuffer(w.as_py(), np.uint64) for w in sample["words"]]
-    languages = np.array(sample["language"].to_pylist())
-    aside = np.arange(len(texts)) % FOLDS == 0
-    net = train([t for t, a in zip(texts, aside, strict=True) if not a], toxic[~aside])
-    logits = np.array([net.logits(word_buckets(t), np.array([0, len(t)]))[0] for t in texts])
-    counts = {r["toxic"]: r["count"] for r in usable_labels(labels).groupBy("toxic").count().collect()}
-    clean_weight = (counts[0] / max(1, (toxic == 0).sum())) / (counts[1] / max(1, (toxic == 1).sum()))
-    judged = aside if len(set(toxic[aside].tolist())) == 2 else np.ones(len(texts), bool)
-    net.thresholds[""] = best_threshold(logits[judged], toxic[judged], clean_weight)
-    for language in sorted(set(languages.tolist())):
-        own = judged & (languages == language)
-        if min((toxic[own] == 0).sum(), (toxic[own] == 1).sum()) >= 30:
-            net.thresholds[language] = best_threshold(logits[own], toxic[own], clean_weight)
+    net = train(texts.where("NOT aside").coalesce(tasks))
+    outputs = count_outputs(texts, net).to_pandas()
+    aside = outputs[outputs["aside"]]
+    judged = aside if aside["clean"].any() and aside["toxic"].any() else outputs
+
+    def threshold(chosen) -> float:
+        sums = chosen.groupby("step")[["clean", "toxic"]].sum()
+        return best_threshold(sums.index.to_numpy() * OUTPUT_STEP, sums.to_numpy(), 1.0)
+
+    net.thresholds[""] = threshold(judged)
+    for language, own in judged.groupby("language"):
+        if min(own["clean"].sum(), own["toxic"].sum()) >= 30:
+            net.thresholds[language] = threshold(own)
     return net
 
 

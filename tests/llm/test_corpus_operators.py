@@ -16,7 +16,7 @@ from starforge.llm import queries, warc
 from starforge.llm.line_spread import remove_shared_lines
 from starforge.llm.mixing import mix_documents, sampling_rates
 from starforge.llm.sharding import balanced_counts, balanced_shards
-from starforge.llm.toxicity import fit_toxicity, score_toxicity
+from starforge.llm.toxicity import Network, fit_toxicity, score_toxicity, train, training_texts, word_buckets
 
 
 def digest(payload):
@@ -200,6 +200,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([p == y for p, y in held_out]) > 0.95
 
 
+def test_toxicity_is_learned_from_every_text(spark):
+    """Made-up texts: each toxic word stands in one text only, and one text is very long."""
+    docs = spark.createDataFrame([(i, f"vexed{i} " * (30_000 if i == 7 else 3) if i % 2 else f"calm{i} " * 3) for i in range(60)], "doc_id long, text string")
+    texts = training_texts(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"), 2)
+    usable = [i for i in range(60) if zlib.crc32(str(i).encode()) % 5]
+    assert 7 in usable and sorted(r.n for r in texts.selectExpr("size(words) AS n").collect()) == sorted(30_000 if i == 7 else 3 for i in usable)
+    changed = np.abs(train(texts).words - Network.initial().words).max(1) > 0
+    own = {r.toxic: [] for r in texts.collect()}
+    for r in texts.collect():
+        own[r.toxic].append(changed[word_buckets(np.array(r.words[:1]).view(np.uint64))].any())
+    assert all(own[0]) and all(own[1])
+
+
 def test_held_out_labels_do_not_weight_thresholds(spark, monkeypatch):
     weights = []
     monkeypatch.setattr("starforge.llm.toxicity.best_threshold", lambda logits, labels, weight: weights.append(weight) or 0.0)
