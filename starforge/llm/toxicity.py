@@ -26,6 +26,8 @@ from starforge.llm.words import byte_table, find_words, text_blocks
 #: About how many texts one task learns from, and into how many parts it cuts its changes.
 TASK_ROWS = 40_000
 PARTS = 64
+#: About how many documents one task joins with their labels.
+JOIN_ROWS = 10_000
 FOLDS = 5
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 17, 8, (1, 2, 3), 8
 EPOCHS, BATCH, BATCH_WORDS, RATE = 12, 64, 1_000_000, 0.1
@@ -206,11 +208,14 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return labels.where(f"toxic IN (0, 1) AND doc_id IS NOT NULL AND crc32(CAST(doc_id AS STRING)) % {FOLDS} != 0")
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, tasks: int, seed: int = 0) -> DataFrame:
-    """(draw, toxic, language, words) of all texts with usable labels, shuffled into `tasks` parts."""
+def training_texts(docs: DataFrame, labels: DataFrame, parts: int, seed: int = 0) -> DataFrame:
+    """(toxic, language, words) of all texts with usable labels, shuffled into `parts` parts.
+
+    Texts move once: the parts that they are joined in are those that are returned.
+    """
     usable = usable_labels(labels).select("doc_id", "toxic", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-    texts = docs.select("doc_id", "text").join(usable, "doc_id").select("draw", F.col("toxic").cast("int"), "text")
-    texts = texts.repartition(tasks, "draw").sortWithinPartitions("draw", "toxic", F.xxhash64("text"))
+    texts = docs.select("doc_id", "text").repartition(parts, "doc_id").join(usable.repartition(parts, "doc_id").hint("shuffle_hash"), "doc_id")
+    texts = texts.select("draw", F.col("toxic").cast("int"), "text").sortWithinPartitions("draw", "toxic", F.xxhash64("text")).drop("draw")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,9 +224,9 @@ def training_texts(docs: DataFrame, labels: DataFrame, tasks: int, seed: int = 0
                 part = batch.slice(row, len(found.first) - 1)
                 groups = [language_of(t.as_py() or "") for t in part.column("text")]
                 words = pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(found.hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("draw"), part.column("toxic"), pa.array(groups, pa.string()), words], ["draw", "toxic", "language", "words"])
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(groups, pa.string()), words], ["toxic", "language", "words"])
 
-    return texts.mapInArrow(hashed, "draw long, toxic int, language string, words array<long>")
+    return texts.mapInArrow(hashed, "toxic int, language string, words array<long>")
 
 
 def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -269,37 +274,35 @@ def count_outputs(texts: DataFrame, net: Network) -> pa.Table:
         for batch in batches:
             logits = [shared.value.logits(word_buckets(t), np.array([0, len(t)]))[0] for t in _texts(batch)]
             steps = np.round(np.clip(np.array(logits, float), -500, 500) / OUTPUT_STEP).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("aside"), batch.column("language"), batch.column("toxic"), pa.array(steps)], ["aside", "language", "toxic", "step"])
+            yield pa.RecordBatch.from_arrays([batch.column("language"), batch.column("toxic"), pa.array(steps)], ["language", "toxic", "step"])
 
-    outputs = texts.mapInArrow(answer, "aside boolean, language string, toxic int, step long")
-    return outputs.groupBy("aside", "language", "step").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).toArrow()
+    outputs = texts.mapInArrow(answer, "language string, toxic int, step long")
+    return outputs.groupBy("language", "step").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).toArrow()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, task_rows: int = TASK_ROWS) -> Network:
     """Train on all texts with usable labels and set the thresholds.
 
-    A task learns from about `task_rows` texts. A fifth of the texts only
-    serves to set the thresholds. Without labels of both kinds the network
-    answers the same for every text.
+    Both come from all of these texts. A task learns from about `task_rows` of
+    them. Without labels of both kinds the network answers the same for every text.
     """
     tasks = 1 + usable_labels(labels).count() // task_rows
-    texts = Workspace(docs.sparkSession).store(training_texts(docs, labels, tasks), "texts").withColumn("aside", F.expr(f"pmod(draw, {FOLDS}) = 0"))
+    parts = max(tasks, 1 + docs.count() // JOIN_ROWS)
+    texts = Workspace(docs.sparkSession).store(training_texts(docs, labels, parts), "texts")
     if texts.select("toxic").distinct().count() < 2:
         net = Network.initial()
         net.output[:] = 0
         net.thresholds = {"": 1.0}
         return net
-    net = train(texts.where("NOT aside").coalesce(tasks))
+    net = train(texts.coalesce(tasks))
     outputs = count_outputs(texts, net).to_pandas()
-    aside = outputs[outputs["aside"]]
-    judged = aside if aside["clean"].any() and aside["toxic"].any() else outputs
 
     def threshold(chosen) -> float:
         sums = chosen.groupby("step")[["clean", "toxic"]].sum()
         return best_threshold(sums.index.to_numpy() * OUTPUT_STEP, sums.to_numpy(), 1.0)
 
-    net.thresholds[""] = threshold(judged)
-    for language, own in judged.groupby("language"):
+    net.thresholds[""] = threshold(outputs)
+    for language, own in outputs.groupby("language"):
         if min(own["clean"].sum(), own["toxic"].sum()) >= 30:
             net.thresholds[language] = threshold(own)
     return net

@@ -213,6 +213,17 @@ def test_toxicity_is_learned_from_every_text(spark):
     assert all(own[0]) and all(own[1])
 
 
+def test_toxicity_sets_no_text_aside(spark, monkeypatch):
+    """All texts with usable labels train the network, and all set the thresholds."""
+    seen = []
+    monkeypatch.setattr("starforge.llm.toxicity.train", lambda texts: seen.append(texts.count()) or Network.initial())
+    monkeypatch.setattr("starforge.llm.toxicity.best_threshold", lambda logits, counts, weight: seen.append(int(counts.sum())) or 0.0)
+    docs = spark.createDataFrame(list(labelled_texts(300)), "doc_id long, text string, toxic int")
+    fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    usable = sum(zlib.crc32(str(i).encode()) % 5 != 0 for i in range(300))
+    assert seen[:2] == [usable, usable]
+
+
 def test_held_out_labels_do_not_weight_thresholds(spark, monkeypatch):
     weights = []
     monkeypatch.setattr("starforge.llm.toxicity.best_threshold", lambda logits, labels, weight: weights.append(weight) or 0.0)
