@@ -1,8 +1,10 @@
 """Loads that add new exports to stored tables and can stop at any point.
 
-Each function takes the exports that its log doesn't record yet, a bounded
-number at a time. Running one again, or restarting it after a stop, leaves
-the same tables and the same log.
+Each function takes the exports that its log doesn't record yet, some at a
+time. Every load reads what is stored, so loads grow with it: the stored
+tables are then read a few times in all, however many exports there are.
+Running a function again, or restarting it after a stop, leaves the same
+tables and the same log.
 """
 
 from __future__ import annotations
@@ -36,15 +38,26 @@ def _schema(spark: SparkSession, ddl: str) -> StructType:
 
 def pending_exports(tables: LoadedTables, exports: DataFrame, order: list[str], most: int) -> Iterator[list[tuple[int, dt.datetime]]]:
     """(export_id, exported_at) of the exports not recorded yet, at most ``most``
-    at a time; the caller records each list before it takes the next."""
+    at a time, or as many as are recorded where that is more; the caller
+    records each list before it takes the next."""
     while True:
-        left = exports.select("export_id", "exported_at").join(tables.log().select("export_id"), "export_id", "left_anti")
-        found = [tuple(r) for r in left.orderBy(*order).limit(most).collect()]
+        recorded = tables.log().select("export_id")
+        left = exports.select("export_id", "exported_at").join(recorded, "export_id", "left_anti")
+        found = [tuple(r) for r in left.orderBy(*order).limit(max(most, recorded.count())).collect()]
         if not found:
             return
         yield found
 
 
+def _entries(spark: SparkSession, pending: list[tuple[int, dt.datetime]]) -> DataFrame:
+    return spark.createDataFrame(pending, "export_id bigint, exported_at timestamp_ntz")
+
+
+def rows_of(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of these exports, a list that is small enough to broadcast."""
+    return rows.join(F.broadcast(entries.select("export_id")), "export_id", "left_semi")
+
+
 def _with_counts(entries: DataFrame, counts: list[DataFrame], names: list[str]) -> DataFrame:
     """Log entries with counts per export, 0 where there is none."""
     for count in counts:
@@ -55,14 +68,15 @@ def _with_counts(entries: DataFrame, counts: list[DataFrame], names: list[str])
 def star_tables(spark: SparkSession, path: str, clean_with_updated: DataFrame) -> LoadedTables:
     """The star's tables under ``path``; dimension rows have the export that brought them."""
     schemas = {"fact_registration": star.fact_registration(clean_with_updated).schema}
-    schemas |= {name: first_seen(clean_with_updated, key, columns, []).schema for name, (key, columns, _) in _DIMENSIONS.items()}
+    schemas |= {name: first_seen(clean_with_updated, key, columns, _entries(spark, [])).schema for name, (key, columns, _) in _DIMENSIONS.items()}
     return LoadedTables(spark, path, schemas, _schema(spark, STAR_LOG))
 
 
-def first_seen(clean: DataFrame, key: str, columns: list[str], order: list[tuple[int, dt.datetime]]) -> DataFrame:
-    """Distinct attribute tuples with their key and the first export, in this order, that has them."""
-    rank = F.array_position(F.lit([export_id for export_id, _ in order] or [0]), F.col("export_id"))
-    found = clean.groupBy(*columns).agg(F.min_by("export_id", rank).alias("export_id"))
+def first_seen(clean: DataFrame, key: str, columns: list[str], entries: DataFrame) -> DataFrame:
+    """Distinct attribute tuples with their key and the first of these exports that has them."""
+    times = entries.groupBy("export_id").agg(F.min("exported_at").alias("exported_at"))
+    first = F.min(F.struct(*current.EXPORT_ORDER)).getField("export_id")
+    found = clean.join(F.broadcast(times), "export_id").groupBy(*columns).agg(first.alias("export_id"))
     return found.select(surrogate_key(*columns).alias(key), *columns, "export_id")
 
 
@@ -75,14 +89,13 @@ def load_star(clean_with_updated: DataFrame, exports: DataFrame, path: str, expo
     """
     tables = star_tables(clean_with_updated.sparkSession, path, clean_with_updated)
     for pending in pending_exports(tables, exports, current.EXPORT_ORDER, exports_per_load):
-        load_id = tables.new_load()
-        rows = clean_with_updated.where(F.col("export_id").isin([export_id for export_id, _ in pending]))
+        load_id, entries = tables.new_load(), _entries(clean_with_updated.sparkSession, pending)
+        rows = rows_of(clean_with_updated, entries)
         facts = tables.write("fact_registration", star.fact_registration(rows), load_id)
         counts = [facts.groupBy("export_id").agg(F.count("*").alias("fact_rows"))]
         for name, (key, columns, count) in _DIMENSIONS.items():
-            new = first_seen(rows, key, columns, pending).join(tables.read(name).select(key), key, "left_anti")
+            new = first_seen(rows, key, columns, entries).join(tables.read(name).select(key), key, "left_anti")
             counts.append(tables.write(name, new, load_id).groupBy("export_id").agg(F.count("*").alias(count)))
-        entries = rows.sparkSession.createDataFrame(pending, "export_id bigint, exported_at timestamp_ntz")
         tables.record(_with_counts(entries, counts, ["fact_rows", "new_locations", "new_make_models"]), load_id)
     return tables
 

@@ -79,6 +79,18 @@ def test_history_by_export_equals_full_history(spark, scratch, source):
     assert len(log) == exports.count() and sum(r.added_versions for r in log) == len(stored)
 
 
+def test_loads_grow_with_what_is_stored(spark, scratch):
+    """Each load reads the stored tables, so many exports must not need many loads."""
+    entry = "export_id bigint, exported_at timestamp_ntz"
+    exports = spark.range(40).selectExpr("id AS export_id", "timestamp_ntz'2024-01-01' AS exported_at")
+    tables = LoadedTables(spark, f"{scratch}/growing", {}, spark.createDataFrame([], entry).schema)
+    sizes = []
+    for pending in I.pending_exports(tables, exports, ["export_id"], 5):
+        sizes.append(len(pending))
+        tables.record(spark.createDataFrame(pending, entry), tables.new_load())
+    assert sizes == [5, 5, 10, 20]
+
+
 def timed_states(spark, states):
     """Silver rows of made-up vehicles: (vehicle, export, day, make)."""
     attributes = {c: None for c in current.VEHICLE_ATTRIBUTES}
