@@ -131,16 +131,17 @@ def load_history(clean_timed: DataFrame, exports: DataFrame, path: str, exports_
     tables = history_tables(clean_timed.sparkSession, path, clean_timed)
     latest = tables.log().agg(F.max("exported_at")).first()[0]
     for pending in pending_exports(tables, exports, ["export_id"], exports_per_load):
-        load_id, entries, arriving = tables.new_load(), [], [export_id for export_id, _ in pending]
+        load_id, entries = tables.new_load(), []
         for export_id, exported_at in pending:
             entries.append((export_id, exported_at, latest is not None and latest > exported_at))
             latest = max(latest or exported_at, exported_at)
-        new = tables.write("states", current.vehicle_states(clean_timed.where(F.col("export_id").isin(arriving))), load_id)
+        frame = clean_timed.sparkSession.createDataFrame(entries, "export_id bigint, exported_at timestamp_ntz, late boolean")
+        new = tables.write("states", current.vehicle_states(rows_of(clean_timed, frame)), load_id)
         touched = new.select("dol_vehicle_id").distinct()
-        states = tables.read("states").drop("load_id").join(touched, "dol_vehicle_id", "left_semi").unionByName(new)
+        known = tables.read("states").drop("load_id").join(touched, "dol_vehicle_id", "left_semi")
+        states = known.withColumn("arriving", F.lit(False)).unionByName(new.withColumn("arriving", F.lit(True)))
         tables.write("versions", current.history_of_states(states), load_id)
-        frame = clean_timed.sparkSession.createDataFrame(entries, "export_id bigint, exported_at timestamp_ntz, late boolean")
-        changes = current.version_changes(states, arriving)
+        changes = current.version_changes(states)
         tables.record(_with_counts(frame, [changes], ["added_versions", "changed_vehicles"]), load_id)
     return tables
 

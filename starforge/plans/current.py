@@ -107,18 +107,18 @@ def history_of_states(states: DataFrame) -> DataFrame:
     )
 
 
-def version_changes(states: DataFrame, arriving: list[int]) -> DataFrame:
+def version_changes(states: DataFrame) -> DataFrame:
     """What each arriving export changed in the history, per export_id.
 
     Exports arrive in order of export_id and may belong between earlier ones.
-    ``states`` holds all states of the vehicles in the arriving exports. A
-    state changes the history if it differs from the vehicle's previous one;
+    ``states`` holds all states of the vehicles in the arriving exports, and
+    ``arriving`` tells which are of these exports. A state changes the history if it differs from the vehicle's previous one;
     the next one may start or stop being a version's first. added_versions is
     the growth of the history, changed_vehicles the number of vehicles touched.
     """
-    place = F.struct("exported_at", "export_id", surrogate_key(*(F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES)).alias("state"))
+    place = F.struct("exported_at", "export_id", surrogate_key(*(F.col(f"`{c}`") for c in VEHICLE_ATTRIBUTES)).alias("state"), "arriving")
     seen = states.groupBy("dol_vehicle_id").agg(F.collect_list(place).alias("seen"))
-    own = seen.select("seen", F.explode(F.filter("seen", lambda x: x["export_id"].isin(arriving))).alias("own"))
+    own = seen.select("seen", F.explode(F.filter("seen", lambda x: x["arriving"])).alias("own"))
     known = F.filter("seen", lambda x: x["export_id"] < F.col("own.export_id"))
     around = own.select(
         "own",
