@@ -32,9 +32,10 @@ class Workspace:
 
         With `large_rows`, of megabytes each, files are flushed every few rows.
         Otherwise a task would hold at least a hundred rows to write or read them.
+        Zstandard takes much less room for texts than the default compression.
         """
         target = f"{self.path}/{name}"
-        frame.write.options(**LARGE_ROWS if large_rows else {}).parquet(target)
+        frame.write.options(compression="zstd", **LARGE_ROWS if large_rows else {}).parquet(target)
         return self.spark.read.schema(frame.schema).parquet(target)
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ TASK_ROWS = 40_000
 PARTS = 64
 #: About how many documents one task joins with their labels.
 JOIN_ROWS = 10_000
+#: Size of the bitmap that tells which documents may have a label: for each label, and at most.
+MARK_BITS, MAX_BITS = 16, 1 << 27
 FOLDS = 5
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 17, 8, (1, 2, 3), 8
 EPOCHS, BATCH, BATCH_WORDS, RATE = 12, 64, 1_000_000, 0.1
@@ -36,6 +39,8 @@ OUTPUT_STEP = 0.01
 LETTERS = {"fr": "éèêàçùœ", "es": "ñóíáú¿¡", "de": "äöüß"}
 _WORD_BYTES = {*b"0123456789", *range(65, 91), *range(97, 123), *range(0x80, 0x100)}
 _WORDS = byte_table(bytes(set(range(256)) - _WORD_BYTES))
+#: The bits of a word's hash that its two embeddings are chosen by; no others are stored.
+_USED_BITS = np.uint64(BUCKETS - 1 | (BUCKETS - 1) << 32)
 _SCORES = "doc_id long, score double, predicted int"
 
 
@@ -208,13 +213,27 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return labels.where(f"toxic IN (0, 1) AND doc_id IS NOT NULL AND crc32(CAST(doc_id AS STRING)) % {FOLDS} != 0")
 
 
+def possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`docs` without most of those that have no row in `labels`, and with all others.
+
+    The labels' doc_ids are marked in a bitmap by hash, at MARK_BITS bits for each label.
+    It is small enough for every task, so texts needn't be moved to be left out.
+    """
+    size = min(MARK_BITS * max(1, labels.count()), MAX_BITS)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(size))
+    bucket, position = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).cast("int").alias("position")
+    marks = labels.select(bucket, position).groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("marks"))
+    marked = F.expr("shiftright(CAST(conv(hex(substring(marks, position div 8 + 1, 1)), 16, 10) AS INT), position % 8) % 2 = 1")
+    return docs.select("*", bucket, position).join(F.broadcast(marks), "bucket").where(marked).select(*docs.columns)
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, parts: int, seed: int = 0) -> DataFrame:
     """(toxic, language, words) of all texts with usable labels, shuffled into `parts` parts.
 
     Texts move once: the parts that they are joined in are those that are returned.
     """
     usable = usable_labels(labels).select("doc_id", "toxic", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-    texts = docs.select("doc_id", "text").repartition(parts, "doc_id").join(usable.repartition(parts, "doc_id").hint("shuffle_hash"), "doc_id")
+    texts = possibly_labelled(docs.select("doc_id", "text"), usable).repartition(parts, "doc_id").join(usable.repartition(parts, "doc_id").hint("shuffle_hash"), "doc_id")
     texts = texts.select("draw", F.col("toxic").cast("int"), "text").sortWithinPartitions("draw", "toxic", F.xxhash64("text")).drop("draw")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +242,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, parts: int, seed: int = 0
                 found = find_words(data, offsets, _WORDS)
                 part = batch.slice(row, len(found.first) - 1)
                 groups = [language_of(t.as_py() or "") for t in part.column("text")]
-                words = pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(found.hashes.view(np.int64)))
+                words = pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array((found.hashes & _USED_BITS).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(groups, pa.string()), words], ["toxic", "language", "words"])
 
     return texts.mapInArrow(hashed, "toxic int, language string, words array<long>")
@@ -236,11 +255,22 @@ def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [hashes[a:b] for a, b in zip(first, first[1:], strict=False)]
 
 
+def packed(change: np.ndarray) -> bytes:
+    """A change to be sent: half floats with six significant bits, their upper and lower bytes apart."""
+    bits = (np.clip(change, -60_000, 60_000).astype("<f2").view(np.uint16) + 16) & 0xFFE0
+    return zstandard.compress(np.stack([bits >> 8, bits & 0xFF]).astype(np.uint8).tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    upper, lower = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(2, -1).astype(np.uint16)
+    return (upper << 8 | lower).view("<f2").astype(np.float32).reshape(-1, SIZE + 1)
+
+
 def mean_change(table: pa.Table) -> pa.Table:
     """Mean of the tasks' changes to one part; each row's over the tasks that changed it."""
     total, tasks = 0, 0
     for value in table["change"]:
-        change = np.frombuffer(value.as_py(), np.float32).reshape(-1, SIZE + 1)
+        change = unpacked(value.as_py())
         total, tasks = total + change, tasks + change.any(1, keepdims=True)
     mean = (total / np.maximum(tasks, 1)).astype(np.float32)
     return pa.table({"part": table["part"][:1], "change": pa.array([mean.tobytes()], pa.binary())})
@@ -257,7 +287,7 @@ def train(texts: DataFrame) -> Network:
             for batch in batches:
                 own.learn(_texts(batch), batch.column("toxic").to_numpy(), random.permutation(batch.num_rows))
             parts = np.array_split(own.table() - shared.value.table(), PARTS)
-            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "change"])
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([packed(p) for p in parts], pa.binary())], ["part", "change"])
 
         changes = texts.select("toxic", "words").mapInArrow(learn, "part int, change binary")
         means = changes.groupBy("part").applyInArrow(mean_change, "part int, change binary").toArrow().sort_by("part")

@@ -16,7 +16,7 @@ from starforge.llm import queries, warc
 from starforge.llm.line_spread import remove_shared_lines
 from starforge.llm.mixing import mix_documents, sampling_rates
 from starforge.llm.sharding import balanced_counts, balanced_shards
-from starforge.llm.toxicity import Network, fit_toxicity, score_toxicity, train, training_texts, word_buckets
+from starforge.llm.toxicity import SIZE, Network, fit_toxicity, packed, possibly_labelled, score_toxicity, train, training_texts, unpacked, word_buckets
 
 
 def digest(payload):
@@ -233,6 +233,27 @@ def test_held_out_labels_do_not_weight_thresholds(spark, monkeypatch):
     assert set(weights) == {1.0}
 
 
+def test_toxicity_leaves_out_most_texts_without_labels(spark):
+    docs = spark.range(-3000, 7000).selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
+    labels = docs.where("doc_id % 10 = 0").selectExpr("CAST(doc_id AS INT) AS doc_id")
+    left = {r.doc_id for r in possibly_labelled(docs, labels).collect()}
+    assert left >= set(range(-3000, 7000, 10))
+    assert len(left) < 2000
+    assert possibly_labelled(docs, labels.limit(0)).count() == 0
+
+
+def test_toxicity_sends_changes_in_little_room():
+    change = np.random.default_rng(0).normal(0, 0.1, (4096, SIZE + 1)).astype(np.float32)
+    change[::2] = 0
+    change[1, :2] = 1e9, -1e9
+    sent = packed(change)
+    assert len(sent) < change.nbytes / 4
+    got = unpacked(sent)
+    assert not got[::2].any()
+    assert np.isfinite(got).all()
+    assert np.allclose(got[3:], change[3:], rtol=1 / 60, atol=1e-5)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
