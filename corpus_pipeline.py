@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +24,29 @@ from starforge.llm.toxicity import fit_toxicity, score_toxicity
 from starforge.sources.tables import read_input
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(number, document) for every row of `docs`, a scan of files.
+
+    A row is numbered by its place in the files, so its number stays the same each time it is read.
+    """
+    rows = docs.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"), F.struct(*docs.columns).alias("document"))
+    files = sorted(r.path for r in rows.select("path").distinct().collect())
+    places = docs.sparkSession.createDataFrame(list(enumerate(files)), "file long, path string")
+    return rows.join(F.broadcast(places), "path").select((F.shiftleft("file", 40) + F.col("row")).alias("number"), "document")
+
+
 def without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`docs` without the rows that `rejected` returns.
 
-    It sees each text under a number of its own. Numbered rows and rejected numbers are stored, so
-    that the numbers stay and the planner knows the sizes when it joins.
+    It sees each text under a number of its own. Rejected numbers are stored, so that the planner
+    knows their size when it joins. Documents are stored only if they aren't read from files.
     """
     space = Workspace(docs.sparkSession)
-    rows = space.store(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("document")), "numbered")
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = space.store(docs, "documents")
+    rows = numbered(docs)
     numbers = space.store(rejected(rows.select(F.col("number").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("number")), "rejected")
     return rows.join(numbers, "number", "left_anti").select("document.*")
 

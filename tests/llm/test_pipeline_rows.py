@@ -16,3 +16,14 @@ def test_rows_without_id_and_with_a_shared_one(spark, scratch):
     assert sorted((r.text or "")[:4] for r in single) == ["", "item", "word"]
     for stage in (corpus_pipeline.drop_contaminated, corpus_pipeline.drop_near_duplicates):
         assert stage(spark, docs.limit(0), f"{scratch}/rows").collect() == []
+
+
+def test_documents_in_files_are_not_stored_again(spark, scratch, monkeypatch):
+    spark.range(40).selectExpr("id % 7 AS doc_id", "CAST(id AS STRING) AS text").repartition(4).write.parquet(f"{scratch}/numbered")
+    docs, stored = spark.read.parquet(f"{scratch}/numbered"), []
+    store = corpus_pipeline.Workspace.store
+    monkeypatch.setattr(corpus_pipeline.Workspace, "store", lambda space, frame, name: stored.append(frame.columns) or store(space, frame, name))
+    left = corpus_pipeline.without(docs, lambda rows: rows.where("text < '2'"))
+    assert sorted(r.text for r in left.collect()) == sorted(str(i) for i in range(40) if str(i) >= "2")
+    assert stored == [["number"]]
+    assert corpus_pipeline.numbered(docs).select("number").distinct().count() == 40
